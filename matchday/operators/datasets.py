@@ -74,11 +74,11 @@ def match_outcomes(matches: DataFrame, teams: DataFrame, seasons: DataFrame,
     return out.select(*MATCH_OUTCOME_COLUMNS)
 
 
-def side_results(matches: DataFrame) -> DataFrame:
-    """One row per (team, played match) with that team's result and goals.
+def side_rows(matches: DataFrame) -> DataFrame:
+    """One row per side of every played match: the side's team, goals and result.
 
-    A match whose sides are equal credits the team twice (a home and an away
-    result), merged into one row so the match is still one step in order.
+    A match whose sides are equal gives that team two rows, a home and an
+    away result.
     """
     played = played_matches(matches)
     sides = played.select(
@@ -91,12 +91,16 @@ def side_results(matches: DataFrame) -> DataFrame:
                      F.col("away_score_final").alias("gf"),
                      F.col("home_score_final").alias("ga")))).alias("s"))
     sides = sides.select("match_id", "match_date", "season_id", "s.team_id", "s.gf", "s.ga")
-    sides = sides.select(
+    return sides.select(
         "*",
         (F.col("gf") > F.col("ga")).cast("int").alias("wins"),
         (F.col("gf") == F.col("ga")).cast("int").alias("draws"),
         (F.col("gf") < F.col("ga")).cast("int").alias("losses"))
-    return sides.groupBy("team_id", "season_id", "match_id", "match_date").agg(
+
+
+def side_results(matches: DataFrame) -> DataFrame:
+    """One row per (team, played match) with that team's results and goals summed."""
+    return side_rows(matches).groupBy("team_id", "season_id", "match_id", "match_date").agg(
         *[F.sum(c).cast("int").alias(c) for c in ("wins", "draws", "losses", "gf", "ga")])
 
 
