@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,3 +81,18 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for files a job writes and reads back (exports, model bundles).
+
+    It lives under the shared checkpoint folder the cluster names. Only a
+    local-mode session without one falls back to the machine's temporary
+    folder, which is then the only storage every task can see.
+    """
+    base = checkpoint_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        return tempfile.mkdtemp(prefix=f"matchday-{name}-")
+    return os.path.join(base, f"matchday-{name}-{uuid.uuid4().hex}")

@@ -141,3 +141,56 @@ def test_append_rows_names_unique(spark, folder):
         ids = sorted(r.new_id for r in rows if r.entity == entity)
         top = table.agg({key: "max"}).first()[0]
         assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_patch_rows_equals_replay(spark, folder):
+    from matchday.operators import maintenance
+    from matchday.operators import requests as rq
+    root = os.path.join(data_root(), folder)
+    c = Catalog(spark, root)
+    valid = rq.valid_requests(c.requests(), ("admin_patch",))
+    patches = rq.referenced_ok(valid, c.teams, c.players, c.matches).collect()
+    names = {r.team_id: r.name for r in c.teams.collect()}
+    final = {}
+    for p in sorted(patches, key=lambda p: (p.received_at, p.request_id)):
+        a = p.admin
+        if a.entity not in ("team", "player", "match"):
+            continue
+        if a.entity == "team" and "name" in a.set_fields:
+            new = a["values"]["name"]
+            if any(n == new and t != a.entity_id for t, n in names.items()):
+                continue
+            names[a.entity_id] = new
+        for f in a.set_fields:
+            if f in maintenance.VALUE_FIELDS:
+                v = a["values"][f]
+                final[(a.entity, a.entity_id, f)] = None if v is None else str(v)
+    got = {(r.entity, r.entity_id, r.field): r.value
+           for r in __import__("matchday.plans.maintenance", fromlist=["x"])
+           .patch_rows(spark, root).collect()}
+    assert got == final
+
+
+def test_patch_name_conflicts_follow_order(spark):
+    from matchday.operators import maintenance
+    # Made-up admin patches: team 2 takes team 1's old name only after team 1 renames.
+    teams = spark.createDataFrame([(1, "Alpha"), (2, "Beta")], "team_id long, name string")
+    teams = teams.selectExpr("team_id", "name", "CAST(NULL AS INT) AS founded_year",
+                             "CAST(NULL AS STRING) AS stadium_name", "CAST(NULL AS STRING) AS city",
+                             "CAST(NULL AS STRING) AS logo_url", "CAST(NULL AS STRING) AS source_id")
+    empty_players = spark.createDataFrame([], "player_id long")
+    empty_matches = spark.createDataFrame([], "match_id long")
+
+    def req(rid, hour, team, name):
+        return (rid, 9, "admin_patch", T0 + hour * H, T0 + hour * H, None, None, None, None, None,
+                ("team", team, ["name"], (name,) + (None,) * 12))
+
+    from matchday.sources.schemas import table_schema
+    rows = [req(1, 0, 2, "Alpha"), req(2, 1, 1, "Gamma"), req(3, 2, 2, "Alpha"),
+            req(4, 3, 1, "Alpha")]
+    reqs = spark.createDataFrame(rows, table_schema("api_requests"))
+    final, rejected = maintenance.patch_rows(reqs, teams, empty_players, empty_matches)
+    assert {r.request_id for r in rejected.collect()} == {1, 4}
+    got = {(r.entity_id, r.field): r.value for r in final.collect()}
+    assert got == {(1, "name"): "Gamma", (2, "name"): "Alpha"}
