@@ -28,6 +28,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Multi-stage jobs (ingestion) build large plans; cap the plan text Spark
+    # renders for its own events so it never costs driver memory.
+    "spark.sql.maxPlanStringLength": str(64 * 1024),
 }
 
 
@@ -52,7 +55,7 @@ def get_session(app: str = "matchday", master: str | None = None,
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the SQL settings the jobs depend on for an already running session."""
     for k in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
-              "spark.sql.adaptive.skewJoin.enabled"):
+              "spark.sql.adaptive.skewJoin.enabled", "spark.sql.maxPlanStringLength"):
         spark.conf.set(k, DEFAULT_CONF[k])
 
 
