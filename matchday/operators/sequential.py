@@ -98,8 +98,9 @@ def cooldown_chain(attempts: DataFrame, seeds: DataFrame, keys: list[str],
                .select(F.col("jump").alias("node")))
         reached = materialize(reached.unionByName(hop).distinct())
     accepted = reached.select(F.col("node").alias("request_id"), F.lit(True).alias("accepted"))
-    return (attempts.select("request_id").join(accepted, "request_id", "left")
-            .select("request_id", F.coalesce("accepted", F.lit(False)).alias("accepted")))
+    return materialize(attempts.select("request_id").join(accepted, "request_id", "left")
+                       .select("request_id", F.coalesce("accepted", F.lit(False))
+                               .alias("accepted")))
 
 
 def follow_replay(events: DataFrame) -> DataFrame:

@@ -14,12 +14,23 @@ PREDICTION_TYPE_OF_KIND = {"match_prediction": "match_outcome",
 
 def prediction_attempts(requests: DataFrame, teams: DataFrame, players: DataFrame,
                         matches: DataFrame) -> DataFrame:
-    """Valid prediction requests whose teams exist: the attempts the cooldown judges."""
-    valid = rq.valid_requests(requests, tuple(PREDICTION_TYPE_OF_KIND))
-    ok = rq.referenced_ok(valid, teams, players, matches)
+    """Valid prediction requests whose teams exist: the attempts the cooldown judges.
+
+    The team checks are semi joins against the teams table row by row (no
+    aggregation), so the same plan also runs on a request stream.
+    """
+    ids = teams.select("team_id")
+    match = rq.valid_requests(requests, ("match_prediction",))
+    match = (match.join(ids.withColumnRenamed("team_id", "__h"),
+                        F.col("match.home_team_id") == F.col("__h"), "left_semi")
+             .join(ids.withColumnRenamed("team_id", "__a"),
+                   F.col("match.away_team_id") == F.col("__a"), "left_semi"))
+    season = rq.valid_requests(requests, ("season_prediction",))
+    season = season.join(ids.withColumnRenamed("team_id", "__s"),
+                         F.col("season.team_id") == F.col("__s"), "left_semi")
     ptype = F.when(F.col("kind") == "match_prediction", "match_outcome") \
         .otherwise("season_performance")
-    return ok.withColumn("prediction_type", ptype)
+    return match.unionByName(season).withColumn("prediction_type", ptype)
 
 
 def cooldown_seeds(predictions: DataFrame) -> DataFrame:

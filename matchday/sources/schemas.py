@@ -78,6 +78,9 @@ API_REQUESTS = (
     "admin struct<entity:string, entity_id:bigint, set_fields:array<string>, "
     f"`values`:{ADMIN_VALUES}>")
 
+# The prediction part of a request, as carried through the streaming cooldown.
+API_REQUESTS_PAYLOAD = f"kind string, match {MATCH_REQUEST}, season {SEASON_REQUEST}"
+
 TABLE_DDL: dict[str, str] = {
     "leagues": LEAGUES,
     "seasons": SEASONS,

@@ -20,6 +20,12 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_path(root: str, name: str) -> str:
+    """A table's location as a glob, which a file stream source accepts for a single
+    file as well as for a folder of files."""
+    return os.path.join(root, "{" + f"{name}.parquet" + "}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored table with its declared schema."""
     return spark.read.schema(table_schema(name)).parquet(table_path(root, name))
