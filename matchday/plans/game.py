@@ -235,12 +235,6 @@ SELECT request_id, reasons FROM flags WHERE len(reasons) > 0
 """
 
 
-def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored teams, players, matches and users that break an entity rule."""
-    c = Catalog(spark, data_dir)
-    return requests.validate_rows(c.teams, c.players, c.matches, c.users)
-
-
 # ---------------------------------------------------------------- standings
 
 
