@@ -38,7 +38,7 @@ def sorted_reasons(*checks: Column) -> Column:
 
     Each check is ``F.when(condition, 'reason')``; non-firing checks are NULL.
     """
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
+    return F.sort_array(F.array_distinct(F.array_compact(F.array(*checks))))
 
 
 def season_label(first_year: Column) -> Column:

@@ -41,6 +41,19 @@ GOAL_PATTERN = "(?U)[^,]+?\\s+([0-9]+)['′]"
 # ---------------------------------------------------------------- page readers
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over at least as many tasks as the cluster has cores.
+
+    Parsing is CPU-bound Python, so a few large input splits (a single page
+    file holds one row group) would leave cores idle; only then are the pages
+    redistributed, by a hash of page_id.
+    """
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        return pages.repartition(parallelism, "page_id")
+    return pages
+
+
 def _page_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = [html.anchors(html.parse(h)) for h in pdf["html"]]
@@ -49,7 +62,8 @@ def _page_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def page_anchors(pages: DataFrame) -> DataFrame:
     """Every page's links in document order."""
-    return pages.select("page_id", "url", "html").mapInPandas(_page_anchors, ANCHORS_SCHEMA)
+    return spread(pages.select("page_id", "url", "html")).mapInPandas(_page_anchors,
+                                                                       ANCHORS_SCHEMA)
 
 
 def _table_reader(id_pattern: str, fallback: str):
@@ -83,7 +97,7 @@ def page_tables(pages: DataFrame, id_pattern: str, fallback: str) -> DataFrame:
     The table is the first whose id contains id_pattern ignoring case, else by
     ``fallback``: 'first', 'none' or 'contains:<text>'.
     """
-    return (pages.select("page_id", "url", "fetched_at", "html")
+    return (spread(pages.select("page_id", "url", "fetched_at", "html"))
             .mapInPandas(_table_reader(id_pattern, fallback), TABLE_SCHEMA)
             .where(F.col("found")))
 
@@ -101,7 +115,7 @@ def _report_reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def report_pages(pages: DataFrame) -> DataFrame:
     """Match-report pages with their side names, tables and score-block elements."""
     reports = pages.where(F.col("url").contains("/en/matches/"))
-    return (reports.select("page_id", "url", "fetched_at", "html")
+    return (spread(reports.select("page_id", "url", "fetched_at", "html"))
             .mapInPandas(_report_reader, REPORT_SCHEMA))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchday.functions.ordering import global_row_number
 from matchday.operators import requests as rq
 from matchday.session import materialize
 
@@ -26,6 +27,48 @@ def dedupe_goal_events(events: DataFrame) -> DataFrame:
     return kept.select(*[F.col(k) if k in keys else F.col(f"r.{k}") for k in events.columns])
 
 
+# ---------------------------------------------------------------- upserts
+
+
+def upsert(target: DataFrame, changes: DataFrame, keys: list[str], update_cols: list[str],
+           order: str, id_col: str | None = None, start_id: int = 0) -> DataFrame:
+    """Merge ordered changes into a snapshot by key and return the next snapshot.
+
+    Per key, the listed columns come from the key's last change and every
+    other column from its first (``order`` is a sortable column of the
+    changes). A stored row with a changed key gets the listed columns
+    overwritten, NULL included, and keeps the rest; keys not stored are
+    inserted, numbered from ``start_id + 1`` in key order when ``id_col`` is
+    given. Rows with a NULL key never match. Applying the same changes twice
+    gives the same snapshot.
+    """
+    rest = [c for c in target.columns if c not in keys and c not in update_cols
+            and c != id_col and c in changes.columns]
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    per_key = changes.where(keyed).groupBy(*keys).agg(
+            F.max_by(F.struct(*update_cols), order).alias("__last"),
+            *([F.min_by(F.struct(*rest), order).alias("__first")] if rest else []))
+    stored = target.join(per_key, keys, "left")
+    hit = F.col("__last").isNotNull()
+    updated = stored.select(*[
+        F.when(hit, F.col(f"__last.{c}")).otherwise(F.col(c)).alias(c) if c in update_cols
+        else F.col(c) for c in target.columns])
+    fresh = per_key.join(target.select(*keys).where(keyed), keys, "left_anti")
+    if id_col:
+        fresh = global_row_number(fresh, [(k, True) for k in keys],
+                                  [(F.col(keys[0]), True)], name="__i")
+        fresh = fresh.withColumn(id_col, (F.lit(start_id) + F.col("__i")).cast(
+            target.schema[id_col].dataType))
+    inserted = fresh.select(*[
+        F.col(c) if c in keys or c == id_col
+        else F.col(f"__last.{c}").alias(c) if c in update_cols
+        else F.col(f"__first.{c}").alias(c) if c in rest
+        else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    return updated.unionByName(inserted)
+
+
 # ---------------------------------------------------------------- deletes
 
 FIRST_COLUMN = {"teams": "team_id", "players": "player_id", "team_seasons": "team_season_id",

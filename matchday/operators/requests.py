@@ -17,7 +17,6 @@ PREDICTION_KINDS = ("match_prediction", "season_prediction")
 ADMIN_KINDS = ("admin_create", "admin_patch", "admin_delete")
 
 # A well-formed address: one '@', text before it, and after it text, '.', text.
-EMAIL_PATTERN = r"^[^@]+@[^@]*[^@.][^@]*\.[^@]+$"
 EMAIL_PATTERN_LOOSE = r"^[^@]+@[^@]+\.[^@]+$"
 
 
@@ -25,8 +24,8 @@ def _len(c: Column) -> Column:
     return F.char_length(c)
 
 
-def request_reasons() -> Column:
-    """Sorted reasons why a request breaks the rules of its kind (empty when valid)."""
+def request_checks() -> list[tuple[Column, str]]:
+    """(condition, reason) pairs of the request rules; a true condition is a breach."""
     kind = F.col("kind")
     m, s, a = "match", "season", "admin"
     is_match = kind == "match_prediction"
@@ -34,46 +33,54 @@ def request_reasons() -> Column:
     is_admin = kind.isin(*ADMIN_KINDS)
     checks = []
     for fld in ["home_team_id", "away_team_id", *MATCH_STAT_FIELDS]:
-        checks.append(F.when(is_match & F.col(f"{m}.{fld}").isNull(), F.lit(f"missing:{fld}")))
+        checks.append((is_match & F.col(f"{m}.{fld}").isNull(), f"missing:{fld}"))
     pick = F.col(f"{m}.predicted_outcome")
-    checks.append(F.when(is_match & ~F.coalesce(pick.isin("H", "D", "A"), F.lit(False)),
-                         F.lit("bad_pick")))
+    checks.append((is_match & ~F.coalesce(pick.isin("H", "D", "A"), F.lit(False)), "bad_pick"))
     for fld in SEASON_REQUEST_FIELDS:
-        checks.append(F.when(is_season & F.col(f"{s}.{fld}").isNull(), F.lit(f"missing:{fld}")))
+        checks.append((is_season & F.col(f"{s}.{fld}").isNull(), f"missing:{fld}"))
     is_signup = kind == "signup"
     uname, email = F.col("signup.username"), F.col("signup.email")
-    checks.append(F.when(is_signup & ~F.coalesce(_len(uname).between(3, 50), F.lit(False)),
-                         F.lit("bad_username")))
-    checks.append(F.when(is_signup & ~F.coalesce(email.rlike(EMAIL_PATTERN_LOOSE), F.lit(False)),
-                         F.lit("bad_email")))
-    checks.append(F.when(is_signup & (_len(F.col("signup.full_name")) > 150),
-                         F.lit("long_full_name")))
+    checks.append((is_signup & ~F.coalesce(_len(uname).between(3, 50), F.lit(False)),
+                   "bad_username"))
+    checks.append((is_signup & ~F.coalesce(email.rlike(EMAIL_PATTERN_LOOSE), F.lit(False)),
+                   "bad_email"))
+    checks.append((is_signup & (_len(F.col("signup.full_name")) > 150), "long_full_name"))
     is_follow = kind.isin("follow", "unfollow")
     target_ok = (F.col("follow.target_type").isin("team", "player")
                  & F.col("follow.target_id").isNotNull())
-    checks.append(F.when(is_follow & ~F.coalesce(target_ok, F.lit(False)), F.lit("bad_target")))
+    checks.append((is_follow & ~F.coalesce(target_ok, F.lit(False)), "bad_target"))
     entity = F.col(f"{a}.entity")
     v = f"{a}.values"
-    checks.append(F.when(kind.isin("admin_patch", "admin_delete")
-                         & F.col(f"{a}.entity_id").isNull(), F.lit("missing:entity_id")))
+    checks.append((kind.isin("admin_patch", "admin_delete") & F.col(f"{a}.entity_id").isNull(),
+                   "missing:entity_id"))
     create = kind == "admin_create"
-    checks.append(F.when(create & (entity == "team") & F.col(f"{v}.name").isNull(),
-                         F.lit("missing:name")))
-    checks.append(F.when(create & (entity == "player") & F.col(f"{v}.full_name").isNull(),
-                         F.lit("missing:full_name")))
+    checks.append((create & (entity == "team") & F.col(f"{v}.name").isNull(), "missing:name"))
+    checks.append((create & (entity == "player") & F.col(f"{v}.full_name").isNull(),
+                   "missing:full_name"))
     for fld, limit in (("name", 100), ("stadium_name", 100), ("city", 100), ("full_name", 150)):
-        checks.append(F.when(is_admin & (_len(F.col(f"{v}.{fld}")) > limit),
-                             F.lit(f"too_long:{fld}")))
+        checks.append((is_admin & (_len(F.col(f"{v}.{fld}")) > limit), f"too_long:{fld}"))
     ranges = {"height_cm": (1, 249), "shirt_number": (1, 99)}
     for fld, (lo, hi) in ranges.items():
         c = F.col(f"{v}.{fld}")
-        checks.append(F.when(is_admin & ~c.between(lo, hi), F.lit(f"out_of_range:{fld}")))
+        checks.append((is_admin & ~c.between(lo, hi), f"out_of_range:{fld}"))
     for fld in ("home_score_final", "away_score_final", "attendance"):
-        checks.append(F.when(is_admin & (F.col(f"{v}.{fld}") < 0), F.lit(f"out_of_range:{fld}")))
+        checks.append((is_admin & (F.col(f"{v}.{fld}") < 0), f"out_of_range:{fld}"))
     pos = F.col(f"{v}.position")
-    checks.append(F.when(is_admin & pos.isNotNull() & ~pos.isin(*PLAYER_POSITIONS),
-                         F.lit("bad_position")))
-    return sorted_reasons(*checks)
+    checks.append((is_admin & pos.isNotNull() & ~pos.isin(*PLAYER_POSITIONS), "bad_position"))
+    return checks
+
+
+def request_reasons() -> Column:
+    """Sorted reasons why a request breaks the rules of its kind (empty when valid)."""
+    return sorted_reasons(*[F.when(c, F.lit(r)) for c, r in request_checks()])
+
+
+def request_is_valid() -> Column:
+    """True when no rule of the request's kind is broken (no array is built)."""
+    broken = F.lit(False)
+    for c, _ in request_checks():
+        broken = broken | F.coalesce(c, F.lit(False))
+    return ~broken
 
 
 def with_request_reasons(requests: DataFrame) -> DataFrame:
@@ -90,7 +97,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def valid_requests(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Requests that pass the rules of their kind (optionally of some kinds only)."""
     df = requests if kinds is None else requests.where(F.col("kind").isin(*kinds))
-    return df.where(F.size(request_reasons()) == 0)
+    return df.where(request_is_valid())
 
 
 def request_references(requests: DataFrame) -> DataFrame:

@@ -45,9 +45,13 @@ def first_at_or_after(items: DataFrame, probes: DataFrame, keys: list[str]) -> D
                       F.lit(None).cast("bigint").alias("probe_id"))
             .unionByName(pr.select(*keys, "b", "t", F.lit(0).alias("kind"),
                                    F.lit(None).cast("bigint").alias("id"), "probe_id")))
-    w = (Window.partitionBy(*keys, "b").orderBy("t", "kind", "id")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    rows = rows.withColumn("found", F.first("id", ignorenulls=True).over(w))
+    # Walking each bucket backwards, the last item seen before a probe is the
+    # first item at or after it. A running frame keeps this linear per bucket
+    # (a frame up to UNBOUNDED FOLLOWING would rescan the rest for every row).
+    w = (Window.partitionBy(*keys, "b")
+         .orderBy(F.col("t").desc(), F.col("kind").desc(), F.col("id").desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("found", F.last("id", ignorenulls=True).over(w))
     probed = rows.where(F.col("kind") == 0).select(*keys, "b", "probe_id", "found")
     firsts = it.groupBy(*keys, "b").agg(F.min(F.struct("t", "id")).alias("first"))
     open_buckets = probed.where(F.col("found").isNull()).select(*keys, "b").distinct()
@@ -56,9 +60,9 @@ def first_at_or_after(items: DataFrame, probes: DataFrame, keys: list[str]) -> D
     marks = (firsts.select(*keys, "b", F.col("first.id").alias("fid"), F.lit(0).alias("kind"))
              .unionByName(open_buckets.select(*keys, "b", F.lit(None).cast("bigint").alias("fid"),
                                               F.lit(1).alias("kind"))))
-    wn = (Window.partitionBy(*keys).orderBy("b", "kind")
-          .rowsBetween(1, Window.unboundedFollowing))
-    nexts = (marks.withColumn("next_id", F.first("fid", ignorenulls=True).over(wn))
+    wn = (Window.partitionBy(*keys).orderBy(F.col("b").desc(), F.col("kind").desc())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    nexts = (marks.withColumn("next_id", F.last("fid", ignorenulls=True).over(wn))
              .where(F.col("kind") == 1).select(*keys, "b", "next_id"))
     out = probed.join(nexts, [*keys, "b"], "left")
     return out.select("probe_id", *keys, F.coalesce("found", "next_id").alias("id"))
@@ -92,6 +96,9 @@ def cooldown_chain(attempts: DataFrame, seeds: DataFrame, keys: list[str],
         twice = (cur.alias("a").join(cur.alias("b"), F.col("a.jump") == F.col("b.node"), "left")
                  .select(F.col("a.node").alias("node"), F.col("b.jump").alias("jump")))
         levels.append(materialize(twice))
+    # Expand each key's chain from its start: after the level for 2^k hops,
+    # the set holds every node within 2^(k+1) - 1 hops. Each step is
+    # materialized because the next one reads the set twice.
     reached = materialize(start_ids)
     for level in reversed(levels):
         hop = (reached.join(level, "node").where(F.col("jump").isNotNull())

@@ -89,12 +89,18 @@ def patch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per received date and kind: distinct requests, and how many pass or fail the rules."""
-    reqs = requests.with_request_reasons(Catalog(spark, data_dir).requests())
-    return (reqs.groupBy(F.to_date("received_at").alias("received_date"), "kind")
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.count_if(F.size("reasons") == 0).alias("valid"),
-                 F.count_if(F.size("reasons") > 0).alias("invalid")))
+    """Load the request log into a dated table (valid and quarantined), then count per
+    received date and kind: distinct requests, valid and invalid."""
+    from matchday.session import scratch_dir
+    from matchday.streaming.game_streams import ingest_request_log
+
+    loaded = ingest_request_log(spark, data_dir, scratch_dir(spark, "request-log"))
+    return (loaded.groupBy("received_date", "kind")
+            .agg(F.count_distinct("request_id").alias("requests"),
+                 F.count_distinct(F.when(F.col("status") == "valid", F.col("request_id")))
+                 .alias("valid"),
+                 F.count_distinct(F.when(F.col("status") == "quarantine", F.col("request_id")))
+                 .alias("invalid")))
 
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,16 +74,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate result of an iterative job.
 
     With a shared checkpoint folder configured the result is written there
-    (reliable checkpoint, survives executor loss without recomputation).
-    Without one the result is persisted to memory and disk, which keeps the
-    lineage so lost blocks are recomputed.
+    (reliable checkpoint, survives executor loss without recomputation); it is
+    cached first so the checkpoint write reads the computed rows instead of
+    computing them a second time. Without a checkpoint folder the result is
+    persisted to memory and disk, which keeps the lineage so lost blocks are
+    recomputed.
     """
     spark = df.sparkSession
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    cached.count()
+    return cached
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -69,15 +69,21 @@ class Catalog:
     def requests(self) -> DataFrame:
         """The request log with redelivered copies (same request_id) taken once.
 
-        Copies are identical rows, so one aggregation on the key keeps any
-        of them; the partial aggregate runs map-side before the shuffle.
+        Copies are identical rows; the partial aggregate runs map-side before
+        the shuffle.
         """
         return dedupe_requests(self.api_requests)
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """Take each request_id once (redelivered rows are identical copies)."""
-    return requests.dropDuplicates(["request_id"])
+    """Take each request_id once.
+
+    Redelivered rows are identical copies, so whole-row distinct is the same
+    as one row per request_id; it plans as a hash aggregation keyed on the
+    row, where keeping "any row per id" would need a sort-based aggregate of
+    the nested request structs.
+    """
+    return requests.distinct()
 
 
 def load_typed_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -312,3 +312,33 @@ def stream_grade_submissions(spark: SparkSession, data_dir: str, work_dir: str,
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.schema(GRADED_OUT + ", batch int").parquet(graded_root).drop("batch")
+
+
+# ---------------------------------------------------------------- request log ingest
+
+
+def ingest_request_log(spark: SparkSession, data_dir: str, out_dir: str,
+                       max_files: int | None = None) -> DataFrame:
+    """Load the raw request log into a dated table, quarantining invalid requests.
+
+    Files are read with the declared schema (structs included), redelivered
+    copies are dropped within the watermark, and every request is appended to
+    ``out_dir/requests`` partitioned by status (valid or quarantine, the latter
+    keeping its reasons) and received date. The file sink commits each batch
+    exactly once and the checkpoint lets a stopped load resume without losing
+    or repeating a request. Returns the loaded table.
+    """
+    from matchday.operators.requests import request_reasons
+
+    reqs = request_stream(spark, data_dir, max_files)
+    checked = (reqs.withColumn("reasons", request_reasons())
+               .withColumn("status", F.when(F.size("reasons") == 0, "valid")
+                           .otherwise("quarantine"))
+               .withColumn("received_date", F.to_date("received_at")).drop("event_time"))
+    path = os.path.join(out_dir, "requests")
+    q = (checked.writeStream.format("parquet").option("path", path)
+         .partitionBy("status", "received_date")
+         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(path)
