@@ -1,4 +1,4 @@
-"""Prediction-game read jobs and request checks, with DuckDB reference SQL."""
+"""Prediction-game read jobs and request checks, with DuckDB SQL stating the same results."""
 
 from __future__ import annotations
 

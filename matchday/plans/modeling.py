@@ -1,4 +1,4 @@
-"""Feature, split, scaling and metric jobs, with DuckDB reference SQL.
+"""Feature, split, scaling and metric jobs, with DuckDB SQL stating the same results.
 
 The metric jobs score formula-made stand-in predictions (stated in each
 docstring) so that their results can be checked exactly; the trained models

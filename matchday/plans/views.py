@@ -1,4 +1,4 @@
-"""Read-path jobs over a snapshot folder, with DuckDB reference SQL beside each.
+"""Read-path jobs over a snapshot folder, with DuckDB SQL stating the same result beside each.
 
 Each job takes (spark, data_dir) and returns a lazy DataFrame. The SQL
 constants state the same result over the tables registered as views under
