@@ -28,18 +28,20 @@ def _replay_cooldown(attempts, seeds):
     return out
 
 
-def test_cooldown_worked_case(spark):
+@pytest.mark.parametrize("fold_limit", [sequential.FOLD_LIMIT, 0], ids=["fold", "doubling"])
+def test_cooldown_worked_case(spark, fold_limit):
     # Attempts at 0, 20, 25, 48 and 49 hours: the first, third and fifth pass.
     rows = [(i + 1, 7, "match_outcome", T0 + h * H) for i, h in enumerate([0, 20, 25, 48, 49])]
     att = spark.createDataFrame(rows, "request_id long, user_id long, prediction_type string, "
                                       "at timestamp_ntz")
     seeds = spark.createDataFrame([], "user_id long, prediction_type string, clock timestamp_ntz")
     got = {r.request_id: r.accepted for r in sequential.cooldown_chain(
-        att, seeds, ["user_id", "prediction_type"]).collect()}
+        att, seeds, ["user_id", "prediction_type"], fold_limit=fold_limit).collect()}
     assert got == {1: True, 2: False, 3: True, 4: False, 5: True}
 
 
-def test_cooldown_seed_and_exact_boundary(spark):
+@pytest.mark.parametrize("fold_limit", [sequential.FOLD_LIMIT, 0], ids=["fold", "doubling"])
+def test_cooldown_seed_and_exact_boundary(spark, fold_limit):
     rows = [(1, 1, "t", T0), (2, 1, "t", T0 + 24 * H), (3, 2, "t", T0 + 5 * H),
             (4, 2, "t", T0 + 30 * H), (5, 2, "t", T0 + 30 * H)]
     att = spark.createDataFrame(rows, "request_id long, user_id long, prediction_type string, "
@@ -47,7 +49,7 @@ def test_cooldown_seed_and_exact_boundary(spark):
     seeds = spark.createDataFrame([(2, "t", T0 - 1 * H)],
                                   "user_id long, prediction_type string, clock timestamp_ntz")
     got = {r.request_id: r.accepted for r in sequential.cooldown_chain(
-        att, seeds, ["user_id", "prediction_type"]).collect()}
+        att, seeds, ["user_id", "prediction_type"], fold_limit=fold_limit).collect()}
     # Exactly 24 hours is allowed; the seed blocks user 2 until T0+23h; ties go by id.
     assert got == {1: True, 2: True, 3: False, 4: True, 5: False}
 
@@ -65,6 +67,12 @@ def test_apply_cooldown_equals_replay(spark, folder):
     got = {r.request_id: r.accepted for r in plan.apply_cooldown(spark, root).collect()}
     assert got == want
     assert any(not v for v in want.values()) and any(want.values())
+    # The same decisions when every key takes the distributed doubling path.
+    chain_in = attempts.select("user_id", "prediction_type", "request_id",
+                               attempts["received_at"].alias("at"))
+    doubled = sequential.cooldown_chain(chain_in, submissions.cooldown_seeds(c.user_predictions),
+                                        ["user_id", "prediction_type"], fold_limit=0)
+    assert {r.request_id: r.accepted for r in doubled.collect()} == want
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

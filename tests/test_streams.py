@@ -37,3 +37,19 @@ def test_stream_leaderboard_equals_batch(spark, scratch_dir):
     ranks = G.leaderboard_rank(spark, folder).select("user_id", "row_rank")
     batch = stats.join(ranks, "user_id").select(*stream.columns)
     assert _rows(stream) == _rows(batch)
+
+
+def test_request_log_ingest_counts_equal_batch(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from matchday.operators import requests as rq
+    from matchday.sources.tables import Catalog
+    folder = os.path.join(data_root(), "odd")
+    loaded = S.ingest_request_log(spark, folder, os.path.join(scratch_dir, "request-log"))
+    again = S.ingest_request_log(spark, folder, os.path.join(scratch_dir, "request-log"))
+    assert loaded.count() == again.count() == loaded.select("request_id").distinct().count()
+    reqs = rq.with_request_reasons(Catalog(spark, folder).requests())
+    want = {(r.request_id, r.ok) for r in reqs.select(
+        "request_id", (F.size("reasons") == 0).alias("ok")).collect()}
+    got = {(r.request_id, r.status == "valid") for r in loaded.collect()}
+    assert got == want
