@@ -113,18 +113,36 @@ def cooldown_chain(attempts: DataFrame, seeds: DataFrame, keys: list[str],
 
 def _fold_small_keys(attempts: DataFrame, seeds: DataFrame, keys: list[str],
                      hours: int) -> DataFrame:
+    """Ordered fold per key: rows are hash-partitioned by key and sorted within each
+    partition, then one pass per partition carries the clock from row to row
+    (and across Arrow batches), resetting it to the seed when the key changes."""
     gap_us = hours * 3600 * 1_000_000
     rows = attempts.join(seeds, keys, "left").select(
-        *keys, "request_id", F.unix_micros(F.col("at").cast("timestamp")).alias("at_us"),
+        *keys, "request_id",
+        F.unix_micros(F.col("at").cast("timestamp")).alias("at_us"),
         F.unix_micros(F.col("clock").cast("timestamp")).alias("clock_us"))
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        seed = pdf["clock_us"].dropna()
-        clock = int(seed.iloc[0]) if len(seed) else None
-        acc = fold_cooldown(pdf["at_us"].tolist(), pdf["request_id"].tolist(), clock, gap_us)
-        return pd.DataFrame({"request_id": pdf["request_id"], "accepted": acc})
-
-    return rows.groupBy(*keys).applyInPandas(fold, "request_id long, accepted boolean")
+    parts = attempts.sparkSession.sparkContext.defaultParallelism
+    ordered = (rows.repartition(parts * 2, *keys)
+               .sortWithinPartitions(*keys, "at_us", "request_id"))
+    key_cols = list(keys)
+
+    def fold(batches):
+        prev, clock = None, None
+        for pdf in batches:
+            accepted = []
+            key_values = list(zip(*[pdf[k].tolist() for k in key_cols]))
+            for key, at, seed in zip(key_values, pdf["at_us"].tolist(),
+                                     pdf["clock_us"].tolist()):
+                if key != prev:
+                    prev = key
+                    clock = None if seed is None or pd.isna(seed) else int(seed)
+                ok = clock is None or at >= clock + gap_us
+                if ok:
+                    clock = at
+                accepted.append(ok)
+            yield pd.DataFrame({"request_id": pdf["request_id"], "accepted": accepted})
+
+    return ordered.mapInPandas(fold, "request_id long, accepted boolean")
 
 
 def _doubling(attempts: DataFrame, seeds: DataFrame, keys: list[str],
