@@ -145,3 +145,41 @@ def lookup_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
     found = teams.select("team_id", "name", F.lit(True).alias("found"))
     return (ids.join(found, "team_id", "left")
             .select("team_id", F.coalesce("found", F.lit(False)).alias("found"), "name"))
+
+
+PUBLIC_COLUMNS = {
+    "team": TEAM_RECORD_COLUMNS,
+    "player": ["player_id", "full_name", "dob", "nationality", "position", "height_cm",
+               "weight_kg", "team_id", "source_id", "shirt_number"],
+    "match": PUBLIC_MATCH_COLUMNS,
+    "user": ["user_id", "username", "email", "full_name", "is_admin", "profile_picture_url",
+             "created_at", "last_login", "is_active"],
+}
+
+
+def project_view(df: DataFrame, entity: str) -> DataFrame:
+    """The public columns of a team, player, match or user table."""
+    return df.select(*PUBLIC_COLUMNS[entity])
+
+
+def lookup(table: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key is asked for, asked keys that no row has).
+
+    Both sides are joined on the key (a semi join and an anti join); the
+    missing keys are the caller's not-found errors.
+    """
+    asked = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return (table.join(asked, key, "left_semi"),
+            asked.join(table.select(key), key, "left_anti"))
+
+
+def paginate(df: DataFrame, order: list[str], skip: int = 0, limit: int = 100,
+             descending: bool = False) -> DataFrame:
+    """One page of any table in a total order (the last order column must be a key)."""
+    if skip < 0:
+        raise ValueError("skip must be at least 0")
+    if not 1 <= limit <= 100:
+        raise ValueError("limit must be between 1 and 100")
+    cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    ordered = df.orderBy(*cols)
+    return ordered.offset(skip).limit(limit) if skip else ordered.limit(limit)

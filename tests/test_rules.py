@@ -127,3 +127,16 @@ def test_encode_and_scale_training_statistics(spark):
         assert abs(mean) < 1e-9
     assert all(r.features[0] == 0.0 for r in rows)
     assert {r.label for r in rows if r.result == "H"} == {2}
+
+
+def test_lookup_paginate_and_views(spark):
+    from matchday.operators import views
+    teams = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "team_id long, name string")
+    asked = spark.createDataFrame([(2,), (9,), (None,)], "id long")
+    found, missing = views.lookup(teams, "team_id", asked)
+    assert [r.team_id for r in found.collect()] == [2]
+    assert [r.team_id for r in missing.collect()] == [9]
+    page = views.paginate(teams, ["team_id"], skip=1, limit=1).collect()
+    assert [r.team_id for r in page] == [2]
+    with pytest.raises(ValueError):
+        views.paginate(teams, ["team_id"], limit=101)
