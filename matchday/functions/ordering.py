@@ -37,7 +37,8 @@ def global_row_number(df: DataFrame, order: list[tuple[str, bool]],
     return numbered.drop(*bcols, "__offset")
 
 
-def rank_by_value(df: DataFrame, value: str, name: str = "rank", descending: bool = True) -> DataFrame:
+def rank_by_value(df: DataFrame, value: str, name: str = "rank",
+                  descending: bool = True) -> DataFrame:
     """Standard competition rank: 1 + the number of rows with a strictly better value.
 
     Counts per distinct value are a small table; its running sum is joined

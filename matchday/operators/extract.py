@@ -156,7 +156,8 @@ def extract_entity_links(pages: DataFrame, kind: str) -> DataFrame:
         .alias("link_index", "a"))
     out = links.select(
         "page_id", F.col("link_index").cast("int").alias("link_index"),
-        F.col("a.text").alias("name"), absolute_url(F.col("url"), F.col("a.href")).alias("link_url"),
+        F.col("a.text").alias("name"),
+        absolute_url(F.col("url"), F.col("a.href")).alias("link_url"),
         site_id(F.col("a.href")).alias("sid"))
     if kind == "player":
         out = out.where(F.col("sid").isNotNull())

@@ -107,7 +107,8 @@ def cascade_actions(targets: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
 
     def dels(name: str, df: DataFrame) -> DataFrame:
         return df.select(F.lit(name).alias("table_name"),
-                         F.col(FIRST_COLUMN[name]).alias("row_key"), F.lit("delete").alias("action"))
+                         F.col(FIRST_COLUMN[name]).alias("row_key"),
+                         F.lit("delete").alias("action"))
 
     lu, ev = t["match_lineups"], t["match_event"]
     lineups_del = (lu.join(matches_del, "match_id", "left_semi")

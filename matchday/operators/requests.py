@@ -161,7 +161,7 @@ def check_unique(requests: DataFrame, users: DataFrame) -> DataFrame:
     signups = requests.where(F.col("kind") == "signup").select(
         "request_id", "received_at", F.col("signup.username").alias("username"),
         F.col("signup.email").alias("email"))
-    taken_u = users.select(F.col("username").alias("username"), F.lit(True).alias("u_taken")).distinct()
+    taken_u = users.select("username", F.lit(True).alias("u_taken")).distinct()
     taken_e = users.select(F.col("email").alias("email"), F.lit(True).alias("e_taken")).distinct()
     first_u = _first_by_value(signups, "username")
     first_e = _first_by_value(signups, "email")

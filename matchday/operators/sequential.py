@@ -42,7 +42,8 @@ def first_at_or_after(items: DataFrame, probes: DataFrame, keys: list[str]) -> D
     non-empty bucket of their key, found on the small per-bucket table.
     """
     it = items.select(*keys, "t", "id").withColumn("b", _bucket(F.col("t")))
-    pr = probes.select(*keys, F.col("at").alias("t"), "probe_id").withColumn("b", _bucket(F.col("t")))
+    pr = (probes.select(*keys, F.col("at").alias("t"), "probe_id")
+          .withColumn("b", _bucket(F.col("t"))))
     rows = (it.select(*keys, "b", "t", F.lit(1).alias("kind"), "id",
                       F.lit(None).cast("bigint").alias("probe_id"))
             .unionByName(pr.select(*keys, "b", "t", F.lit(0).alias("kind"),

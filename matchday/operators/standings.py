@@ -26,7 +26,8 @@ def league_table(matches: DataFrame) -> DataFrame:
         F.sum("losses").cast("int").alias("losses"),
         F.sum("gf").cast("int").alias("goals_for"),
         F.sum("ga").cast("int").alias("goals_against"))
-    table = (table.withColumn("goal_diff", (F.col("goals_for") - F.col("goals_against")).cast("int"))
+    diff = (F.col("goals_for") - F.col("goals_against")).cast("int")
+    table = (table.withColumn("goal_diff", diff)
              .withColumn("points", (3 * F.col("wins") + F.col("draws")).cast("int")))
     w = Window.partitionBy("season_id").orderBy(
         F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(),

@@ -44,7 +44,8 @@ VALID_MATCH_REQUESTS_SQL = f"""
 SELECT request_id, user_id, received_at, match.*
 FROM ({REQUESTS_ONCE_SQL})
 WHERE kind = 'match_prediction'
-  AND {' AND '.join(f'match.{c} IS NOT NULL' for c in ['home_team_id', 'away_team_id', *MATCH_STAT_FIELDS])}
+  AND {' AND '.join(f'match.{c} IS NOT NULL'
+                    for c in ['home_team_id', 'away_team_id', *MATCH_STAT_FIELDS])}
   AND match.predicted_outcome IN ('H', 'D', 'A')
 """
 

@@ -60,7 +60,8 @@ def _micros(ts) -> int:
     return pd.Timestamp(ts).value // 1000
 
 
-def _cooldown_fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _cooldown_fold(key, batches: Iterator[pd.DataFrame],
+                   state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
@@ -139,7 +140,8 @@ FOLLOW_OUT = ("request_id long, user_id long, target_type string, target_id long
 FOLLOW_STATE = "following boolean, followed_at_us long"
 
 
-def _follow_fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _follow_fold(key, batches: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["received_at", "request_id"], kind="stable")
     following, since_us = (state.get if state.exists else (False, None))

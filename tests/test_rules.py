@@ -63,7 +63,8 @@ def test_season_features_worked_case(spark):
 
 
 def test_pick_outcome_ties(spark):
-    df = spark.createDataFrame([(1, .4, .2, .4), (2, .2, .4, .4), (3, .3, .4, .3), (4, None, .1, None)],
+    df = spark.createDataFrame([(1, .4, .2, .4), (2, .2, .4, .4), (3, .3, .4, .3),
+                                (4, None, .1, None)],
                                "id int, p_home double, p_draw double, p_away double")
     got = {r.id: r.outcome for r in metrics.pick_outcome(df).collect()}
     assert got == {1: "H", 2: "A", 3: "D", 4: "D"}
