@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ CODES = REGISTERS // 32
 #: The estimate from signatures may fall this far below the true similarity (four standard errors).
 SLACK = 0.12
 POINTS = 1 << 17
+#: Nodes of a bucket that one task compares with as many others.
+BLOCK_NODES = 4000
 
 
 def shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -118,27 +121,59 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["node", "items"])
 
 
+def overlap(x: bytes, y: bytes) -> float:
+    """Exact weighted Jaccard similarity of two documents' items."""
+    both = np.concatenate([np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")])
+    both.sort(kind="stable")
+    same = np.count_nonzero(both[1:] == both[:-1])
+    return same / (len(both) - same)
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact weighted Jaccard similarity of each pair."""
+    """Exact similarity of each pair."""
     for batch in batches:
-        found = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
-            both = np.concatenate([x, y])
-            both.sort(kind="stable")
-            same = np.count_nonzero(both[1:] == both[:-1])
-            found.append(same / (len(both) - same))
+        found = [overlap(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column(2), batch.column(3))]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())],
                                          names=["a", "b", "similarity"])
 
 
+def _most_differing(similarity: float) -> int:
+    """Registers whose two bits may differ for a pair to be worth an exact comparison."""
+    return int(REGISTERS * 0.75 * (1 - similarity + SLACK))
+
+
+def bridges(outside: pd.DataFrame, members: pd.DataFrame, similarity: float) -> list[tuple[int, int]]:
+    """A link for each two classes that have one between a node of `outside` and one of `members`.
+
+    Only nodes in a common bucket are compared, and each pair in the first bucket that it shares.
+    """
+    if not len(outside) or not len(members):
+        return []
+    (comp, codes, bands), (comp_b, codes_b, bands_b) = (
+        (x["comp"].to_numpy(), np.stack(x["codes"]).view(np.uint64), np.stack(x["bands"])) for x in (outside, members))
+    rows_b, found = members.groupby("band").indices, {}
+    for band, rows in outside.groupby("band").indices.items():
+        others = rows_b.get(band, [])
+        for i in rows if len(others) else []:
+            differ = codes[i] ^ codes_b[others]
+            differ = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1)
+            near = others[(differ <= _most_differing(similarity)) & (comp_b[others] != comp[i])]
+            shared = bands_b[near] == bands[i]
+            near = near[bands[i][shared.argmax(axis=1)] == band]
+            for j in near:
+                pair = (min(comp[i], comp_b[j]), max(comp[i], comp_b[j]))
+                if pair not in found and overlap(outside["items"].iat[i], members["items"].iat[j]) >= similarity:
+                    found[pair] = (int(outside["node"].iat[i]), int(members["node"].iat[j]))
+    return list(found.values())
+
+
 def _alike(x: str, y: str, similarity: float) -> Column:
     """Whether two signatures agree on enough registers to be worth an exact comparison."""
     differ = F.lit(0)
     for k in range(CODES):
         d = F.col(x)[k].bitwiseXOR(F.col(y)[k])
         differ = differ + F.bit_count(d.bitwiseOR(F.shiftrightunsigned(d, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return differ <= int(REGISTERS * 0.75 * (1 - similarity + SLACK))
+    return differ <= _most_differing(similarity)
 
 
 def classes(df: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -146,9 +181,10 @@ def classes(df: DataFrame, doc_id: str = "doc_id", text: str = "text", similarit
 
     A class is a set of documents that links of at least `similarity` hold together; its id is the
     smallest document id in it. Documents with equal words are linked as one node. In each bucket of
-    a band, every node is compared with the one of the earliest document; then only nodes that this
-    left outside that one's class are compared with the bucket's other classes. So a group of copies
-    costs one comparison a copy, and no link between classes is lost. Null texts and texts without
+    a band, every node is compared with one hub, the earliest document's or any; then only nodes that this
+    left outside the hub's class are compared with the bucket's other classes, in blocks of bounded
+    size that return one link for two classes. So pairs inside a group are never listed, and no link between
+    classes is lost. Null texts and texts without
     words are classes of their own. Rows with a null id count, but can't name a class unless alone.
     """
     docs = df.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
@@ -156,12 +192,14 @@ def classes(df: DataFrame, doc_id: str = "doc_id", text: str = "text", similarit
                     "sketches")
     nodes = sketch.groupBy("node").agg(F.min(F.struct("id", "hash")).alias("first"))
     placed = sketch.select("node", "id", "hash", F.explode("bands").alias("band"))
-    shared = (placed.groupBy("band").agg(F.min_by("node", F.struct("id", "hash")).alias("hub"),
+    shared = (placed.groupBy("band").agg(F.min_by("node", F.struct("id", "hash")).alias("oldest"),
+                                         F.min_by("node", F.xxhash64("node", "band")).alias("any"),
                                          F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("band", "hub"))
+              .where("low < high").select("band", F.when(F.col("band") % 2 == 0, F.col("oldest")).otherwise(F.col("any")).alias("hub")))
     members = stored(placed.select("band", "node").distinct().join(shared, "band"), "buckets")
     known = members.select("node").distinct()
-    codes = stored(sketch.join(known, "node", "left_semi").groupBy("node").agg(F.min("codes").alias("codes")), "codes")
+    codes = stored(sketch.join(known, "node", "left_semi").groupBy("node")
+                   .agg(F.min("codes").alias("codes"), F.min("bands").alias("bands")), "codes")
 
     wanted = nodes.join(known, "node", "left_semi").select("node", "first.id", "first.hash")
     items = stored(docs.join(wanted, docs["id"].eqNullSafe(wanted["id"]) & (docs["hash"] == wanted["hash"]))
@@ -185,16 +223,29 @@ def classes(df: DataFrame, doc_id: str = "doc_id", text: str = "text", similarit
         return (rows.join(comp.select(F.col("node").alias(node), F.col("comp").alias(name)), node, "left")
                 .withColumn(name, F.coalesce(name, node)))
 
-    inside = stored(with_class(with_class(members, "node", "comp"), "hub", "hub_comp").join(codes, "node"), "members")
-    outside = inside.where("comp != hub_comp").select(
-        "band", F.col("node").alias("a"), F.col("comp").alias("comp_a"), F.col("codes").alias("codes_a"))
-    others = inside.select("band", F.col("node").alias("b"), F.col("comp").alias("comp_b"),
-                           F.col("codes").alias("codes_b"), (F.col("comp") != F.col("hub_comp")).alias("out"))
-    crossing = (outside.join(others, (outside["band"] == others["band"]) & (F.col("comp_a") != F.col("comp_b"))
-                             & (~F.col("out") | (F.col("a") < F.col("b"))) & _alike("codes_a", "codes_b", similarity))
-                .select("a", "b").distinct().join(links, ["a", "b"], "left_anti"))
-    bridges = linked(crossing)
-    comp = components(links.unionByName(bridges))
+    inside = stored(with_class(with_class(members, "node", "comp"), "hub", "hub_comp")
+                    .withColumn("out", F.col("comp") != F.col("hub_comp")), "members")
+    cut = lambda n: F.ceil(n / BLOCK_NODES).cast("int")
+    mixed = inside.groupBy("band").agg(cut(F.count("*")).alias("all_parts"), cut(F.count_if("out")).alias("out_parts")
+                                       ).where("out_parts > 0")
+    blocks = max(1, -(-mixed.count() * 8 // BLOCK_NODES))
+    told = (inside.join(mixed, "band").join(codes, "node").join(items, "node")
+            .withColumn("block", F.pmod(F.xxhash64("band"), F.lit(blocks))))
+
+    def dealt(rows: DataFrame, own: str, parts: str, other: str, other_parts: str) -> DataFrame:
+        """Large buckets are cut into parts, and each part meets all parts of the other side."""
+        return (rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(parts)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)))
+                .select(*(F.col(c).alias(c) for c in ("block", "i", "j", "band", "node", "comp", "codes", "bands", "items"))))
+
+    def meet(outside: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(bridges(outside, members, similarity), columns=["a", "b"], dtype="int64")
+
+    key = ["block", "i", "j"]
+    crossing = stored(dealt(told.where("out"), "i", "out_parts", "j", "all_parts").groupBy(*key)
+                      .cogroup(dealt(told, "j", "all_parts", "i", "out_parts").groupBy(*key))
+                      .applyInPandas(meet, "a long, b long"), "bridges")
+    comp = components(links.unionByName(crossing))
 
     named = with_class(sketch.select("id", "hash", "node"), "node", "comp")
     least = named.groupBy("comp").agg(F.min("id").alias("class_id"))
