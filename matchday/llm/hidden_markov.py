@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matchday.llm.sampling import sample_texts
 from matchday.llm.storage import stored
-from matchday.llm.words import SPACED, split_words
+from matchday.llm.words import SPACED, sliced, split_words
 
 STATES = 8
 ENDINGS = 1024
@@ -166,7 +166,7 @@ class LanguageModel(NamedTuple):
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         found = tokens(batch.column(0))
         key, at, count = np.unique(found.key, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(found.ending[at]), pa.array(count)],
@@ -204,7 +204,7 @@ def train(df: DataFrame, text: str = "text", states: int = STATES, sample: int =
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
         start, move, emit = model.blank_counts()
-        for batch in batches:
+        for batch in sliced(batches, "text"):
             found = tokens(batch.column(0))
             model.run(*sequences(vocabulary.look_up(found)[0], found.doc, batch.num_rows), (start, move, emit))
         table = np.concatenate([start[:, None], move, emit], axis=1)
@@ -236,7 +236,7 @@ def score(df: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str
         known, states = shared.value
         log_mass, floor = np.log10(known.mass), np.log10(known.total + known.words + 1)
         end_count = known.class_counts[0]
-        for batch in batches:
+        for batch in sliced(batches, "text"):
             found, n = tokens(batch.column(2)), batch.num_rows
             classes, count = known.look_up(found)
             sequence, size = sequences(classes, found.doc, n)

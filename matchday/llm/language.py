@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday.llm.sampling import sample_texts
-from matchday.llm.words import LETTERS, split_words
+from matchday.llm.words import LETTERS, sliced, split_words
 
 UNKNOWN = "und"
 PIECE = 24
@@ -169,7 +169,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in sliced(batches, text):
             docs, words, keys, tables, count = [], [], [np.zeros(0, np.uint64)], [np.zeros((0, PIECE), np.uint8)], 0
             for doc, word, key, table in word_table(batch.column(batch.schema.get_field_index(text))):
                 docs.append(doc)

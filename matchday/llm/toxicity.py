@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday.llm.sampling import choose, texts_of
-from matchday.llm.words import mix, split_words
+from matchday.llm.words import mix, sliced, split_words
 
 STEMS = (4, 5, 6)
 BLOCK = 64
@@ -158,7 +158,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, total = np.zeros(len(shared.value.keys), np.int64), 0
-        for batch in batches:
+        for batch in sliced(batches, text):
             total += batch.num_rows
             for _, term, _ in shared.value.vectors(batch.column(0)):
                 own[term] += 1
@@ -185,7 +185,7 @@ def score(df: DataFrame, index: Index, text: str = "text", neighbours: int = NEI
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in sliced(batches, text):
             found = np.full(batch.num_rows, known.plain)
             evidence: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for doc, term, weight in known.vectors(batch.column(batch.schema.get_field_index(text))):

@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+SLICE_BYTES = 8 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 #: Lower-cases A-Z and leaves every other byte as it is.
@@ -81,6 +83,14 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def sliced(batches: Iterator[pa.RecordBatch], name: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of the text or binary column `name`."""
+    for batch in batches:
+        length = pc.binary_length(batch.column(batch.schema.get_field_index(name))).fill_null(0)
+        for first, last in chunks(np.concatenate([[0], np.cumsum(length.to_numpy(zero_copy_only=False), dtype=np.int64)]), size):
+            yield batch.slice(first, last - first)
+
+
 def split_words(column: pa.Array, kind: np.ndarray = ALNUM, longest: int | None = None) -> Iterator[Words]:
     """Words of every text, a chunk of texts at a time, so memory follows the chunk or longest text.
 
