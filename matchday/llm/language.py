@@ -100,7 +100,7 @@ class LanguageModel:
         """For each word, the sum of its positions' probabilities."""
         size = np.count_nonzero(table, axis=1)
         out = np.zeros((len(table), len(self.languages)))
-        for length in np.unique(size[size > 0]):
+        for length in np.unique(size[size > 0]) if self.languages else []:
             rows = np.flatnonzero(size == length)
             for k in range(0, len(rows), block):
                 some = rows[k:k + block]
