@@ -226,7 +226,7 @@ def report_parts(doc: Node) -> dict:
     if box is not None:
         seen = set()
         score_divs = [n for n in box.iter()
-                      if n.tag == "div" and "score" in (n.attrs.get("class") or "").lower()]
+                      if n is not box and n.tag == "div" and "score" in (n.attrs.get("class") or "").lower()]
         for d in score_divs:
             for e in d.iter():
                 if e is d or e.tag not in ("div", "small") or id(e) in seen:

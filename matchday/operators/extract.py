@@ -42,16 +42,12 @@ GOAL_PATTERN = "(?U)[^,]+?\\s+([0-9]+)['′]"
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Pages spread over at least as many tasks as the cluster has cores.
+    """Pages dealt over the session's shuffle partitions by page_id.
 
-    Parsing is CPU-bound Python, so a few large input splits (a single page
-    file holds one row group) would leave cores idle; only then are the pages
-    redistributed, by a hash of page_id.
+    Parsing is CPU-bound Python, and one input split may hold far more pages
+    than another.
     """
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < parallelism:
-        return pages.repartition(parallelism, "page_id")
-    return pages
+    return pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "page_id")
 
 
 def _page_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -82,8 +82,8 @@ def leaderboard_page(users: DataFrame, predictions: DataFrame, skip: int = 0,
                        "correct_predictions", "accuracy_percentage")
 
 
-def backfill_rank(board: DataFrame, skip: int = 0, limit: int = 100) -> DataFrame:
-    """Page a leaderboard by points, keeping stored ranks and filling NULL ones.
+def backfill_rank(board: DataFrame, skip: int = 0, limit: int | None = None) -> DataFrame:
+    """A leaderboard by points, keeping stored ranks and filling NULL ones.
 
     A missing rank becomes the row's overall position (skip + index + 1) in the
     order points descending, then user_id.
@@ -92,7 +92,9 @@ def backfill_rank(board: DataFrame, skip: int = 0, limit: int = 100) -> DataFram
         board, [("total_points", False), ("user_id", True)],
         [(F.col("total_points"), False),
          (F.floor(F.col("user_id") / USER_BUCKET_WIDTH), True)], name="position")
-    page = numbered.where((F.col("position") > skip) & (F.col("position") <= skip + limit))
+    page = numbered.where(F.col("position") > skip)
+    if limit is not None:
+        page = page.where(F.col("position") <= skip + limit)
     return page.select("position", "user_id", "total_points", "rank",
                        F.coalesce(F.col("rank"), F.col("position")).cast("int")
                        .alias("filled_rank"))

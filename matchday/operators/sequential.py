@@ -1,9 +1,8 @@
 """Order-dependent rules of the prediction game, computed without per-key loops.
 
 * The 24-hour cooldown accepts an attempt only 24 hours after the last
-  *accepted* one, so a rejected attempt does not move the clock. Keys with a
-  bounded number of attempts are folded in order per key. For larger keys the
-  accepted attempts form a chain: each is the first attempt at least 24 hours
+  *accepted* one, so a rejected attempt does not move the clock. The accepted
+  attempts of a key form a chain: each is the first attempt at least 24 hours
   after the previous one. Every attempt's successor is found with a time-
   bucketed as-of lookup, and the chain from each key's first accepted attempt
   is expanded by pointer doubling: log2(chain length) joins on the unique
@@ -17,7 +16,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,84 +69,18 @@ def first_at_or_after(items: DataFrame, probes: DataFrame, keys: list[str]) -> D
     return out.select("probe_id", *keys, F.coalesce("found", "next_id").alias("id"))
 
 
-# Keys with at most this many attempts are decided by a plain ordered fold in
-# one task (a bounded group); larger keys go through pointer doubling, which
-# spreads a key's attempts over every task.
-FOLD_LIMIT = 20_000
-
-
-def fold_cooldown(at_us, ids, clock_us, gap_us: int) -> list[bool]:
-    """Sequential cooldown over one key's attempts, in (time, id) order."""
-    order = sorted(range(len(ids)), key=lambda i: (at_us[i], ids[i]))
-    accepted = [False] * len(ids)
-    clock = clock_us
-    for i in order:
-        if clock is None or at_us[i] >= clock + gap_us:
-            clock = at_us[i]
-            accepted[i] = True
-    return accepted
-
-
 def cooldown_chain(attempts: DataFrame, seeds: DataFrame, keys: list[str],
-                   hours: int = 24, fold_limit: int = FOLD_LIMIT) -> DataFrame:
+                   hours: int = 24) -> DataFrame:
     """Accepted attempts under a cooldown: (request_id, accepted) per attempt.
 
     attempts: keys, request_id, at (ordered by at, request_id).
     seeds: keys, clock (last accepted time before the attempts), at most one
     row per key.
 
-    Keys are split by size: keys with at most ``fold_limit`` attempts are
-    folded in order inside ``applyInPandas`` (each group is bounded), and only
-    keys above it use pointer doubling, so a key holding a large share of
-    the log never gathers on one task.
+    Each attempt's successor is looked up, and pointer doubling expands the
+    accepted chain of every key at once, so one key's attempts are spread over
+    all tasks.
     """
-    sizes = attempts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    big_keys = materialize(sizes.where(F.col("__n") > fold_limit).select(*keys))
-    small = attempts.join(big_keys, keys, "left_anti")
-    decided = _fold_small_keys(small, seeds, keys, hours)
-    if big_keys.limit(1).count() == 0:
-        return materialize(decided)
-    big = attempts.join(big_keys, keys, "left_semi")
-    return materialize(decided.unionByName(_doubling(big, seeds, keys, hours)))
-
-
-def _fold_small_keys(attempts: DataFrame, seeds: DataFrame, keys: list[str],
-                     hours: int) -> DataFrame:
-    """Ordered fold per key: rows are hash-partitioned by key and sorted within each
-    partition, then one pass per partition carries the clock from row to row
-    (and across Arrow batches), resetting it to the seed when the key changes."""
-    gap_us = hours * 3600 * 1_000_000
-    rows = attempts.join(seeds, keys, "left").select(
-        *keys, "request_id",
-        F.unix_micros(F.col("at").cast("timestamp")).alias("at_us"),
-        F.unix_micros(F.col("clock").cast("timestamp")).alias("clock_us"))
-    parts = attempts.sparkSession.sparkContext.defaultParallelism
-    ordered = (rows.repartition(parts * 2, *keys)
-               .sortWithinPartitions(*keys, "at_us", "request_id"))
-    key_cols = list(keys)
-
-    def fold(batches):
-        prev, clock = None, None
-        for pdf in batches:
-            accepted = []
-            key_values = list(zip(*[pdf[k].tolist() for k in key_cols]))
-            for key, at, seed in zip(key_values, pdf["at_us"].tolist(),
-                                     pdf["clock_us"].tolist()):
-                if key != prev:
-                    prev = key
-                    clock = None if seed is None or pd.isna(seed) else int(seed)
-                ok = clock is None or at >= clock + gap_us
-                if ok:
-                    clock = at
-                accepted.append(ok)
-            yield pd.DataFrame({"request_id": pdf["request_id"], "accepted": accepted})
-
-    return ordered.mapInPandas(fold, "request_id long, accepted boolean")
-
-
-def _doubling(attempts: DataFrame, seeds: DataFrame, keys: list[str],
-              hours: int) -> DataFrame:
-    """Cooldown decisions by successor lookup and pointer doubling (any key size)."""
     gap = F.expr(f"INTERVAL {hours} HOURS")
     items = attempts.select(*keys, F.col("at").alias("t"), F.col("request_id").alias("id"))
     step_probes = attempts.select(*keys, F.col("request_id").alias("probe_id"),

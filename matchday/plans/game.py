@@ -76,8 +76,8 @@ WHERE l.row_rank > 0 AND l.row_rank <= 10
 
 
 def backfill_rank(spark: SparkSession, data_dir: str, skip: int = 0,
-                  limit: int = 100) -> DataFrame:
-    """Page every user by points, keeping the tied rank of ranked users and giving
+                  limit: int | None = None) -> DataFrame:
+    """Every user by points (or a page of `limit` after `skip`), keeping the tied rank of ranked users and giving
     users not yet on the leaderboard their overall position."""
     c = Catalog(spark, data_dir)
     stats = game.user_stats(c.users, c.user_predictions)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.functions.ordering import global_row_number
@@ -126,11 +126,12 @@ FOOTBALL_TABLES = ["leagues", "seasons", "teams", "players", "team_seasons", "ma
 
 
 def _with_new_ids(rows: DataFrame, stored: DataFrame, key: str, natural: list[str],
-                  order: list[str]) -> DataFrame:
+                  order: list[str], top: int | None = None) -> DataFrame:
     """Keep the stored id of rows whose natural key exists; number the rest above the max."""
-    known = stored.select(*natural, key).dropDuplicates(natural)
+    known = stored.groupBy(*natural).agg(F.min(key).alias(key))
     hit = rows.join(known, natural, "left")
-    top = stored.agg(F.max(key)).first()[0] or 0
+    if top is None:
+        top = stored.agg(F.max(key)).first()[0] or 0
     fresh = hit.where(F.col(key).isNull()).drop(key)
     numbered = global_row_number(fresh, [(c, True) for c in order],
                                  [(F.col(order[0]), True)], name="__i")
@@ -143,9 +144,9 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
     """Rebuild the football tables of every season on the stored pages.
 
     Reads pages and the current snapshot, keeps only each URL's latest fetch,
-    skips empty, rate-limited and cut-short pages, and for the seasons on the
-    pages replaces standings, matches, lineups and goal events with what the
-    pages say, merging teams and players by site id and keeping existing ids
+    skips empty, rate-limited and cut-short pages, and replaces the standings and
+    matches of each season, and the lineups and goals of each match, that a
+    readable page covers; what no page covers stays as stored. Merges teams and players by site id and keeps existing ids
     (new ones above the current maximum). Other seasons and the user tables
     are untouched. Writes every football table to ``out_dir`` (matches
     partitioned by season) plus the skipped pages and rejected fixtures, and
@@ -193,7 +194,7 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
                    .select("team_id", "season_id", "s.*"))
     ts_new = _with_new_ids(latest_rows, cur["team_seasons"], "team_season_id",
                            ["team_id", "season_id"], ["season_id", "team_id"])
-    team_seasons = (cur["team_seasons"].join(refreshed, "season_id", "left_anti")
+    team_seasons = (cur["team_seasons"].join(latest_rows.select("season_id").distinct(), "season_id", "left_anti")
                     .unionByName(ts_new.select(*cur["team_seasons"].columns)))
 
     # Players: merge squad rows by site id.
@@ -218,7 +219,7 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
         "season_id", "home_team_id", "away_team_id")
     m_new = _with_new_ids(fx, cur["matches"], "match_id", ["source_id"],
                           ["match_date", "source_id"])
-    matches = materialize(cur["matches"].join(refreshed, "season_id", "left_anti")
+    matches = materialize(cur["matches"].join(fx.select("season_id").distinct(), "season_id", "left_anti")
                           .unionByName(m_new.select(*cur["matches"].columns)))
     fresh_matches = matches.join(refreshed, "season_id", "left_semi").select(
         "match_id", F.col("source_id").alias("match_source_id"), "home_team_id", "away_team_id")
@@ -229,25 +230,33 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
     lu = lu.select("match_id", "player_id", "is_starter", "minutes_played",
                    F.when(F.col("side") == "home", F.col("home_team_id"))
                    .otherwise(F.col("away_team_id")).alias("team_id"))
-    lu = lu.dropDuplicates(["match_id", "player_id"]).withColumn(
-        "position_in_match", F.lit(None).cast("string"))
+    lu = (lu.groupBy("match_id", "player_id")
+          .agg(F.max(F.struct("is_starter", "minutes_played", "team_id")).alias("r"))
+          .select("match_id", "player_id", "r.*")
+          .withColumn("position_in_match", F.lit(None).cast("string")))
     lu = _with_new_ids(lu, cur["match_lineups"], "lineup_id", ["match_id", "player_id"],
                        ["match_id", "player_id"])
-    old_matches = fresh_matches.select("match_id")
-    lineups = (cur["match_lineups"].join(old_matches, "match_id", "left_anti")
+    lineups = (cur["match_lineups"].join(matches.select("match_id"), "match_id", "left_semi")
+               .join(lu.select("match_id").distinct(), "match_id", "left_anti")
                .unionByName(lu.select(*cur["match_lineups"].columns)))
     goals = ingest.attribute_goals(extract.extract_goals(pages), players,
                                    matches.join(refreshed, "season_id", "left_semi"))
+    # Repeated goals of a player in one minute keep their ids in order.
+    one_of = ["match_id", "player_id", "minute"]
+    nth = F.row_number().over(Window.partitionBy(*one_of).orderBy("event_id"))
+    stored_goals = cur["match_event"].where(F.col("event_type") == "Goal").withColumn("nth", nth)
+    goals = goals.withColumn("nth", F.row_number().over(Window.partitionBy(*one_of).orderBy("team_id")))
     top_event = cur["match_event"].agg(F.max("event_id")).first()[0] or 0
-    goals = global_row_number(goals, [("match_id", True), ("minute", True), ("player_id", True)],
-                              [(F.col("match_id"), True)], name="__i")
+    goals = _with_new_ids(goals, stored_goals, "event_id", [*one_of, "nth"], [*one_of, "nth"],
+                          top_event)
     goals = goals.select(
-        "match_id", (F.lit(top_event) + F.col("__i")).cast("bigint").alias("event_id"), "minute",
-        "event_type", F.lit(None).cast("decimal(4,3)").alias("xg"),
+        "match_id", "event_id", "minute", "event_type", F.lit(None).cast("decimal(4,3)").alias("xg"),
         F.lit(None).cast("decimal(4,3)").alias("xa"), "player_id", "team_id")
-    kept_events = cur["match_event"].join(
-        cur["match_event"].join(old_matches, "match_id", "left_semi")
-        .where(F.col("event_type") == "Goal").select("event_id"), "event_id", "left_anti")
+    # A match's stored goals go only if its report could be read.
+    reported = lu.select("match_id").unionByName(goals.select("match_id")).distinct()
+    replaced = stored_goals.join(reported, "match_id", "left_semi").select("event_id")
+    kept_events = (cur["match_event"].join(matches.select("match_id"), "match_id", "left_semi")
+                   .join(replaced, "event_id", "left_anti"))
     events = kept_events.unionByName(goals.select(*cur["match_event"].columns))
 
     out = {"leagues": cur["leagues"], "seasons": seasons, "teams": teams, "players": players,

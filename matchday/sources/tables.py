@@ -41,9 +41,11 @@ def check_schema(spark: SparkSession, root: str, name: str) -> None:
     got = {f.name: f.dataType.simpleString() for f in stored.fields}
     want = {f.name: f.dataType.simpleString() for f in declared.fields}
     missing = sorted(set(want) - set(got))
+    extra = sorted(set(got) - set(want))
     wrong = sorted(c for c in want if c in got and got[c] != want[c])
-    if missing or wrong:
+    if missing or extra or wrong:
         detail = [f"missing column {c}" for c in missing]
+        detail += [f"unexpected column {c}" for c in extra]
         detail += [f"{c}: stored {got[c]}, declared {want[c]}" for c in wrong]
         raise ValueError(f"table {name} does not match its schema: " + "; ".join(detail))
 
@@ -78,12 +80,11 @@ class Catalog:
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """Take each request_id once.
 
-    Redelivered rows are identical copies, so whole-row distinct is the same
-    as one row per request_id; it plans as a hash aggregation keyed on the
-    row, where keeping "any row per id" would need a sort-based aggregate of
-    the nested request structs.
+    Redelivered rows are identical copies, so any of them will do. Only
+    request_id is the key: columns that a job doesn't use are neither read nor
+    shuffled.
     """
-    return requests.distinct()
+    return requests.dropDuplicates(["request_id"])
 
 
 def load_typed_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -241,7 +242,9 @@ def _latest_batch(spark: SparkSession, root: str, before: int | None = None) ->
     """The rows written by the newest batch folder (optionally older than a batch id)."""
     try:
         everything = spark.read.parquet(root)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         everything = everything.where(F.col("batch") < before)
@@ -323,24 +326,35 @@ def ingest_request_log(spark: SparkSession, data_dir: str, out_dir: str,
                        max_files: int | None = None) -> DataFrame:
     """Load the raw request log into a dated table, quarantining invalid requests.
 
-    Files are read with the declared schema (structs included), redelivered
-    copies are dropped within the watermark, and every request is appended to
-    ``out_dir/requests`` partitioned by status (valid or quarantine, the latter
-    keeping its reasons) and received date. The file sink commits each batch
-    exactly once and the checkpoint lets a stopped load resume without losing
-    or repeating a request. Returns the loaded table.
+    Files are read with the declared schema (structs included) in any order.
+    Each batch takes a request once, leaves out those that earlier batches
+    loaded for the same received date, and writes the rest to a folder of its
+    own under ``out_dir/requests``, partitioned by status (valid or quarantine,
+    the latter keeping its reasons) and received date. A batch that runs again
+    replaces its folder, so no request is lost or repeated however late it
+    arrives. Returns the loaded table.
     """
     from matchday.operators.requests import request_reasons
 
-    reqs = request_stream(spark, data_dir, max_files)
-    checked = (reqs.withColumn("reasons", request_reasons())
-               .withColumn("status", F.when(F.size("reasons") == 0, "valid")
-                           .otherwise("quarantine"))
-               .withColumn("received_date", F.to_date("received_at")).drop("event_time"))
+    reader = spark.readStream.schema(table_schema("api_requests"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     path = os.path.join(out_dir, "requests")
-    q = (checked.writeStream.format("parquet").option("path", path)
-         .partitionBy("status", "received_date")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["request_id"]).withColumn("received_date", F.to_date("received_at"))
+        if batch_id:
+            loaded = (batch.sparkSession.read.schema("request_id long, batch long, received_date date")
+                      .parquet(path).where(F.col("batch") < batch_id))
+            new = new.join(loaded, (new["request_id"] == loaded["request_id"])
+                           & new["received_date"].eqNullSafe(loaded["received_date"]), "left_anti")
+        (new.withColumn("reasons", request_reasons())
+         .withColumn("status", F.when(F.size("reasons") == 0, "valid").otherwise("quarantine"))
+         .write.mode("overwrite").partitionBy("status", "received_date")
+         .parquet(os.path.join(path, f"batch={batch_id}")))
+
+    q = (reader.parquet(stream_path(data_dir, "api_requests")).writeStream.foreachBatch(load)
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-         .outputMode("append").trigger(availableNow=True).start())
+         .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("batch")

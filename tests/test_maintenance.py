@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from matchday.functions.ordering import global_row_number, rank_by_value
 from matchday.operators import maintenance
 from matchday.plans import ingest as I

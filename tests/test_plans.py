@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from matchday.plans import datasets, game, maintenance, modeling, submissions, views
 
 JOBS = [views.recent_matches, views.team_matches, views.matches_with_teams,
@@ -45,3 +45,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
 def test_top_k_per_team_is_cut_before_the_shuffle(spark):
     text = plan_text(views.recent_matches(spark, os.path.join(data_root(), "sf0.01")))
     assert "WindowGroupLimit" in text
+
+
+def test_season_assignment_reads_no_request_structs(spark):
+    from matchday.plans import game
+
+    plan = game.assign_season(spark, os.path.join(data_root(), "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "api_requests" in line]
+    assert scans and not any("struct<name" in s or "match:struct" in s or "signup:struct" in s for s in scans)

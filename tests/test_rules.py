@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from matchday.functions.exprs import accuracy_pct
 from matchday.operators import features, game, metrics
 from matchday.plans import datasets as D

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from matchday.operators import sequential, submissions
 from matchday.plans import submissions as plan
 from matchday.sources.tables import Catalog
@@ -28,20 +28,18 @@ def _replay_cooldown(attempts, seeds):
     return out
 
 
-@pytest.mark.parametrize("fold_limit", [sequential.FOLD_LIMIT, 0], ids=["fold", "doubling"])
-def test_cooldown_worked_case(spark, fold_limit):
+def test_cooldown_worked_case(spark):
     # Attempts at 0, 20, 25, 48 and 49 hours: the first, third and fifth pass.
     rows = [(i + 1, 7, "match_outcome", T0 + h * H) for i, h in enumerate([0, 20, 25, 48, 49])]
     att = spark.createDataFrame(rows, "request_id long, user_id long, prediction_type string, "
                                       "at timestamp_ntz")
     seeds = spark.createDataFrame([], "user_id long, prediction_type string, clock timestamp_ntz")
     got = {r.request_id: r.accepted for r in sequential.cooldown_chain(
-        att, seeds, ["user_id", "prediction_type"], fold_limit=fold_limit).collect()}
+        att, seeds, ["user_id", "prediction_type"]).collect()}
     assert got == {1: True, 2: False, 3: True, 4: False, 5: True}
 
 
-@pytest.mark.parametrize("fold_limit", [sequential.FOLD_LIMIT, 0], ids=["fold", "doubling"])
-def test_cooldown_seed_and_exact_boundary(spark, fold_limit):
+def test_cooldown_seed_and_exact_boundary(spark):
     rows = [(1, 1, "t", T0), (2, 1, "t", T0 + 24 * H), (3, 2, "t", T0 + 5 * H),
             (4, 2, "t", T0 + 30 * H), (5, 2, "t", T0 + 30 * H)]
     att = spark.createDataFrame(rows, "request_id long, user_id long, prediction_type string, "
@@ -49,7 +47,7 @@ def test_cooldown_seed_and_exact_boundary(spark, fold_limit):
     seeds = spark.createDataFrame([(2, "t", T0 - 1 * H)],
                                   "user_id long, prediction_type string, clock timestamp_ntz")
     got = {r.request_id: r.accepted for r in sequential.cooldown_chain(
-        att, seeds, ["user_id", "prediction_type"], fold_limit=fold_limit).collect()}
+        att, seeds, ["user_id", "prediction_type"]).collect()}
     # Exactly 24 hours is allowed; the seed blocks user 2 until T0+23h; ties go by id.
     assert got == {1: True, 2: True, 3: False, 4: True, 5: False}
 
@@ -71,7 +69,7 @@ def test_apply_cooldown_equals_replay(spark, folder):
     chain_in = attempts.select("user_id", "prediction_type", "request_id",
                                attempts["received_at"].alias("at"))
     doubled = sequential.cooldown_chain(chain_in, submissions.cooldown_seeds(c.user_predictions),
-                                        ["user_id", "prediction_type"], fold_limit=0)
+                                        ["user_id", "prediction_type"])
     assert {r.request_id: r.accepted for r in doubled.collect()} == want
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
+from pyspark.sql import functions as F
+
+from compare import data_root
 from matchday.plans import game as G
 from matchday.plans import submissions as P
+from matchday.sources.tables import Catalog
 from matchday.streaming import game_streams as S
 
 
@@ -53,3 +56,25 @@ def test_request_log_ingest_counts_equal_batch(spark, scratch_dir):
         "request_id", (F.size("reasons") == 0).alias("ok")).collect()}
     got = {(r.request_id, r.status == "valid") for r in loaded.collect()}
     assert got == want
+
+
+def test_request_log_ingest_keeps_late_files(spark, scratch_dir):
+    """The log as four files, the newest first and one for each batch, loses and repeats nothing."""
+    folder = os.path.join(data_root(), "sf0.001")
+    log = Catalog(spark, folder).api_requests.toPandas().sort_values("received_at", ascending=False)
+    out = os.path.join(scratch_dir, "late", "api_requests.parquet")
+    os.makedirs(out)
+    source = spark.read.parquet(os.path.join(folder, "api_requests.parquet"))
+    size = -(-len(log) // 4)
+    for k in range(4):
+        times = log["received_at"].iloc[k * size:(k + 1) * size]
+        part = source.where(F.col("received_at").between(F.lit(times.min()).cast("timestamp_ntz"),
+                                                         F.lit(times.max()).cast("timestamp_ntz")))
+        path = os.path.join(scratch_dir, "late", f"part{k}")
+        part.coalesce(1).write.parquet(path)
+        name = next(n for n in os.listdir(path) if n.endswith(".parquet"))
+        os.link(os.path.join(path, name), os.path.join(out, f"part{k}.parquet"))
+        os.utime(os.path.join(out, f"part{k}.parquet"), (1_000_000 + k, 1_000_000 + k))
+    loaded = S.ingest_request_log(spark, os.path.dirname(out), os.path.join(scratch_dir, "late-log"), max_files=1)
+    ids = [r[0] for r in loaded.select("request_id").collect()]
+    assert len(ids) == len(set(ids)) == log["request_id"].nunique()
