@@ -82,22 +82,21 @@ def leaderboard_page(users: DataFrame, predictions: DataFrame, skip: int = 0,
                        "correct_predictions", "accuracy_percentage")
 
 
-def backfill_rank(board: DataFrame, skip: int = 0, limit: int | None = None) -> DataFrame:
-    """A leaderboard by points, keeping stored ranks and filling NULL ones.
+def backfill_rank(board: DataFrame) -> DataFrame:
+    """Every row of a stored leaderboard, with missing ranks filled in.
 
-    A missing rank becomes the row's overall position (skip + index + 1) in the
-    order points descending, then user_id.
+    A missing rank becomes the row's position among all rows by points (NULL as
+    0) descending, then user_id. Stored ranks stay, so a filled one may equal another.
     """
     numbered = global_row_number(
-        board, [("total_points", False), ("user_id", True)],
-        [(F.col("total_points"), False),
+        board.withColumn("by_points", F.coalesce("total_points", F.lit(0))),
+        [("by_points", False), ("user_id", True)],
+        [(F.col("by_points"), False),
          (F.floor(F.col("user_id") / USER_BUCKET_WIDTH), True)], name="position")
-    page = numbered.where(F.col("position") > skip)
-    if limit is not None:
-        page = page.where(F.col("position") <= skip + limit)
-    return page.select("position", "user_id", "total_points", "rank",
-                       F.coalesce(F.col("rank"), F.col("position")).cast("int")
-                       .alias("filled_rank"))
+    return numbered.select(
+        "user_id", "username", "total_points", "total_predictions", "correct_predictions",
+        F.coalesce("accuracy_percentage", F.lit(0).cast("decimal(5,2)")).alias("accuracy_percentage"),
+        F.coalesce("rank", F.col("position").cast("int")).alias("rank"))
 
 
 def user_profiles(users: DataFrame, predictions: DataFrame) -> DataFrame:

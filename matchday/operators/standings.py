@@ -41,6 +41,34 @@ def standings_from_matches(matches: DataFrame, teams: DataFrame) -> DataFrame:
     return table.select("season_id", "team_id", "team_name", "position", *STAT_COLUMNS)
 
 
+def team_form_table(matches: DataFrame, teams: DataFrame, last: int = 5) -> DataFrame:
+    """Season points of each team and its `last` results (W, D or L), newest first.
+
+    Of two matches on one date the larger match_id is newer; a match of a team
+    with itself gives its home result first. Only the results that are shown are shuffled
+    for the form; points come from the league table.
+    """
+    margin = F.col("home_score_final") - F.col("away_score_final")
+    sides = played_matches(matches).select(
+        "season_id", "match_date", "match_id", F.posexplode(F.array(
+            F.struct(F.col("home_team_id").alias("team_id"), margin.alias("margin")),
+            F.struct(F.col("away_team_id").alias("team_id"), (-margin).alias("margin"))))
+        .alias("side", "s"))
+    newest = Window.partitionBy("season_id", "team_id").orderBy(
+        F.desc("match_date"), F.desc("match_id"), F.asc("side"))
+    letter = F.when(F.col("margin") > 0, "W").when(F.col("margin") == 0, "D").otherwise("L")
+    shown = (sides.select("season_id", "s.team_id", "match_date", "match_id", "side",
+                          F.col("s.margin").alias("margin"))
+             .withColumn("nth", F.row_number().over(newest)).where(F.col("nth") <= last))
+    form = (shown.groupBy("season_id", "team_id")
+            .agg(F.array_sort(F.collect_list(F.struct("nth", letter.alias("letter")))).alias("r"))
+            .select("season_id", "team_id", F.array_join("r.letter", "").alias("form")))
+    table = league_table(matches).select("season_id", "team_id", "played", "points")
+    named = attach_team_names(table.join(form, ["season_id", "team_id"]), teams,
+                              {"team_id": "team_name"})
+    return named.select("season_id", "team_id", "team_name", "played", "points", "form")
+
+
 def reconcile_standings(team_seasons: DataFrame, matches: DataFrame) -> DataFrame:
     """Team-seasons whose stored standings disagree with those derived from matches."""
     derived = league_table(matches)

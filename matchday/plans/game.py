@@ -75,15 +75,18 @@ WHERE l.row_rank > 0 AND l.row_rank <= 10
 """
 
 
-def backfill_rank(spark: SparkSession, data_dir: str, skip: int = 0,
-                  limit: int | None = None) -> DataFrame:
-    """Every user by points (or a page of `limit` after `skip`), keeping the tied rank of ranked users and giving
-    users not yet on the leaderboard their overall position."""
-    c = Catalog(spark, data_dir)
-    stats = game.user_stats(c.users, c.user_predictions)
-    ranks = game.leaderboard_rank(c.users, c.user_predictions).select(
-        "user_id", F.col("tie_rank").alias("rank"))
-    return game.backfill_rank(stats.join(ranks, "user_id", "left"), skip, limit)
+def backfill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored leaderboard with its ranks; rows without one get their overall position."""
+    return game.backfill_rank(Catalog(spark, data_dir).user_leaderboard)
+
+
+BACKFILL_RANK_SQL = """
+SELECT user_id, username, total_points, total_predictions, correct_predictions,
+       COALESCE(accuracy_percentage, CAST(0 AS DECIMAL(5,2))) AS accuracy_percentage,
+       COALESCE(rank, CAST(row_number() OVER (ORDER BY COALESCE(total_points, 0) DESC, user_id)
+                           AS INTEGER)) AS rank
+FROM user_leaderboard
+"""
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,3 +361,29 @@ LEFT JOIN eg ON eg.season_id = lt.season_id AND eg.team_id = lt.team_id
 LEFT JOIN top ON top.season_id = lt.season_id AND top.team_id = lt.team_id
 LEFT JOIN cards ON cards.season_id = lt.season_id AND cards.team_id = lt.team_id
 """
+
+
+def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's season points, and its last five results as letters, newest first."""
+    c = Catalog(spark, data_dir)
+    return standings.team_form_table(c.matches, c.teams)
+
+
+TEAM_FORM_TABLE_SQL = """
+WITH sides AS (
+  SELECT season_id, home_team_id AS team_id, match_date, match_id, 0 AS side,
+         home_score_final - away_score_final AS margin FROM matches
+  UNION ALL
+  SELECT season_id, away_team_id, match_date, match_id, 1, away_score_final - home_score_final
+  FROM matches),
+results AS (
+  SELECT *, CASE WHEN margin > 0 THEN 'W' WHEN margin = 0 THEN 'D' ELSE 'L' END AS letter,
+         row_number() OVER (PARTITION BY season_id, team_id
+                            ORDER BY match_date DESC, match_id DESC, side) AS nth
+  FROM sides WHERE margin IS NOT NULL)
+SELECT r.season_id, r.team_id, ANY_VALUE(t.name) AS team_name, CAST(COUNT(*) AS INTEGER) AS played,
+       CAST(3 * COUNT(*) FILTER (WHERE letter = 'W') + COUNT(*) FILTER (WHERE letter = 'D')
+            AS INTEGER) AS points,
+       STRING_AGG(letter, '' ORDER BY nth) FILTER (WHERE nth <= 5) AS form
+FROM results r LEFT JOIN teams t ON t.team_id = r.team_id GROUP BY r.season_id, r.team_id
+"""

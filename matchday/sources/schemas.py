@@ -54,6 +54,10 @@ USER_PREDICTIONS = (
     "predicted_team_id bigint, predicted_player_id bigint, predicted_value int, "
     "created_at timestamp_ntz, is_correct boolean, points_earned int")
 
+USER_LEADERBOARD = (
+    "user_id bigint, username string, total_predictions int, correct_predictions int, "
+    "total_points int, accuracy_percentage decimal(5,2), rank int, updated_at timestamp_ntz")
+
 MATCH_REQUEST = (
     "struct<match_id:bigint, home_team_id:bigint, away_team_id:bigint, home_points:int, "
     "home_wins:int, home_draws:int, home_losses:int, home_gf:int, home_ga:int, home_gd:int, "
@@ -94,6 +98,7 @@ TABLE_DDL: dict[str, str] = {
     "users": USERS,
     "user_predictions": USER_PREDICTIONS,
     "api_requests": API_REQUESTS,
+    "user_leaderboard": USER_LEADERBOARD,
 }
 
 
@@ -104,7 +109,8 @@ def table_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[name])
 
 
-TABLES = tuple(TABLE_DDL)
+# Stored tables and raw inputs. The leaderboard is worked out from them, so it isn't among them.
+TABLES = tuple(name for name in TABLE_DDL if name != "user_leaderboard")
 
 # Statistics a match prediction request must carry (xG and match_id may be NULL).
 MATCH_STAT_FIELDS = [

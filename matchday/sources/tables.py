@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.sources.schemas import TABLES, table_schema
+from matchday.sources.schemas import TABLE_DDL, TABLES, table_schema
 
 
 def table_path(root: str, name: str) -> str:
@@ -59,7 +59,7 @@ class Catalog:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in TABLE_DDL:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)

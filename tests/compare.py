@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from matchday.sources.schemas import TABLES
+from matchday.sources.schemas import TABLE_DDL
 
 
 def data_root() -> str:
@@ -23,7 +23,7 @@ def sf_dir(sf: str = "sf0.01") -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in TABLE_DDL:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
