@@ -11,8 +11,11 @@ from matchday.llm.storage import stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no text in any language."""
-    marked = language.identify(docs, language.train(docs))
+    """Drop documents without a letter; where no document names its language, all others stay unidentified."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    marked = language.identify(docs, model)
     return marked.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
