@@ -2,9 +2,10 @@
 
 The commonest words are classes of their own; every other word belongs to the class of its ending.
 Latent states emit classes, and a class emits its words by their counts in the training texts, with
-one more for each word and one word unknown. Baum-Welch starts on a bounded sample; its last round
-runs over all training texts, with expected counts added up across partitions. A text's likelihood is
-its class sequence's, by the scaled forward recursion, times that of each word in its class.
+one more for each word and one word unknown. A bounded sample gives Baum-Welch its starting values; its
+rounds then run over all training texts, with expected counts added up across partitions, until their
+likelihood stops rising. A text's likelihood is its class sequence's, by the scaled forward recursion,
+times that of each word in its class.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -173,12 +175,55 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["key", "ending", "n"])
 
 
+def _classes(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The class sequence of each text, as little-endian 16-bit integers."""
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            found = tokens(batch.column(0))
+            classes, size = sequences(shared.value.look_up(found)[0], found.doc, batch.num_rows)
+            ends = np.concatenate([[0], 2 * np.cumsum(size)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(
+                pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(classes.astype("<i2"))])], names=["classes"])
+
+    return df.mapInArrow(run, "classes binary")
+
+
+def _round(texts: DataFrame, model: Model) -> float:
+    """Improve `model` by one round of Baum-Welch over all `texts`; returns their log likelihood before it."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, total = shared.value, 0.0
+        start, move, emit = known.blank_counts()
+        for batch in sliced(batches, "classes"):
+            column = batch.column(0)
+            classes = np.frombuffer(b"".join(column.to_pylist()), "<i2")
+            size = pc.binary_length(column).to_numpy(zero_copy_only=False) // 2
+            total += known.run(classes, size, (start, move, emit)).sum()
+        table = np.concatenate([np.full((len(start), 1), total / len(start)), start[:, None], move, emit], axis=1)
+        state, column = np.nonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(state), pa.array(column), pa.array(table[state, column])],
+                                         names=["state", "column", "n"])
+
+    cells = (texts.mapInArrow(expect, "state long, column long, n double").groupBy("state", "column")
+             .agg(F.sum("n").alias("n")).toPandas())
+    shared.unpersist()
+    states = len(model.start)
+    table = np.zeros((states, 2 + states + len(model.prior)))
+    table[cells["state"], cells["column"]] = cells["n"]
+    model.update(table[:, 1], table[:, 2:2 + states], table[:, 2 + states:])
+    return float(table[:, 0].sum())
+
+
 def train(df: DataFrame, text: str = "text", states: int = STATES, sample: int = 1500, longest: int = 4000,
-          rounds: int = 25) -> LanguageModel:
+          rounds: int = 25, least_rise: float = 1e-4) -> LanguageModel:
     """Count all words of `df` and fit the states.
 
-    The first `rounds` of Baum-Welch use `sample` stretches of at most `longest` characters, the last one uses every
-    text. A null text counts as an empty one. An empty table gives a model that knows no word.
+    `rounds` of Baum-Welch over `sample` stretches of at most `longest` characters give the starting values. Rounds over
+    every text follow until one raises the log likelihood by no more than `least_rise` of its size. A null text
+    counts as an empty one. An empty table gives a model that knows no word.
     """
     df = df.select(F.coalesce(text, F.lit("")).alias("text"))
     counts = stored(df.mapInArrow(_count, "key long, ending short, n long")
@@ -199,24 +244,10 @@ def train(df: DataFrame, text: str = "text", states: int = STATES, sample: int =
         model.run(classes, size, expected)
         model.update(*expected)
 
-    shared = df.sparkSession.sparkContext.broadcast((vocabulary, model))
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model = shared.value
-        start, move, emit = model.blank_counts()
-        for batch in sliced(batches, "text"):
-            found = tokens(batch.column(0))
-            model.run(*sequences(vocabulary.look_up(found)[0], found.doc, batch.num_rows), (start, move, emit))
-        table = np.concatenate([start[:, None], move, emit], axis=1)
-        state, column = np.nonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(state), pa.array(column), pa.array(table[state, column])],
-                                         names=["state", "column", "n"])
-
-    cells = (df.mapInArrow(expect, "state long, column long, n double").groupBy("state", "column")
-             .agg(F.sum("n").alias("n")).toPandas())
-    table = np.zeros((states, 1 + states + len(model.prior)))
-    table[cells["state"], cells["column"]] = cells["n"]
-    model.update(table[:, 0], table[:, 1:1 + states], table[:, 1 + states:])
+    texts = stored(_classes(df, vocabulary), "word-classes")
+    before, now = -np.inf, _round(texts, model)
+    while now - before > least_rise * abs(now):
+        before, now = now, _round(texts, model)
     return LanguageModel(vocabulary, model, counts)
 
 
