@@ -1,15 +1,19 @@
 """The main text of web pages, found by composite text density.
 
 A node's density is its characters outside links for each tag inside it. The node whose children have
-the largest sum of densities holds the article. From there the choice widens towards the body while
-the parent's other parts are as dense as the thinnest node on the path from the body. Page furniture
-that its tag or its class names is taken out before, as it may be as dense as a short article.
+the largest sum of densities holds the main text. The thinnest node on its path from the body sets a
+threshold, and every part beside the path that is as dense belongs to the text too, as do paragraphs,
+headlines and bare text there, which may be short. An article or main element on the
+path is taken whole. Page furniture that
+its tag or its class names is taken out before, as it may be as dense as a short article. A name marks
+furniture only on pages where all that it names is a small share of the text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -19,59 +23,75 @@ from pyspark.sql import types as T
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are no running text wherever they stand.
-UNREAD = frozenset("script style noscript template head title iframe object svg canvas nav footer aside form "
-                   "button select textarea dialog menu".split())
+UNREAD = frozenset("script style noscript template head title iframe object svg canvas nav footer aside button select "
+                   "textarea dialog menu".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("address article blockquote body caption center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary "
                    "table tbody td tfoot th thead tr ul".split())
-#: Words in an element's class or id that mark page furniture.
-FURNITURE = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-                      "cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter "
-                      "notice notices popup promo related share sharing sidebar signup social sponsor sponsored "
-                      "subscribe toolbar widget".split())
+#: Tags, and words in an element's class, id or role, that mark page furniture.
+FURNITURE = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies "
+                      "footer form header login masthead menu modal nav navbar navigation newsletter notice "
+                      "notices popup promo related share sharing sidebar signup social sponsor sponsored subscribe "
+                      "toolbar widget".split())
+#: Words that mark readers' comments, which may be longer than the text that they are about.
+COMMENTS = frozenset("comment comments disqus".split())
+#: Words that turn a name into a statement about the element: `has-sidebar` is no sidebar.
+STATES = frozenset("has with without no is open closed enabled disabled".split())
+HEADINGS = frozenset("h1 h2 h3".split())
+#: Furniture of one name holds at most this share of a page's text or, beside an article with a headline, so few characters.
+SMALL = 1 / 3
+FEW = 300
 #: An element of the key ends open elements of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-_HOLDERS = ("article", "main")
 _LISTS = frozenset("ul ol dl table select article section div body".split())
 
 
 class Node:
     """An element with its parts in page order: texts and further nodes."""
 
-    __slots__ = ("tag", "marked", "parts", "up", "chars", "tags", "total", "blank")
+    __slots__ = ("tag", "names", "parts", "up", "chars", "tags", "total", "headed", "thin")
 
-    def __init__(self, tag: str, marked: bool, up: Node | None):
-        self.tag, self.marked, self.up = tag, marked, up
+    def __init__(self, tag: str, names: frozenset[str], up: Node | None):
+        self.tag, self.names, self.up = tag, names, up
         self.parts: list[str | Node] = []
-        self.chars, self.tags, self.total, self.blank = 0, 1, 0.0, True
+        self.chars, self.tags, self.total, self.headed = 0, 1, 0.0, False
+        self.thin = 0.0
 
     @property
     def density(self) -> float:
         return self.chars / self.tags
 
 
+def _names(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """What furniture or comments an element calls itself."""
+    found = {tag}
+    for name in " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split():
+        words = set(re.split(r"[^a-z]+", name))
+        if STATES.isdisjoint(words):
+            found |= words
+    return frozenset(found & (FURNITURE | COMMENTS))
+
+
 class PageTree(HTMLParser):
     """Builds the tree of a page, closing what its author left open."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("html", False, None)
+        self.root = self.at = Node("html", frozenset(), None)
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            self.at.parts.append(Node(tag, False, self.at) if tag in BLOCKS else " ")
+            self.at.parts.append(Node(tag, frozenset(), self.at) if tag in BLOCKS else " ")
             return
         if tag in BLOCKS:
             self._end("p", _LISTS | {"td", "th", "li", "blockquote"})
         for other in ENDS.get(tag, ()):
             self._end(other, _LISTS)
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        marked = bool(named) and not FURNITURE.isdisjoint(re.split(r"[^a-z]+", named.lower()))
-        node = Node(tag, marked, self.at)
+        node = Node(tag, _names(tag, attrs), self.at)
         self.at.parts.append(node)
         self.at = node
 
@@ -99,56 +119,77 @@ def _in_order(root: Node) -> list[Node]:
     return found
 
 
-def _strip_furniture(nodes: list[Node]) -> None:
-    """Take out unread elements and page furniture, but nothing that an article stands in."""
-    holders, inside = set(), set()
-    for node in nodes:
-        if node.tag in _HOLDERS or id(node.up) in inside:
-            inside.add(id(node))
-        if node.tag in _HOLDERS:
-            while node and id(node) not in holders:
-                holders.add(id(node))
-                node = node.up
-    for node in nodes:
-        node.parts = [p for p in node.parts if isinstance(p, str) or id(p) in holders or not (
-            p.tag in UNREAD or p.marked or p.tag == "header" and id(p) not in inside)]
-
-
-def main_node(root: Node) -> Node:
-    """The node that holds the page's main text."""
-    _strip_furniture(_in_order(root))
-    nodes = _in_order(root)
-    linked = set()
+def _measure(root: Node) -> list[Node]:
+    """Count tags, characters outside links and densities below every node; returns the nodes, parents first."""
+    nodes, linked = _in_order(root), set()
     for node in nodes:
+        node.chars, node.tags, node.total, node.headed = 0, 1, 0.0, False
         if node.tag == "a" or id(node.up) in linked:
             linked.add(id(node))
     for node in reversed(nodes):
-        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
-        node.blank = node.blank and not own
         if id(node) not in linked:
-            node.chars += own
+            node.chars += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        node.headed |= node.tag in HEADINGS and node.chars > 0
         if node.up:
-            node.up.blank = node.up.blank and node.blank
             node.up.chars += node.chars
             node.up.tags += node.tags
             node.up.total += node.density
+            node.up.headed |= node.headed
+    return nodes
+
+
+def _keep(nodes: list[Node], wanted: Callable[[Node], bool]) -> None:
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or wanted(p)]
+
+
+def _strip_furniture(root: Node) -> None:
+    """Take out unread elements, comments and page furniture, but neither headlines nor the bulk of the text."""
+    _keep(_in_order(root), lambda p: p.tag not in UNREAD)
+    nodes = _measure(root)
+    _keep(nodes, lambda p: COMMENTS.isdisjoint(p.names) or p.tag == "body" or _is_all(p, root))
+    nodes, held = _measure(root), Counter()
+    most = SMALL * root.chars
+    if any(n.headed and n.tag in ("article", "main") for n in nodes):
+        most = max(most, FEW)
+    inside: dict[int, frozenset[str]] = {}
+    for node in nodes:
+        above = inside.get(id(node.up), frozenset())
+        if node.chars > most or node.headed:
+            node.names = frozenset()
+        for name in node.names - above:
+            held[name] += node.chars
+        inside[id(node)] = above | node.names
+    small = {name for name, chars in held.items() if chars <= most}
+    _keep(nodes, lambda p: small.isdisjoint(p.names))
+
+
+def _is_all(node: Node, root: Node) -> bool:
+    """Whether no text that is worth reading stands outside `node`."""
+    return node.chars >= 0.95 * root.chars
+
+
+def main_parts(root: Node) -> list[str | Node]:
+    """The texts and nodes that hold the page's main text, in page order."""
+    _keep(_in_order(root), lambda p: p.tag != "head")
+    for node in _measure(root):
+        node.thin = node.density
+    _strip_furniture(root)
+    nodes = _measure(root)
     best = max(nodes, key=lambda n: n.total if n.total else n.density)
-    path = [best, *_above(best)]
-    for tag in _HOLDERS:
-        if holders := [n for n in path if n.tag == tag]:
-            return holders[-1]
-    least = min(n.density for n in path)
-    while best.up and all(p is best or p.density >= least for p in best.up.parts
-                          if isinstance(p, Node) and not p.blank):
-        best = best.up
-    return best
-
-
-def _above(node: Node) -> list[Node]:
-    found = []
-    while node.up:
-        node = node.up
-        found.append(node)
+    path = [best]
+    while path[-1].up:
+        path.append(path[-1].up)
+    if holders := [n for n in path if n.tag in ("article", "main")]:
+        return holders[-1:]
+    least = min(n.thin for n in path)
+    found: list[str | Node] = [best]
+    for inner, outer in zip(path, path[1:]):
+        at = next(k for k, p in enumerate(outer.parts) if p is inner)
+        dense = [isinstance(p, str) or p.chars > 0 and (p.density >= least or p.tag == "p" or p.tag in HEADINGS)
+                 for p in outer.parts]
+        found = ([p for p, d in zip(outer.parts[:at], dense) if d] + found
+                 + [p for p, d in zip(outer.parts[at + 1:], dense[at + 1:]) if d])
     return found
 
 
@@ -163,7 +204,7 @@ def page_text(html: str | None) -> str:
             blocks.append(text)
         line.clear()
 
-    stack: list[str | Node | None] = [main_node(PageTree(html).root)]
+    stack: list[str | Node | None] = main_parts(PageTree(html).root)[::-1]
     while stack:
         part = stack.pop()
         if part is None:
