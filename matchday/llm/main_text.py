@@ -3,8 +3,7 @@
 A node's density is its characters outside links for each tag inside it. The node whose children have
 the largest sum of densities holds the main text. The thinnest node on its path from the body sets a
 threshold, and every part beside the path that is as dense belongs to the text too, as do paragraphs,
-headlines and bare text there, which may be short. An article or main element on the
-path is taken whole. Page furniture that
+headlines and bare text there, which may be short. An article element sets no border. Page furniture that
 its tag or its class names is taken out before, as it may be as dense as a short article. A name marks
 furniture only on pages where all that it names is a small share of the text.
 """
@@ -180,8 +179,6 @@ def main_parts(root: Node) -> list[str | Node]:
     path = [best]
     while path[-1].up:
         path.append(path[-1].up)
-    if holders := [n for n in path if n.tag in ("article", "main")]:
-        return holders[-1:]
     least = min(n.thin for n in path)
     found: list[str | Node] = [best]
     for inner, outer in zip(path, path[1:]):
