@@ -1,9 +1,9 @@
 """Toxicity by the votes of the nearest labelled examples in exact TF-IDF cosine.
 
-Terms are words and word beginnings that labelled examples tie to toxicity. An inverted index keeps
-each term's examples in blocks with the largest weight in every block. A document visits blocks by
-their upper bounds and stops when no other block can hold a nearer example. Its neighbours vote with their similarity,
-each for as many labelled documents as it was drawn from, which keeps scores calibrated.
+Terms are all words and word beginnings of the labelled examples; those commoner in toxic ones weigh more.
+An inverted index keeps each term's examples in blocks with the largest weight in every block. Documents visit
+blocks by their upper bounds and leave out those that can't hold a nearer example. The neighbours vote with their
+similarity, each for as many labelled documents as it was drawn from, which keeps scores calibrated.
 """
 
 from __future__ import annotations
@@ -20,7 +20,11 @@ from matchday.llm.sampling import choose, texts_of
 from matchday.llm.words import mix, sliced, split_words
 
 STEMS = (4, 5, 6)
-BLOCK = 64
+BLOCK = 256
+#: Terms that stand in many examples have a row of a matrix each, at most this many.
+ROWS = 4096
+#: Documents are compared together while they have no more terms than this in all.
+GROUP_TERMS = 1 << 16
 NEIGHBOURS = 15
 EVIDENCE = T.ArrayType(T.StructType([T.StructField("example", T.LongType()), T.StructField("similarity", T.DoubleType()),
                                      T.StructField("toxic", T.BooleanType())]))
@@ -41,54 +45,39 @@ def terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(docs), np.concatenate(keys)
 
 
-def telling_terms(docs: np.ndarray, keys: np.ndarray, toxic: np.ndarray, most: int, least: int = 3,
-                  chance: float = 0.05, explained: int = 3) -> np.ndarray:
-    """Sorted keys of the terms that are commoner in toxic examples than luck explains.
+def ties(docs: np.ndarray, terms: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+    """Weight of each of `size` terms: 1, and more the less luck explains how much commoner it is in toxic examples.
 
-    Terms are chosen one by one. An example that `explained` chosen terms have in common counts no more, so
-    chance words of much copied toxic texts don't pass for signs of toxicity.
-    The likelihood ratio must be so large that, of all terms tested, one passes by luck with a
-    probability of `chance` at most.
+    `docs` and `terms` are the distinct pairs of example and term. What is added is twice the log likelihood ratio.
     """
-    term, number = np.unique(keys, return_inverse=True)
-    certainty = 2 * np.log(max(len(term), 1) / chance)
-    pairs = np.unique(number.astype(np.int64) * len(toxic) + docs)
-    number, example = pairs // max(len(toxic), 1), pairs % max(len(toxic), 1)
-    own, share = toxic[example], np.clip(toxic.mean() if len(toxic) else 0.5, 1e-9, 1 - 1e-9)
-    good = np.bincount(number[~own], minlength=len(term))
-    number, example, uses, chosen = number[own], example[own], np.zeros(len(toxic)), []
-    while len(chosen) < most:
-        bad = np.bincount(number, minlength=len(term))
-        total = np.maximum(bad + good, 1)
-        gain = 2 * (bad * np.log(np.maximum(bad, 1e-9) / (total * share))
-                    + good * np.log(np.maximum(good, 1e-9) / (total * (1 - share))))
-        gain[(bad < least) | (bad <= share * total)] = 0
-        best = int(gain.argmax()) if len(gain) else 0
-        if not len(gain) or gain[best] < certainty:
-            break
-        chosen.append(best)
-        uses[example[number == best]] += 1
-        still = (uses[example] < explained) & (number != best) & (gain[number] > 0)
-        number, example = number[still], example[still]
-    return np.sort(term[chosen])
+    share = np.clip(toxic.mean() if len(toxic) else 0.5, 1e-9, 1 - 1e-9)
+    total, bad = np.bincount(terms, minlength=size), np.bincount(terms[toxic[docs]], minlength=size)
+    good, even = total - bad, np.maximum(total, 1)
+    gain = 2 * (bad * np.log(np.maximum(bad, 1e-9) / (even * share))
+                + good * np.log(np.maximum(good, 1e-9) / (even * (1 - share))))
+    return 1 + np.where(bad > share * total, gain, 0)
 
 
 class Index:
     """Block-max inverted index of examples."""
 
     def __init__(self, keys: np.ndarray):
-        self.keys, self.idf = keys, np.ones(len(keys))
+        self.keys, self.worth, self.matrix = keys, np.ones(len(keys)), None
 
-    def vectors(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Document number, terms and unit weights of every text that has terms of the index."""
+    def counts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Document number, term and how often it stands there, for all terms of the index, a chunk of texts at a time."""
         for docs, keys in terms(column):
             if not len(self.keys) or not len(keys):
                 continue
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             hit = self.keys[at] == keys
             pairs, count = np.unique(docs[hit] * len(self.keys) + at[hit], return_counts=True)
-            doc, term = pairs // len(self.keys), pairs % len(self.keys)
-            weight = (1 + np.log(count)) * self.idf[term]
+            yield pairs // len(self.keys), pairs % len(self.keys), count
+
+    def vectors(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Document number, terms and unit weights of every text that has terms of the index."""
+        for doc, term, count in self.counts(column):
+            weight = (1 + np.log(count)) * self.worth[term]
             cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else []
             for a, b in zip(cuts, [*cuts[1:], len(doc)]):
                 yield int(doc[a]), term[a:b], weight[a:b] / np.sqrt((weight[a:b] ** 2).sum())
@@ -100,35 +89,57 @@ class Index:
         weight = np.concatenate([np.zeros(0), *(w for _, _, w in found)])
         example = np.repeat(np.arange(len(found)), [len(t) for _, t, _ in found])
         order = np.lexsort((example, term))
-        self.example, self.weight, term = example[order], weight[order], term[order]
+        self.example, self.weight = example[order].astype(np.int32), weight[order].astype(np.float32)
+        self.edges = np.searchsorted(term[order], np.arange(len(self.keys) + 1))
         rows = np.array([d for d, _, _ in found], dtype=np.int64)
         self.toxic, self.votes, self.names = toxic[rows], votes[rows], names[rows]
-        blocks = -(-len(rows) // BLOCK)
-        cell = term * blocks + self.example // BLOCK
-        self.edges = np.searchsorted(cell, np.arange(len(self.keys) * blocks + 1)) if blocks else np.zeros(1, int)
-        self.peaks = np.zeros(len(self.keys) * blocks)
-        np.maximum.at(self.peaks, cell, self.weight)
-        self.peaks = self.peaks.reshape(len(self.keys), blocks)
         plain = np.ones(len(toxic), bool)
         plain[rows] = False
-        self.plain = float(votes[plain & toxic].sum() / max(votes[plain].sum(), 1))
+        share = votes[toxic].sum() / max(votes.sum(), 1)
+        self.plain = float((votes[plain & toxic].sum() + share) / (votes[plain].sum() + 1))
+
+    def _lay_out(self) -> None:
+        """Put the examples of the commonest terms into a matrix for each block, and their largest weights into `peaks`."""
+        size = np.diff(self.edges)
+        common = np.argsort(-size, kind="stable")[:ROWS]
+        common = common[size[common] > len(self.toxic) // 64]
+        self.row = np.full(len(self.keys), -1)
+        self.row[common] = np.arange(len(common))
+        at = np.repeat(self.row, size)
+        matrix = np.zeros((-(-len(self.toxic) // BLOCK), len(common), BLOCK), np.float32)
+        matrix[self.example[at >= 0] // BLOCK, at[at >= 0], self.example[at >= 0] % BLOCK] = self.weight[at >= 0]
+        self.matrix, self.peaks = matrix, matrix.max(axis=2).T
+
+    def search(self, found: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the terms and weights of each document, the `k` examples with the largest cosine above 0, and the
+        cosines; ties by example number."""
+        if self.matrix is None:
+            self._lay_out()
+        n, blocks = len(found), len(self.matrix)
+        doc = np.repeat(np.arange(n), [len(t) for t, _ in found])
+        term, weight = (np.concatenate(x) for x in zip(*found))
+        row = self.row[term]
+        common, rare = row >= 0, row < 0
+        given = np.zeros((n, self.matrix.shape[1]), np.float32)
+        given[doc[common], row[common]] = weight[common]
+        start, size = self.edges[term[rare]], self.edges[term[rare] + 1] - self.edges[term[rare]]
+        at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        rest = np.bincount(np.repeat(doc[rare], size) * blocks * BLOCK + self.example[at],
+                           np.repeat(weight[rare], size) * self.weight[at], n * blocks * BLOCK).reshape(n, blocks, BLOCK)
+        bound = (given @ self.peaks + rest.max(axis=2)) * (1 + 1e-5)
+        best, score = np.full((n, k), len(self.toxic)), np.zeros((n, k))
+        for block in np.argsort(-bound.sum(axis=0), kind="stable"):
+            still = np.flatnonzero((bound[:, block] > 0) & (bound[:, block] >= score[:, -1]))
+            near = np.concatenate([score[still], given[still] @ self.matrix[block] + rest[still, block]], axis=1)
+            name = np.concatenate([best[still], np.tile(np.arange(BLOCK) + block * BLOCK, (len(still), 1))], axis=1)
+            order = np.lexsort((name, -near), axis=1)[:, :k]
+            best[still], score[still] = np.take_along_axis(name, order, 1), np.take_along_axis(near, order, 1)
+        for own, near in zip(best, score):
+            yield own[near > 0], near[near > 0]
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` examples with the largest cosine above 0, and the cosines; ties by example number."""
-        bound, blocks = weight @ self.peaks[term], self.peaks.shape[1]
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < score[-1]:
-                break
-            own = np.zeros(BLOCK)
-            for t, w in zip(term, weight):
-                a, b = self.edges[t * blocks + block], self.edges[t * blocks + block + 1]
-                own[self.example[a:b] - block * BLOCK] += w * self.weight[a:b]
-            some = np.flatnonzero(own)
-            best, score = np.concatenate([best, some + block * BLOCK]), np.concatenate([score, own[some]])
-            order = np.lexsort((best, -score))[:k]
-            best, score = best[order], score[order]
-        return best, score
+        """What `search` finds for one document."""
+        return next(self.search([(term, weight)], k))
 
     def vote(self, best: np.ndarray, score: np.ndarray) -> float:
         """Share of the neighbours' votes for toxic; examples without terms add one faint vote."""
@@ -138,7 +149,7 @@ class Index:
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
-          per_label: int = 2000, longest: int = 20_000, most_terms: int = 1024) -> Index:
+          per_label: int = 2000, longest: int = 20_000) -> Index:
     """Index at most `per_label` distinct labelled texts of each label.
 
     `labels` holds `key` and `toxic` (0 or 1). Of texts of over `longest` characters a stretch of that length is an example.
@@ -151,34 +162,53 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     rows = texts_of(documents, F.col(text), choose(marked, per_label), longest).toPandas()
     bad = rows["grp"].to_numpy(dtype=bool)
     column = pa.array(rows["txt"], pa.string())
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64)), *terms(column)]
-    index = Index(telling_terms(np.concatenate([d for d, _ in found]), np.concatenate([k for _, k in found]),
-                                bad, most_terms))
+    index = Index(np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(k) for _, k in terms(column))])))
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, total = np.zeros(len(shared.value.keys), np.int64), 0
         for batch in sliced(batches, text):
             total += batch.num_rows
-            for _, term, _ in shared.value.vectors(batch.column(0)):
-                own[term] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(own))), pa.array(np.append(total, own))],
+            for _, term, _ in shared.value.counts(batch.column(0)):
+                own += np.bincount(term, minlength=len(own))
+        some = np.flatnonzero(own)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1)), pa.array(np.append(own[some], total))],
                                          names=["term", "docs"])
 
     holders = (documents.select(text).mapInArrow(count, "term long, docs long").groupBy("term")
-               .agg(F.sum("docs").alias("docs")).orderBy("term").toPandas()["docs"].to_numpy())
-    if len(holders):
-        index.idf = np.log((holders[0] + 1) / (holders[1:] + 1)) + 1
+               .agg(F.sum("docs").alias("docs")).toPandas())
+    every = np.zeros(len(index.keys) + 1)
+    every[holders["term"]] = holders["docs"]
+    pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64)), *((d, t) for d, t, _ in index.counts(column))]
+    index.worth = ((np.log((every[-1] + 1) / (every[:-1] + 1)) + 1)
+                   * ties(*(np.concatenate(x) for x in zip(*pairs)), bad, len(index.keys)))
     each = {g: size[g] / max((bad == g).sum(), 1) for g in size}
     index.build(column, bad, np.array([each[g] for g in bad]), rows["h"].to_numpy(dtype=np.int64))
     return index
 
 
+def _grouped(vectors: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[list[int], list]]:
+    """Documents in groups with a bounded number of terms; one with more is a group by itself."""
+    docs, found, size = [], [], 0
+    for doc, term, weight in vectors:
+        if docs and size + len(term) > GROUP_TERMS:
+            yield docs, found
+            docs, found, size = [], [], 0
+        docs.append(doc)
+        found.append((term, weight))
+        size += len(term)
+        if len(docs) == 256:
+            yield docs, found
+            docs, found, size = [], [], 0
+    if docs:
+        yield docs, found
+
+
 def score(df: DataFrame, index: Index, text: str = "text", neighbours: int = NEIGHBOURS) -> DataFrame:
     """Add `score`, the chance that a whole text is toxic, and `evidence`, its nearest examples.
 
-    An example is named by the xxhash64 of its text. Texts without telling terms, null and empty ones
-    included, get the share of toxic among such examples, and no evidence. Columns with these names are replaced.
+    An example is named by the xxhash64 of its text. Texts without a term of any example, null and empty ones
+    included, get the share of toxic among examples without terms, and no evidence. Columns with these names are replaced.
     """
     df = df.drop("score", "evidence")
     shared = df.sparkSession.sparkContext.broadcast(index)
@@ -188,12 +218,12 @@ def score(df: DataFrame, index: Index, text: str = "text", neighbours: int = NEI
         for batch in sliced(batches, text):
             found = np.full(batch.num_rows, known.plain)
             evidence: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for doc, term, weight in known.vectors(batch.column(batch.schema.get_field_index(text))):
-                best, near = known.nearest(term, weight, neighbours)
-                if len(best):
-                    found[doc] = known.vote(best, near)
-                    evidence[doc] = [{"example": int(known.names[b]), "similarity": float(s), "toxic": bool(known.toxic[b])}
-                                     for b, s in zip(best, near)]
+            for docs, vectors in _grouped(known.vectors(batch.column(batch.schema.get_field_index(text)))):
+                for doc, (best, near) in zip(docs, known.search(vectors, neighbours)):
+                    if len(best):
+                        found[doc] = known.vote(best, near)
+                        evidence[doc] = [{"example": e, "similarity": s, "toxic": t} for e, s, t in zip(
+                            known.names[best].tolist(), near.tolist(), known.toxic[best].tolist())]
             kind = pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.bool_())]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found), pa.array(evidence, kind)],
                                              names=[*batch.schema.names, "score", "evidence"])
