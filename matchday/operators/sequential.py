@@ -114,13 +114,14 @@ def cooldown_chain(attempts: DataFrame, seeds: DataFrame, keys: list[str],
             .select("request_id", F.coalesce("accepted", F.lit(False)).alias("accepted")))
 
 
-def follow_replay(events: DataFrame) -> DataFrame:
+def follow_replay(events: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Decide follow/unfollow events per (user_id, target_type, target_id).
 
     events: request_id, user_id, target_type, target_id, action ('follow' or
     'unfollow'), at. Returns every event with accepted and, for rejects, a
     reason. An event is accepted when its action differs from the previous
-    event's action of the pair (the state before the first is 'unfollow').
+    event's action of the pair. The state before the first is the pair's
+    ``last`` action in ``before``, if it has a row there, else 'unfollow'.
     Previous actions are found within (pair, hour) buckets, and across
     buckets from a per-bucket table of last actions.
     """
@@ -132,6 +133,9 @@ def follow_replay(events: DataFrame) -> DataFrame:
         F.max_by("action", F.struct("at", "request_id")).alias("last_action"))
     wb = Window.partitionBy(*pair).orderBy("b")
     carry = last_in_bucket.select(*pair, "b", F.lag("last_action").over(wb).alias("carried"))
+    if before is not None:
+        carry = carry.join(before.select(*pair, "last"), pair, "left").withColumn(
+            "carried", F.coalesce("carried", "last")).drop("last")
     ev = ev.join(carry, [*pair, "b"])
     prev = F.coalesce(F.col("prev"), F.col("carried"), F.lit("unfollow"))
     accepted = F.col("action") != prev

@@ -1,13 +1,13 @@
 """The prediction game as Structured Streaming queries over the request log.
 
 Requests are read as a file stream, redelivered copies are dropped within a
-watermark on the server's receive time, and the order-dependent rules keep
-their state per key in Spark's state store:
+watermark on the server's receive time, and the order-dependent rules decide
+each micro-batch with the batch operators, so one key's requests are spread
+over tasks. What earlier batches decided is where the next one starts:
 
-* cooldown: per (user, prediction type) the last accepted time
-  (``applyInPandasWithState``), seeded from stored predictions and dropped
-  by an event-time timeout once the watermark passes it by 24 hours;
-* follows: per (user, target) whether it is followed and since when;
+* cooldown: per (user, prediction type) the last accepted time, or that of
+  the latest stored prediction;
+* follows: per (user, target) the last accepted action;
 * leaderboard: a streaming aggregate of user totals whose ranks are
   rewritten per micro-batch in ``foreachBatch`` (replay-safe: each batch
   overwrites its own output folder with totals that already include it).
@@ -19,16 +19,16 @@ checkpoints, so a restart resumes without losing or repeating a decision.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchday.operators import game
+from matchday.operators import sequential
 from matchday.operators import submissions
+from matchday.session import materialize
 from matchday.sources.schemas import table_schema
 from matchday.sources.tables import stream_path, table_path
 
@@ -51,75 +51,51 @@ def request_stream(spark: SparkSession, data_dir: str, max_files: int | None = N
 
 # ---------------------------------------------------------------- cooldown
 
+COOLDOWN_KEYS = ["user_id", "prediction_type"]
 COOLDOWN_OUT = "request_id long, user_id long, prediction_type string, accepted boolean"
-GRADING_IN = COOLDOWN_OUT + ", received_at timestamp, payload string"
-COOLDOWN_STATE = "clock_us long"
-
-
-def _micros(ts) -> int:
-    """Epoch microseconds of a zone-less UTC timestamp."""
-    return pd.Timestamp(ts).value // 1000
-
-
-def _cooldown_fold(key, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "request_id"], kind="stable")
-    clock = state.get[0] if state.exists else None
-    if clock is None and pdf["seed"].notna().any():
-        clock = _micros(pdf["seed"].dropna().iloc[0])
-    gap = COOLDOWN_HOURS * 3600 * 1_000_000
-    accepted = []
-    for at in pdf["received_at"]:
-        t = _micros(at)
-        ok = clock is None or t >= clock + gap
-        if ok:
-            clock = t
-        accepted.append(bool(ok))
-    if clock is not None:
-        state.update((int(clock),))
-        state.setTimeoutTimestamp((clock + gap) // 1000)
-    out = pd.DataFrame({"request_id": pdf["request_id"], "user_id": pdf["user_id"],
-                        "prediction_type": pdf["prediction_type"], "accepted": accepted})
-    if "payload" in pdf.columns:
-        out["received_at"] = pdf["received_at"].values
-        out["payload"] = pdf["payload"].values
-    yield out
-
-
-def cooldown_decisions(spark: SparkSession, data_dir: str, max_files: int | None = None,
-                       with_payload: bool = False) -> DataFrame:
-    """Streaming decisions of the 24-hour cooldown for valid prediction attempts.
-
-    With with_payload, each decision also carries the receive time and the
-    request's prediction as JSON, for grading downstream.
-    """
+COOLDOWN_LOG = COOLDOWN_OUT + ", received_at timestamp_ntz, batch int"
+
+
+def prediction_attempt_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Valid prediction attempts as they arrive, with their predictions."""
     reqs = request_stream(spark, data_dir, max_files)
-    teams = spark.read.schema(table_schema("teams")).parquet(table_path(data_dir, "teams"))
-    players = spark.read.schema(table_schema("players")).parquet(table_path(data_dir, "players"))
-    matches = spark.read.schema(table_schema("matches")).parquet(table_path(data_dir, "matches"))
-    preds = spark.read.schema(table_schema("user_predictions")).parquet(
-        table_path(data_dir, "user_predictions"))
-    attempts = submissions.prediction_attempts(reqs, teams, players, matches)
-    seeds = submissions.cooldown_seeds(preds).select(
-        "user_id", "prediction_type", F.col("clock").cast("timestamp").alias("seed"))
-    extra = [F.to_json(F.struct("kind", "match", "season")).alias("payload")] \
-        if with_payload else []
-    rows = (attempts.select("request_id", "user_id", "prediction_type", "event_time",
-                            F.col("received_at").cast("timestamp").alias("received_at"), *extra)
-            .join(seeds, ["user_id", "prediction_type"], "left"))
-    return (rows.groupBy("user_id", "prediction_type")
-            .applyInPandasWithState(_cooldown_fold, GRADING_IN if with_payload else COOLDOWN_OUT,
-                                    COOLDOWN_STATE, "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def run_to_table(df: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Run a streaming DataFrame over all available input into an append-only table."""
-    q = (df.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint).outputMode("append")
+    teams, players, matches = (spark.read.schema(table_schema(t)).parquet(table_path(data_dir, t))
+                               for t in ("teams", "players", "matches"))
+    return submissions.prediction_attempts(reqs, teams, players, matches).select(
+        "request_id", *COOLDOWN_KEYS, "received_at", "kind", "match", "season")
+
+
+def decide_cooldown(attempts: DataFrame, batch_id: int, predictions: DataFrame, log_dir: str) -> DataFrame:
+    """Judge a batch of attempts and write the decisions to a folder of its own under ``log_dir``.
+
+    The clocks start at the stored predictions and at what earlier batches
+    accepted. A batch that runs again replaces its folder. Returns the decisions.
+    """
+    spark = attempts.sparkSession
+    seeds = submissions.cooldown_seeds(predictions)
+    if batch_id:
+        earlier = spark.read.schema(COOLDOWN_LOG).parquet(log_dir).where(
+            (F.col("batch") < batch_id) & F.col("accepted"))
+        seeds = seeds.unionByName(earlier.select(*COOLDOWN_KEYS, F.col("received_at").alias("clock")))
+        seeds = seeds.groupBy(*COOLDOWN_KEYS).agg(F.max("clock").alias("clock"))
+    decided = sequential.cooldown_chain(
+        attempts.select(*COOLDOWN_KEYS, "request_id", F.col("received_at").alias("at")), seeds,
+        COOLDOWN_KEYS, COOLDOWN_HOURS)
+    out = os.path.join(log_dir, f"batch={batch_id}")
+    (attempts.select("request_id", *COOLDOWN_KEYS, "received_at").join(decided, "request_id")
+     .write.mode("overwrite").parquet(out))
+    return spark.read.schema(COOLDOWN_LOG).parquet(out).drop("batch")
+
+
+def run_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand all available input to ``handle``, each micro-batch computed once."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch)
+        handle(rows, batch_id)
+        rows.unpersist()
+
+    q = (df.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -128,70 +104,47 @@ def stream_cooldown(spark: SparkSession, data_dir: str, work_dir: str,
                     max_files: int | None = None) -> DataFrame:
     """Apply the cooldown continuously; returns the decisions table written so far."""
     out = os.path.join(work_dir, "cooldown")
-    run_to_table(cooldown_decisions(spark, data_dir, max_files), out,
-                 os.path.join(work_dir, "_checkpoints", "cooldown"))
-    return spark.read.schema(COOLDOWN_OUT).parquet(out)
+    preds = spark.read.schema(table_schema("user_predictions")).parquet(
+        table_path(data_dir, "user_predictions"))
+    run_batches(prediction_attempt_stream(spark, data_dir, max_files).drop("kind", "match", "season"),
+                lambda batch, batch_id: decide_cooldown(batch, batch_id, preds, out),
+                os.path.join(work_dir, "_checkpoints", "cooldown"))
+    return spark.read.schema(COOLDOWN_LOG).parquet(out).drop("received_at", "batch")
 
 
 # ---------------------------------------------------------------- follows
 
-FOLLOW_OUT = ("request_id long, user_id long, target_type string, target_id long, "
-              "action string, received_at timestamp, accepted boolean, following boolean, "
-              "followed_at timestamp, reason string")
-FOLLOW_STATE = "following boolean, followed_at_us long"
-
-
-def _follow_fold(key, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "request_id"], kind="stable")
-    following, since_us = (state.get if state.exists else (False, None))
-    since = None if since_us is None else pd.Timestamp(since_us * 1000)
-    acc, fol, sin, why = [], [], [], []
-    for action, at in zip(pdf["action"], pdf["received_at"]):
-        if action == "follow" and not following:
-            following, since, ok, reason = True, at, True, None
-        elif action == "unfollow" and following:
-            following, since, ok, reason = False, None, True, None
-        else:
-            ok = False
-            reason = "already_following" if action == "follow" else "not_following"
-        acc.append(ok)
-        fol.append(following)
-        sin.append(since)
-        why.append(reason)
-    state.update((bool(following), None if since is None else _micros(since)))
-    out = pdf[["request_id", "user_id", "target_type", "target_id", "action", "received_at"]].copy()
-    out["accepted"], out["following"], out["followed_at"], out["reason"] = acc, fol, sin, why
-    yield out
-
-
-def follow_decisions(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Streaming follow/unfollow decisions with the pair's state after each event."""
-    reqs = request_stream(spark, data_dir, max_files)
-    teams = spark.read.schema(table_schema("teams")).parquet(table_path(data_dir, "teams"))
-    players = spark.read.schema(table_schema("players")).parquet(table_path(data_dir, "players"))
-    ev = submissions.follow_events(reqs, teams, players).select(
-        "request_id", "user_id", "target_type", "target_id", "action",
-        F.col("at").cast("timestamp").alias("received_at"))
-    return (ev.groupBy("user_id", "target_type", "target_id")
-            .applyInPandasWithState(_follow_fold, FOLLOW_OUT, FOLLOW_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+PAIR = ["user_id", "target_type", "target_id"]
+FOLLOW_LOG = ("request_id long, user_id long, target_type string, target_id long, action string, "
+              "at timestamp_ntz, accepted boolean, reason string, batch int")
+
+
+def _last_follow_actions(log: DataFrame) -> DataFrame:
+    """Per pair, the last accepted action and its time; later batches come after earlier ones."""
+    return (log.where(F.col("accepted")).groupBy(*PAIR)
+            .agg(F.max_by(F.struct("action", "at"), F.struct("batch", "at", "request_id")).alias("s"))
+            .select(*PAIR, F.col("s.action").alias("last"), F.col("s.at").alias("followed_at")))
 
 
 def stream_follow_state(spark: SparkSession, data_dir: str, work_dir: str,
                         max_files: int | None = None) -> DataFrame:
     """Maintain follows continuously; returns the pairs followed after the last event."""
     out = os.path.join(work_dir, "follows")
-    run_to_table(follow_decisions(spark, data_dir, max_files), out,
-                 os.path.join(work_dir, "_checkpoints", "follows"))
-    log = spark.read.schema(FOLLOW_OUT).parquet(out)
-    last = log.groupBy("user_id", "target_type", "target_id").agg(
-        F.max_by(F.struct("following", "followed_at"),
-                 F.struct("received_at", "request_id")).alias("s"))
-    return last.where(F.col("s.following")).select(
-        "user_id", "target_type", "target_id",
-        F.col("s.followed_at").cast("timestamp_ntz").alias("followed_at"))
+    teams, players = (spark.read.schema(table_schema(t)).parquet(table_path(data_dir, t))
+                      for t in ("teams", "players"))
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        before = None
+        if batch_id:
+            log = batch.sparkSession.read.schema(FOLLOW_LOG).parquet(out)
+            before = _last_follow_actions(log.where(F.col("batch") < batch_id))
+        sequential.follow_replay(batch, before).write.mode("overwrite").parquet(
+            os.path.join(out, f"batch={batch_id}"))
+
+    run_batches(submissions.follow_events(request_stream(spark, data_dir, max_files), teams, players),
+                decide, os.path.join(work_dir, "_checkpoints", "follows"))
+    last = _last_follow_actions(spark.read.schema(FOLLOW_LOG).parquet(out))
+    return last.where(F.col("last") == "follow").drop("last")
 
 
 # ---------------------------------------------------------------- leaderboard
@@ -264,15 +217,12 @@ def stream_grade_submissions(spark: SparkSession, data_dir: str, work_dir: str,
                              max_files: int | None = None) -> DataFrame:
     """Grade accepted submissions continuously with fixed models; keep the leaderboard.
 
-    The cooldown runs in the state store; every micro-batch grades its
-    accepted attempts with the models, writes them under its own batch
+    Every micro-batch applies the cooldown and grades its accepted attempts with the models, writes them under its own batch
     folder (a replay overwrites the same rows) and rewrites leaderboard ranks
     from the stored predictions plus every graded batch so far.
     """
     from matchday.operators import features, metrics, models
-    from matchday.sources.schemas import API_REQUESTS_PAYLOAD
 
-    decisions = cooldown_decisions(spark, data_dir, max_files, with_payload=True)
     graded_root = os.path.join(work_dir, "graded")
     board_root = os.path.join(work_dir, "graded_leaderboard")
     users = spark.read.schema(table_schema("users")).parquet(table_path(data_dir, "users"))
@@ -280,9 +230,10 @@ def stream_grade_submissions(spark: SparkSession, data_dir: str, work_dir: str,
         table_path(data_dir, "user_predictions"))
 
     def grade(batch: DataFrame, batch_id: int) -> None:
-        acc = batch.where(F.col("accepted")).withColumn(
-            "p", F.from_json("payload", API_REQUESTS_PAYLOAD)).select(
-            "request_id", "user_id", "received_at", "p.kind", "p.match", "p.season")
+        decided = decide_cooldown(batch, batch_id, stored, os.path.join(work_dir, "graded_cooldown"))
+        acc = batch.join(decided.where(F.col("accepted")).select("request_id"), "request_id", "left_semi").select(
+            "request_id", "user_id", F.col("received_at").cast("timestamp").alias("received_at"),
+            "kind", "match", "season")
         m = features.match_request_frame(acc.where(F.col("kind") == "match_prediction")
                                           .withColumn("created_at", F.col("received_at")))
         mf = m.select("request_id", *features.match_feature_columns("both"))
@@ -312,10 +263,8 @@ def stream_grade_submissions(spark: SparkSession, data_dir: str, work_dir: str,
         board = game.rank_leaderboard(game.leaderboard(users, preds))
         board.write.mode("overwrite").parquet(os.path.join(board_root, f"batch={batch_id}"))
 
-    q = (decisions.writeStream.outputMode("append").foreachBatch(grade)
-         .option("checkpointLocation", os.path.join(work_dir, "_checkpoints", "grading"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_batches(prediction_attempt_stream(spark, data_dir, max_files), grade,
+                os.path.join(work_dir, "_checkpoints", "grading"))
     return spark.read.schema(GRADED_OUT + ", batch int").parquet(graded_root).drop("batch")
 
 

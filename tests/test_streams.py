@@ -33,6 +33,31 @@ def test_stream_follows_equal_batch(spark, scratch_dir):
     assert _rows(stream) == _rows(P.apply_follow_events(spark, folder))
 
 
+def test_stream_decisions_continue_over_batches(spark, scratch_dir):
+    """A log in two files, one for each batch. Only the removal of copies keeps state, so no task folds a key."""
+    folder, split = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, "split")
+    log = os.path.join(split, "api_requests.parquet")
+    os.makedirs(log)
+    for name in ("teams", "players", "matches", "user_predictions"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), os.path.join(split, f"{name}.parquet"))
+    source = spark.read.parquet(os.path.join(folder, "api_requests.parquet"))
+    middle = source.selectExpr("percentile_approx(unix_micros(cast(received_at as timestamp)), 0.5)").first()[0]
+    later = F.unix_micros(F.col("received_at").cast("timestamp")) > middle
+    for k, part in enumerate((source.where(~later), source.where(later))):
+        path = os.path.join(scratch_dir, f"half{k}")
+        part.coalesce(1).write.parquet(path)
+        name = next(n for n in os.listdir(path) if n.endswith(".parquet"))
+        os.link(os.path.join(path, name), os.path.join(log, f"half{k}.parquet"))
+        os.utime(os.path.join(log, f"half{k}.parquet"), (1_000_000 + k, 1_000_000 + k))
+    work = os.path.join(scratch_dir, "split-work")
+    stream = S.stream_cooldown(spark, split, work, max_files=1)
+    assert _rows(stream) == _rows(P.apply_cooldown(spark, folder).select(*stream.columns))
+    assert _rows(S.stream_follow_state(spark, split, work, max_files=1)) == _rows(P.apply_follow_events(spark, folder))
+    for query, readers in (("cooldown", 2), ("follows", 1)):  # the cooldown reads match and season requests apart
+        states = os.listdir(os.path.join(work, "_checkpoints", query, "state"))
+        assert sum(n.isdigit() for n in states) == readers
+
+
 def test_stream_leaderboard_equals_batch(spark, scratch_dir):
     folder = os.path.join(data_root(), "sf0.01")
     stream = S.stream_leaderboard(spark, folder, os.path.join(scratch_dir, "board-stream"))
