@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BUCKETS = 256
+
+
 def choose(hashes: DataFrame, per_group: int) -> DataFrame:
     """The `per_group` smallest distinct hashes `h` of each group `grp`.
 
-    They don't depend on how rows are stored, and copies count once. Nulls are left out.
+    They don't depend on how rows are stored, and copies count once. Nulls are left out. Each bucket of
+    hashes is cut to its smallest first, so the task that sorts a group gets a bounded number of them.
     """
-    order = Window.partitionBy("grp").orderBy("h")
-    return (hashes.where(F.col("grp").isNotNull() & F.col("h").isNotNull()).select("grp", "h").distinct()
-            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_group).drop("nth"))
+    rows = (hashes.where(F.col("grp").isNotNull() & F.col("h").isNotNull()).select("grp", "h").distinct()
+            .withColumn("bucket", F.pmod("h", F.lit(BUCKETS))))
+    for parts in (["grp", "bucket"], ["grp"]):
+        order = Window.partitionBy(*parts).orderBy("h")
+        rows = rows.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_group)
+    return rows.select("grp", "h")
 
 
 def texts_of(df: DataFrame, text: Column, chosen: DataFrame, longest: int | None = None) -> DataFrame:
