@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import (benchmark_overlap, bpe, hidden_markov, language, line_runs, main_text, near_duplicates,
-                          nearest, secrets, toxicity)
+from matchday.llm import (benchmark_overlap, bpe, collocations, hidden_markov, language, line_runs, main_text,
+                          near_duplicates, nearest, secrets, toxicity, warc)
+from matchday.session import scratch_dir
 from matchday.sources.tables import table_path
 
 TOXIC_FROM = 0.3
@@ -102,3 +103,26 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, secrets.BASE), F.sha2(places(base), 256).alias("base_sha256"),
                         places(F.col("secrets")).alias("spans"),
                         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What web archives of all pages say about each page: its payload, and which page it repeats."""
+    path = scratch_dir(spark, "web-archive")
+    warc.write_archive(read(spark, data_dir, "pages").select(
+        F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), path)
+    revisit = F.col("record_type") == "revisit"
+    digest = F.when(revisit, F.substring_index("digest", ":", -1)).otherwise(warc.payload_digest(F.col("payload")))
+    size = F.when(~revisit, F.octet_length("payload").cast("long"))
+    # Payloads are needed no longer, so only what the metadata records note moves between tasks.
+    records = warc.read_archive(spark, path).select(
+        "record_id", "record_type", "concurrent_to", digest.alias("digest"), size.alias("size"),
+        F.when(F.col("record_type") == "metadata", F.col("payload")).alias("payload"))
+    noted = lambda name: warc.note(F.col("metadata"), name).cast("long")
+    return warc.captures(records).select(
+        noted("id").alias("page_id"), F.coalesce("response.size", noted("payload-length")).alias("payload_bytes"),
+        F.col("response.digest").alias("payload_digest"), "response.record_type", noted("refers-to-id").alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two and three words that are most typical of each language's documents."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
