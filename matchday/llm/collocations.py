@@ -5,11 +5,13 @@ first words and one by the last, are read side by side, so that a phrase meets t
 before and after each cut, and of the longer phrases that extend it. The streams are Spark tables and the
 reading side by side is a sort-merge join, which builds no hash table of phrases.
 
-A phrase is counted only if both phrases that it extends by a word are frequent; no other can be.
+A phrase of three words or more is counted only if both phrases that are a word shorter may be frequent;
+no other can be.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,8 @@ WORD[[0x20, 0x09]] = False
 SPACE = pa.scalar(" ", pa.large_string())
 NO_LANGUAGE = "und"
 BUCKETS = 64
+#: Length of the filter of frequent phrases that tasks get: 16 MB.
+FILTER_BITS = 1 << 27
 
 
 def _texts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -40,19 +44,35 @@ def _texts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return both.take(pa.array(np.arange(0, 2 * len(start), 2)))
 
 
-def _phrases(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+def _language_key(name: str) -> int:
+    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest())
+
+
+def _places(begin: np.ndarray, size: int, word: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Bit of the filter for each phrase of `size` words from the hashes `word[begin]` on."""
+    h = seed
+    for k in range(size):
+        h = mix(h * np.uint64(31) + word[begin + k])
+    return h % np.uint64(FILTER_BITS)
+
+
+def _phrases(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], known: bytes | None) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases of a megabyte of text at a time, of each of the `sizes`.
 
-    `head` and `tail` are the phrase without its last and without its first word; of single words,
-    `head` is empty. Size 0 counts all words as one empty phrase.
+    Size 0 counts all words as one empty phrase. With the filter `known`, a phrase is left out if one of
+    the two phrases that are a word shorter isn't in it.
     """
+    known = None if known is None else np.frombuffer(known, dtype=np.uint64)
+    inside = lambda place: (known[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
     for batch in sliced(batches, "text"):
         lang = batch.column(0).dictionary_encode()
-        names, code = lang.dictionary.cast(pa.large_string()), lang.indices.to_numpy().astype(np.uint64)
+        names, code = lang.dictionary.cast(pa.large_string()), lang.indices.to_numpy()
+        seeds = np.array([_language_key(name) for name in names.to_pylist()], dtype=np.uint64)
         for w in split_words(batch.column(1), WORD):
             if not len(w.start):
                 continue
-            _, at, word = np.unique(mix(w.key + mix(code[w.doc] + np.uint64(1))), return_index=True, return_inverse=True)
+            seed = seeds[code[w.doc]]
+            _, at, word = np.unique(mix(w.key ^ seed), return_index=True, return_inverse=True)
             order = np.argsort(at)
             rank = np.empty_like(order)
             rank[order] = np.arange(len(order))
@@ -60,42 +80,61 @@ def _phrases(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]) -> Itera
             texts = _texts(w.data, w.start[at], w.end[at])
             breaks = np.concatenate([[0], np.cumsum(PIECE_END[w.data])])
             follows = (breaks[w.start[1:]] == breaks[w.end[:-1]]) & (w.doc[1:] == w.doc[:-1])
-            begin, phrase = np.arange(len(word)), word
-            for size in range(max(sizes) + 1):
+            for size in sizes:
                 if size == 0:
                     first, n = np.unique(code[w.doc], return_index=True, return_counts=True)[1:]
-                elif size == 1:
-                    first, n = at, np.bincount(word)
                 else:
-                    longer = begin + size - 1 < len(word)
-                    longer[longer] &= follows[begin[longer] + size - 2]
-                    begin, phrase = begin[longer], phrase[longer]
-                    _, where, phrase, n = np.unique(phrase * len(at) + word[begin + size - 1], return_index=True,
-                                                    return_inverse=True, return_counts=True)
-                    first = begin[where]
-                if size not in sizes or not len(first):
+                    begin = np.arange(max(len(word) - size + 1, 0))
+                    for k in range(size - 1):
+                        begin = begin[follows[begin + k]]
+                    if known is not None:
+                        for k in (0, 1):
+                            begin = begin[inside(_places(begin + k, size - 1, w.key, seed[begin]))]
+                    phrase = word[begin]
+                    for k in range(1, size):
+                        phrase = np.unique(phrase * len(at) + word[begin + k], return_inverse=True)[1]
+                    first, n = np.unique(phrase, return_index=True, return_counts=True)[1:]
+                    first = begin[first]
+                if not len(first):
                     continue
                 part = [texts.take(pa.array(word[first + k])) for k in range(size)]
-                none = pa.array([""] * len(first), pa.large_string())
-                joined = lambda words: pc.binary_join_element_wise(*words, SPACE) if words else none
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(code[w.doc[first]].astype(np.int64))), joined(part[:-1]), joined(part[1:] or part),
-                     pa.array(n, pa.int64())], ["lang", "head", "tail", "n"])
+                joined = pc.binary_join_element_wise(*part, SPACE) if part else pa.array([""] * len(first), pa.large_string())
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(code[w.doc[first]])), joined, pa.array(n, pa.int64())],
+                                                 ["lang", "phrase", "n"])
 
 
-def _counted(docs: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+def _counted(docs: DataFrame, sizes: tuple[int, ...], least: int, known: bytes | None = None) -> DataFrame:
+    """`lang`, `phrase`, its number of `words` and count `a`, of those that occur at least `least` times."""
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return rows.mapInArrow(lambda batches: _phrases(batches, sizes), "lang string, head string, tail string, n long")
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    counts = rows.mapInArrow(lambda batches: _phrases(batches, sizes, shared.value), "lang string, phrase string, n long")
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return (counts.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+            .select("lang", "phrase", words.alias("words"), "a"))
 
 
-def _frequent(counts: DataFrame, least: int) -> DataFrame:
-    """`lang`, `phrase`, its number of `words` and count `a`, of those with at least `least`."""
-    last = F.substring_index("tail", " ", -1)
-    phrase = F.when(F.col("head") == "", F.col("tail")).otherwise(F.concat("head", F.lit(" "), last))
-    total = counts.select("lang", phrase.alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
-    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    return total.where(F.col("a") >= least).select("lang", "phrase", words.alias("words"), "a")
+def _marked(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Places of the filter, 64 bits each, in which phrases of `size` words have their bits."""
+    for batch in batches:
+        seed = np.array([_language_key(name) for name in batch.column(0).to_pylist()], dtype=np.uint64)
+        for w in split_words(batch.column(1), WORD):
+            begin = np.arange(0, len(w.start), size)
+            place = _places(begin, size, w.key, seed[w.doc[begin]])
+            bit = (np.uint64(1) << (place & np.uint64(63))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array((place >> np.uint64(6)).astype(np.int64)), pa.array(bit)], ["place", "bit"])
+
+
+def phrase_filter(phrases: DataFrame, size: int) -> bytes:
+    """A Bloom filter of the phrases of `size` words: it has all of them, and few others while they are few.
+
+    Its length is fixed. The more phrases there are, the less it keeps out, which costs time but no results.
+    """
+    marks = phrases.select("lang", "phrase").mapInArrow(lambda batches: _marked(batches, size), "place long, bit long")
+    marks = marks.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
+    known = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    known[marks["place"].to_numpy()] = marks["bits"].to_numpy()
+    return known.tobytes()
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -103,14 +142,10 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
 
     Counts are for each `lang`, null being `und`. The phrase of no words counts all words.
     """
-    found = stored(_frequent(_counted(docs, (0, 1, 2)), least), "phrases-2")
-    level = found
+    level = found = stored(_counted(docs, (0, 1, 2), least), "phrases-2")
     for size in range(3, longest + 1):
-        known = level.where(F.col("words") == size - 1).select("lang", "phrase")
-        rows = _counted(docs, (size,))
-        for part in ("head", "tail"):
-            rows = rows.join(known.withColumnRenamed("phrase", part), ["lang", part], "left_semi")
-        level = stored(_frequent(rows, least), f"phrases-{size}")
+        known = phrase_filter(level.where(F.col("words") == size - 1), size - 1)
+        level = stored(_counted(docs, (size,), least, known), f"phrases-{size}")
         found = found.unionByName(level)
     return found
 
