@@ -1,12 +1,5 @@
 """Order-dependent rules of the prediction game, computed without per-key loops.
 
-* The 24-hour cooldown accepts an attempt only 24 hours after the last
-  *accepted* one, so a rejected attempt does not move the clock. The accepted
-  attempts of a key form a chain: each is the first attempt at least 24 hours
-  after the previous one. Every attempt's successor is found with a time-
-  bucketed as-of lookup, and the chain from each key's first accepted attempt
-  is expanded by pointer doubling: log2(chain length) joins on the unique
-  request id, so no task ever holds a whole key's attempts.
 * Follow and unfollow toggle a state; an event is accepted exactly when it
   differs from the previous event of the same pair.
 * Sign-ups must be unique on two keys against earlier *accepted* sign-ups;
@@ -22,8 +15,7 @@ from pyspark.sql import functions as F
 from matchday.functions.ordering import global_row_number
 from matchday.session import materialize
 
-# Time buckets for as-of lookups: one hour. A probe's answer lies in its own
-# bucket or in the next bucket of the key that has any attempt.
+# Events of a pair are compared within buckets of one hour, and across them by bucket.
 BUCKET_SECONDS = 3600
 
 
@@ -31,89 +23,6 @@ def _bucket(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(BUCKET_SECONDS * 1_000_000))
 
 
-def first_at_or_after(items: DataFrame, probes: DataFrame, keys: list[str]) -> DataFrame:
-    """For every probe (probe_id, keys, at), the first item (keys, t, id) with t >= at.
-
-    Items are ordered by (t, id). Returns (probe_id, keys, id) with id NULL when no
-    item follows. Work is split by (key, hour): within a bucket a window finds
-    the next item; probes left without one take the first item of the next
-    non-empty bucket of their key, found on the small per-bucket table.
-    """
-    it = items.select(*keys, "t", "id").withColumn("b", _bucket(F.col("t")))
-    pr = (probes.select(*keys, F.col("at").alias("t"), "probe_id")
-          .withColumn("b", _bucket(F.col("t"))))
-    rows = (it.select(*keys, "b", "t", F.lit(1).alias("kind"), "id",
-                      F.lit(None).cast("bigint").alias("probe_id"))
-            .unionByName(pr.select(*keys, "b", "t", F.lit(0).alias("kind"),
-                                   F.lit(None).cast("bigint").alias("id"), "probe_id")))
-    # Walking each bucket backwards, the last item seen before a probe is the
-    # first item at or after it. A running frame keeps this linear per bucket
-    # (a frame up to UNBOUNDED FOLLOWING would rescan the rest for every row).
-    w = (Window.partitionBy(*keys, "b")
-         .orderBy(F.col("t").desc(), F.col("kind").desc(), F.col("id").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("found", F.last("id", ignorenulls=True).over(w))
-    probed = rows.where(F.col("kind") == 0).select(*keys, "b", "probe_id", "found")
-    firsts = it.groupBy(*keys, "b").agg(F.min(F.struct("t", "id")).alias("first"))
-    open_buckets = probed.where(F.col("found").isNull()).select(*keys, "b").distinct()
-    # An open bucket's mark sorts after its own items' mark, so the rows
-    # following it belong to strictly later buckets.
-    marks = (firsts.select(*keys, "b", F.col("first.id").alias("fid"), F.lit(0).alias("kind"))
-             .unionByName(open_buckets.select(*keys, "b", F.lit(None).cast("bigint").alias("fid"),
-                                              F.lit(1).alias("kind"))))
-    wn = (Window.partitionBy(*keys).orderBy(F.col("b").desc(), F.col("kind").desc())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    nexts = (marks.withColumn("next_id", F.last("fid", ignorenulls=True).over(wn))
-             .where(F.col("kind") == 1).select(*keys, "b", "next_id"))
-    out = probed.join(nexts, [*keys, "b"], "left")
-    return out.select("probe_id", *keys, F.coalesce("found", "next_id").alias("id"))
-
-
-def cooldown_chain(attempts: DataFrame, seeds: DataFrame, keys: list[str],
-                   hours: int = 24) -> DataFrame:
-    """Accepted attempts under a cooldown: (request_id, accepted) per attempt.
-
-    attempts: keys, request_id, at (ordered by at, request_id).
-    seeds: keys, clock (last accepted time before the attempts), at most one
-    row per key.
-
-    Each attempt's successor is looked up, and pointer doubling expands the
-    accepted chain of every key at once, so one key's attempts are spread over
-    all tasks.
-    """
-    gap = F.expr(f"INTERVAL {hours} HOURS")
-    items = attempts.select(*keys, F.col("at").alias("t"), F.col("request_id").alias("id"))
-    step_probes = attempts.select(*keys, F.col("request_id").alias("probe_id"),
-                                  (F.col("at") + gap).alias("at"))
-    starts_from = (attempts.select(*keys).distinct()
-                   .join(seeds, keys, "left")
-                   .select(*keys, F.coalesce(F.col("clock") + gap,
-                                             F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
-                           .alias("at")))
-    starts = first_at_or_after(items, starts_from.withColumn("probe_id", F.lit(None)
-                                                             .cast("bigint")), keys)
-    start_ids = (starts.where(F.col("id").isNotNull()).select(F.col("id").alias("node")).distinct())
-    nxt = first_at_or_after(items, step_probes, keys).select(
-        F.col("probe_id").alias("node"), F.col("id").alias("jump"))
-    levels = [materialize(nxt)]
-    while levels[-1].where(F.col("jump").isNotNull()).limit(1).count() > 0:
-        cur = levels[-1]
-        twice = (cur.alias("a").join(cur.alias("b"), F.col("a.jump") == F.col("b.node"), "left")
-                 .select(F.col("a.node").alias("node"), F.col("b.jump").alias("jump")))
-        levels.append(materialize(twice))
-    # Expand each key's chain from its start: after the level for 2^k hops,
-    # the set holds every node within 2^(k+1) - 1 hops. Each step is
-    # materialized because the next one reads the set twice.
-    reached = materialize(start_ids)
-    for level in reversed(levels):
-        hop = (reached.join(level, "node").where(F.col("jump").isNotNull())
-               .select(F.col("jump").alias("node")))
-        reached = materialize(reached.unionByName(hop).distinct())
-    accepted = reached.select(F.col("node").alias("request_id"), F.lit(True).alias("accepted"))
-    return (attempts.select("request_id").join(accepted, "request_id", "left")
-            .select("request_id", F.coalesce("accepted", F.lit(False)).alias("accepted")))
-
-
 def follow_replay(events: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Decide follow/unfollow events per (user_id, target_type, target_id).
 

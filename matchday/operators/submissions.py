@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.operators import requests as rq
-from matchday.operators import sequential
+from matchday.operators import cooldown, sequential
 
 PREDICTION_TYPE_OF_KIND = {"match_prediction": "match_outcome",
                            "season_prediction": "season_performance"}
@@ -43,9 +43,7 @@ def apply_cooldown(attempts: DataFrame, predictions: DataFrame, hours: int = 24)
     """Each attempt with accepted: at least 24 hours after the last accepted one."""
     keys = ["user_id", "prediction_type"]
     chain_in = attempts.select(*keys, "request_id", F.col("received_at").alias("at"))
-    decided = sequential.cooldown_chain(chain_in, cooldown_seeds(predictions), keys, hours)
-    return (attempts.select("request_id", "user_id", "prediction_type")
-            .join(decided, "request_id"))
+    return cooldown.cooldown_chain(chain_in, cooldown_seeds(predictions), keys, hours)
 
 
 def follow_events(requests: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:

@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.operators import game
-from matchday.operators import sequential
-from matchday.operators import submissions
+from matchday.operators import cooldown, sequential, submissions
 from matchday.session import materialize
 from matchday.sources.schemas import table_schema
 from matchday.sources.tables import stream_path, table_path
@@ -78,11 +77,11 @@ def decide_cooldown(attempts: DataFrame, batch_id: int, predictions: DataFrame,
             (F.col("batch") < batch_id) & F.col("accepted"))
         seeds = seeds.unionByName(earlier.select(*COOLDOWN_KEYS, F.col("received_at").alias("clock")))
         seeds = seeds.groupBy(*COOLDOWN_KEYS).agg(F.max("clock").alias("clock"))
-    decided = sequential.cooldown_chain(
+    decided = cooldown.cooldown_chain(
         attempts.select(*COOLDOWN_KEYS, "request_id", F.col("received_at").alias("at")), seeds,
         COOLDOWN_KEYS, COOLDOWN_HOURS)
     out = os.path.join(log_dir, f"batch={batch_id}")
-    (attempts.select("request_id", *COOLDOWN_KEYS, "received_at").join(decided, "request_id")
+    (attempts.select("request_id", *COOLDOWN_KEYS, "received_at").join(decided.select("request_id", "accepted"), "request_id")
      .write.mode("overwrite").parquet(out))
     return spark.read.schema(COOLDOWN_LOG).parquet(out).drop("batch")
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import data_root
-from matchday.operators import sequential, submissions
+from matchday.operators import cooldown, sequential, submissions
 from matchday.plans import submissions as plan
 from matchday.sources.tables import Catalog
 
@@ -34,7 +34,7 @@ def test_cooldown_worked_case(spark):
     att = spark.createDataFrame(rows, "request_id long, user_id long, prediction_type string, "
                                       "at timestamp_ntz")
     seeds = spark.createDataFrame([], "user_id long, prediction_type string, clock timestamp_ntz")
-    got = {r.request_id: r.accepted for r in sequential.cooldown_chain(
+    got = {r.request_id: r.accepted for r in cooldown.cooldown_chain(
         att, seeds, ["user_id", "prediction_type"]).collect()}
     assert got == {1: True, 2: False, 3: True, 4: False, 5: True}
 
@@ -46,7 +46,7 @@ def test_cooldown_seed_and_exact_boundary(spark):
                                       "at timestamp_ntz")
     seeds = spark.createDataFrame([(2, "t", T0 - 1 * H)],
                                   "user_id long, prediction_type string, clock timestamp_ntz")
-    got = {r.request_id: r.accepted for r in sequential.cooldown_chain(
+    got = {r.request_id: r.accepted for r in cooldown.cooldown_chain(
         att, seeds, ["user_id", "prediction_type"]).collect()}
     # Exactly 24 hours is allowed; the seed blocks user 2 until T0+23h; ties go by id.
     assert got == {1: True, 2: True, 3: False, 4: True, 5: False}
@@ -65,12 +65,12 @@ def test_apply_cooldown_equals_replay(spark, folder):
     got = {r.request_id: r.accepted for r in plan.apply_cooldown(spark, root).collect()}
     assert got == want
     assert any(not v for v in want.values()) and any(want.values())
-    # The same decisions when every key takes the distributed doubling path.
+    # The same decisions from the operator alone, on its own columns.
     chain_in = attempts.select("user_id", "prediction_type", "request_id",
                                attempts["received_at"].alias("at"))
-    doubled = sequential.cooldown_chain(chain_in, submissions.cooldown_seeds(c.user_predictions),
+    direct = cooldown.cooldown_chain(chain_in, submissions.cooldown_seeds(c.user_predictions),
                                         ["user_id", "prediction_type"])
-    assert {r.request_id: r.accepted for r in doubled.collect()} == want
+    assert {r.request_id: r.accepted for r in direct.collect()} == want
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
