@@ -19,10 +19,6 @@ def cooldown():
 
 STAT_COLUMNS = ["total_predictions", "correct_predictions", "total_points", "accuracy_percentage"]
 
-# Users are numbered within (points, user_id range) buckets of this width, so a
-# crowd of users on the same points is still split across tasks.
-USER_BUCKET_WIDTH = 1 << 16
-
 
 def prediction_totals(predictions: DataFrame) -> DataFrame:
     """Per user: predictions, correct ones (NULL counts in total only) and points."""
@@ -56,11 +52,8 @@ def leaderboard(users: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def rank_leaderboard(board: DataFrame) -> DataFrame:
     """Add row_rank (points desc, user_id asc) and tie_rank (1 + users with more points)."""
-    numbered = global_row_number(
-        board, [("total_points", False), ("user_id", True)],
-        [(F.col("total_points"), False),
-         (F.floor(F.col("user_id") / USER_BUCKET_WIDTH), True)], name="row_rank")
-    ranked = rank_by_value(numbered, "total_points", name="tie_rank")
+    numbered = global_row_number(board, [("total_points", False), ("user_id", True)], "row_rank")
+    ranked = rank_by_value(numbered, "total_points", "row_rank", "tie_rank")
     return (ranked.withColumn("row_rank", F.col("row_rank").cast("int"))
             .withColumn("tie_rank", F.col("tie_rank").cast("int")))
 
@@ -72,11 +65,15 @@ def leaderboard_rank(users: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def leaderboard_page(users: DataFrame, predictions: DataFrame, skip: int = 0,
                      limit: int = 10) -> DataFrame:
-    """One page of the leaderboard by row_rank, with usernames."""
+    """One page of the leaderboard by row_rank, with usernames.
+
+    Each task hands on only its best ``skip + limit`` users, so the rest of the board is never ranked.
+    """
     if skip < 0 or limit < 1:
         raise ValueError("skip must be >= 0 and limit >= 1")
-    ranked = rank_leaderboard(leaderboard(users, predictions))
-    page = ranked.where((F.col("row_rank") > skip) & (F.col("row_rank") <= skip + limit))
+    best = [F.col("total_points").desc(), F.col("user_id")]
+    page = leaderboard(users, predictions).orderBy(*best).offset(skip).limit(limit)
+    page = page.withColumn("row_rank", (F.row_number().over(Window.orderBy(*best)) + skip).cast("int"))
     page = page.join(users.select("user_id", "username"), "user_id")
     return page.select("row_rank", "user_id", "username", "total_points", "total_predictions",
                        "correct_predictions", "accuracy_percentage")
@@ -90,9 +87,7 @@ def backfill_rank(board: DataFrame) -> DataFrame:
     """
     numbered = global_row_number(
         board.withColumn("by_points", F.coalesce("total_points", F.lit(0))),
-        [("by_points", False), ("user_id", True)],
-        [(F.col("by_points"), False),
-         (F.floor(F.col("user_id") / USER_BUCKET_WIDTH), True)], name="position")
+        [("by_points", False), ("user_id", True)], "position")
     return numbered.select(
         "user_id", "username", "total_points", "total_predictions", "correct_predictions",
         F.coalesce("accuracy_percentage", F.lit(0).cast("decimal(5,2)")).alias("accuracy_percentage"),

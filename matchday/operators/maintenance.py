@@ -57,8 +57,7 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str], update_cols:
         else F.col(c) for c in target.columns])
     fresh = per_key.join(target.select(*keys).where(keyed), keys, "left_anti")
     if id_col:
-        fresh = global_row_number(fresh, [(k, True) for k in keys],
-                                  [(F.col(keys[0]), True)], name="__i")
+        fresh = global_row_number(fresh, [(k, True) for k in keys], "__i")
         fresh = fresh.withColumn(id_col, (F.lit(start_id) + F.col("__i")).cast(
             target.schema[id_col].dataType))
     inserted = fresh.select(*[

@@ -117,7 +117,6 @@ def unique_in_order(candidates: DataFrame, keys: list[str], order: list[str]) ->
 
 
 def number_in_order(df: DataFrame, order: list[str], start: Column | int, name: str) -> DataFrame:
-    """Give rows ids start+1, start+2, ... in ``order`` (hour buckets of the first column)."""
-    numbered = global_row_number(df, [(c, True) for c in order],
-                                 [(_bucket(F.col(order[0])), True)], name="__i")
+    """Give rows ids start+1, start+2, ... in ``order``."""
+    numbered = global_row_number(df, [(c, True) for c in order], "__i")
     return numbered.withColumn(name, (F.lit(start) + F.col("__i")).cast("bigint")).drop("__i")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators import requests as rq
 from matchday.operators import cooldown, sequential
+from matchday.session import materialize
 
 PREDICTION_TYPE_OF_KIND = {"match_prediction": "match_outcome",
                            "season_prediction": "season_performance"}
@@ -46,6 +47,50 @@ def apply_cooldown(attempts: DataFrame, predictions: DataFrame, hours: int = 24)
     return cooldown.cooldown_chain(chain_in, cooldown_seeds(predictions), keys, hours)
 
 
+def rejected_attempts(requests: DataFrame, predictions: DataFrame, teams: DataFrame,
+                      decided: DataFrame, hours: int = 24) -> DataFrame:
+    """Every prediction request that was not accepted, with the first reason that applies.
+
+    ``decided`` is what ``apply_cooldown`` says of the valid attempts. Reasons in order: 'invalid' (with
+    the broken rules as details), 'cooldown' (with the time when it ends) and 'unknown_team'. A request
+    meets the clock as earlier accepted attempts left it. Only an attempt accepted within the last
+    ``hours`` can refuse a request, and it lies in the same stretch of that length or in the one before, so
+    requests join accepted attempts on (user, type, stretch) and meet two of them at most.
+    """
+    keys = ["user_id", "prediction_type"]
+    gap = F.expr(f"INTERVAL {hours} HOURS")
+    stretch = F.floor(F.unix_seconds(F.col("received_at").cast("timestamp")) / (hours * 3600))
+    kind = F.col("kind")
+    asked = requests.where(kind.isin(*PREDICTION_TYPE_OF_KIND)).select(
+        "request_id", "user_id", F.when(kind == "match_prediction", "match_outcome")
+        .otherwise("season_performance").alias("prediction_type"), "received_at",
+        stretch.alias("stretch"), rq.request_reasons().alias("details"),
+        F.when(kind == "match_prediction", F.array("match.home_team_id", "match.away_team_id"))
+        .otherwise(F.array("season.team_id")).alias("named"))
+    accepted = decided.where(F.col("accepted")).select("request_id")
+    refused = materialize(asked.join(accepted, "request_id", "left_anti"))
+    times = asked.join(accepted, "request_id", "left_semi").select(
+        *keys, F.struct(F.col("received_at").alias("at"), F.col("request_id").alias("id")).alias("last"),
+        F.explode(F.array(F.col("stretch"), F.col("stretch") + 1)).alias("stretch"))
+    me = F.struct(F.col("received_at").alias("at"), F.col("request_id").alias("id"))
+    waits = (refused.join(times, [*keys, "stretch"])
+             .where((F.col("last") < me) & (F.col("received_at") < F.col("last.at") + gap))
+             .select("request_id", (F.col("last.at") + gap).alias("until")))
+    seeded = refused.join(cooldown_seeds(predictions), keys).where(
+        F.col("received_at") < F.col("clock") + gap).select("request_id", (F.col("clock") + gap).alias("until"))
+    waits = waits.unionByName(seeded).groupBy("request_id").agg(F.max("until").alias("until"))
+    unknown = (refused.select("request_id", F.explode("named").alias("team_id"))
+               .join(teams.select("team_id"), "team_id", "left_anti").select("request_id").distinct()
+               .withColumn("unknown", F.lit(True)))
+    invalid, waiting = F.size("details") > 0, F.col("until").isNotNull()
+    out = refused.join(waits, "request_id", "left").join(unknown, "request_id", "left")
+    return out.select(
+        "request_id", *keys, "received_at",
+        F.when(invalid, "invalid").when(waiting, "cooldown").when(F.col("unknown"), "unknown_team").alias("reason"),
+        F.when(invalid, F.col("details")).alias("details"),
+        F.when(~invalid & waiting, F.col("until")).alias("next_allowed"))
+
+
 def follow_events(requests: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
     """Follow and unfollow requests for an existing team or player."""
     ev = requests.where(F.col("kind").isin("follow", "unfollow")).select(

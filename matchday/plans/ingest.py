@@ -133,8 +133,7 @@ def _with_new_ids(rows: DataFrame, stored: DataFrame, key: str, natural: list[st
     if top is None:
         top = stored.agg(F.max(key)).first()[0] or 0
     fresh = hit.where(F.col(key).isNull()).drop(key)
-    numbered = global_row_number(fresh, [(c, True) for c in order],
-                                 [(F.col(order[0]), True)], name="__i")
+    numbered = global_row_number(fresh, [(c, True) for c in order], "__i")
     numbered = numbered.withColumn(key, (F.lit(top) + F.col("__i")).cast("bigint")).drop("__i")
     return hit.where(F.col(key).isNotNull()).unionByName(numbered)
 
@@ -175,8 +174,7 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
                  .join(cur["teams"].select(F.col("name").alias("seen_name")), "seen_name",
                        "left_anti"))
     top_team = cur["teams"].agg(F.max("team_id")).first()[0] or 0
-    new_teams = global_row_number(new_teams, [("source_id", True)],
-                                  [(F.substring("source_id", 1, 2), True)], name="__i")
+    new_teams = global_row_number(new_teams, [("source_id", True)], "__i")
     new_teams = new_teams.select(
         (F.lit(top_team) + F.col("__i")).cast("bigint").alias("team_id"),
         F.col("seen_name").alias("name"), F.lit(None).cast("int").alias("founded_year"),

@@ -20,6 +20,13 @@ def apply_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.apply_cooldown(_attempts(c), c.user_predictions)
 
 
+def rejected_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each refused prediction was refused, and when a refusal for the cooldown ends."""
+    c = Catalog(spark, data_dir)
+    decided = submissions.apply_cooldown(_attempts(c), c.user_predictions)
+    return submissions.rejected_attempts(c.requests(), c.user_predictions, c.teams, decided)
+
+
 def apply_follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The followed teams and players after replaying follow and unfollow requests."""
     c = Catalog(spark, data_dir)

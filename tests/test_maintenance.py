@@ -53,13 +53,11 @@ def test_cascade_leaves_no_orphans(spark, folder, scratch_dir):
 def test_global_row_number_matches_window(spark):
     df = spark.range(0, 5000).select(
         F.col("id"), (F.col("id") * 7919 % 13).alias("points"))
-    numbered = global_row_number(df, [("points", False), ("id", True)],
-                                 [(F.col("points"), False), (F.floor(F.col("id") / 64), True)],
-                                 name="n")
+    numbered = global_row_number(df, [("points", False), ("id", True)], "n")
     w = Window.orderBy(F.col("points").desc(), F.col("id").asc())
     want = {r.id: r.n for r in df.select("id", F.row_number().over(w).alias("n")).collect()}
     assert {r.id: r.n for r in numbered.collect()} == want
-    ranked = rank_by_value(df, "points", "r")
+    ranked = rank_by_value(numbered, "points", "n", "r")
     wr = Window.orderBy(F.col("points").desc())
     want_r = {r.id: r.r for r in df.select("id", F.rank().over(wr).alias("r")).collect()}
     assert {r.id: r.r for r in ranked.collect()} == want_r

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import data_root
-from matchday.operators import cooldown, sequential, submissions
+from matchday.operators import cooldown, requests, sequential, submissions
 from matchday.plans import submissions as plan
 from matchday.sources.tables import Catalog
 
@@ -73,6 +73,32 @@ def test_apply_cooldown_equals_replay(spark, folder):
     assert {r.request_id: r.accepted for r in direct.collect()} == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_prediction_is_accepted_or_refused_for_a_reason(spark, folder):
+    root = os.path.join(data_root(), folder)
+    c = Catalog(spark, root)
+    broken = {r.request_id: r.reasons for r in requests.validate_requests(c.requests()).collect()}
+    teams = {r.team_id for r in c.teams.collect()}
+    clock = {(r.user_id, r.prediction_type): r.clock
+             for r in submissions.cooldown_seeds(c.user_predictions).collect()}
+    want, day = {}, dt.timedelta(hours=24)
+    asked = c.requests().where("kind in ('match_prediction', 'season_prediction')").collect()
+    for r in sorted(asked, key=lambda r: (r.received_at, r.request_id)):
+        match = r.kind == "match_prediction"
+        key = (r.user_id, "match_outcome" if match else "season_performance")
+        if r.request_id in broken:
+            want[r.request_id] = ("invalid", broken[r.request_id], None)
+        elif key in clock and r.received_at < clock[key] + day:
+            want[r.request_id] = ("cooldown", None, clock[key] + day)
+        elif not ({r.match.home_team_id, r.match.away_team_id} if match else {r.season.team_id}) <= teams:
+            want[r.request_id] = ("unknown_team", None, None)
+        else:
+            clock[key] = r.received_at
+    rows = plan.rejected_attempts(spark, root).collect()
+    assert {r.request_id: (r.reason, r.details, r.next_allowed) for r in rows} == want
+    assert len(rows) == len(want) and {w[0] for w in want.values()} == {"invalid", "cooldown", "unknown_team"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_follow_state_equals_replay(spark, folder):
     root = os.path.join(data_root(), folder)
