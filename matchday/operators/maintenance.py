@@ -7,11 +7,16 @@ path its own plan reads.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.ordering import global_row_number
+from matchday.operators import admin_log
 from matchday.operators import requests as rq
+from matchday.operators import submissions
 from matchday.session import materialize
 
 
@@ -84,89 +89,74 @@ def delete_targets(requests: DataFrame, teams: DataFrame, players: DataFrame,
         .distinct()
 
 
+# What happens to a row whose column refers to a deleted row of the parent table. Parents come first.
+FOREIGN_KEYS = [
+    ("team_seasons", "team_id", "teams", "delete"),
+    ("matches", "home_team_id", "teams", "delete"),
+    ("matches", "away_team_id", "teams", "delete"),
+    ("match_lineups", "match_id", "matches", "delete"),
+    ("match_lineups", "team_id", "teams", "delete"),
+    ("match_lineups", "player_id", "players", "delete"),
+    ("match_event", "match_id", "matches", "delete"),
+    ("match_event", "team_id", "teams", "delete"),
+    ("match_event", "player_id", "players", "set_null"),
+    ("players", "team_id", "teams", "set_null"),
+    ("user_predictions", "predicted_team_id", "teams", "set_null"),
+    ("user_predictions", "predicted_player_id", "players", "set_null"),
+]
+TARGET_TABLE = {"team": "teams", "player": "players", "match": "matches"}
+
+
 def cascade_actions(targets: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
-    """Every (table_name, row_key, action) a set of deletes causes, following the
-    schema's cascade and set-null rules transitively.
-
-    Deleting a team removes its standings, its home and away matches and its
-    lineup and event rows, and clears players.team_id and the predictions'
-    predicted_team_id. Deleting a player removes its lineup rows and clears
-    event player_id and predicted_player_id. Deleting a match (directly or via
-    a team) removes its lineup and event rows. A deleted row gets no set_null.
+    """Every (table_name, row_key, action) a set of deletes causes, by ``FOREIGN_KEYS`` and transitively.
+
+    ``targets`` has the ``target`` entity and ``id`` of existing rows. A deleted row gets no set_null.
     """
-    teams_del = targets.where(F.col("target") == "team").select(F.col("id").alias("team_id"))
-    players_del = targets.where(F.col("target") == "player").select(F.col("id").alias("player_id"))
-    direct_matches = targets.where(F.col("target") == "match").select(F.col("id").alias("match_id"))
-    m = t["matches"]
-    via_team = (m.join(teams_del.withColumnRenamed("team_id", "home_team_id"), "home_team_id",
-                       "left_semi").select("match_id")
-                .unionByName(m.join(teams_del.withColumnRenamed("team_id", "away_team_id"),
-                                    "away_team_id", "left_semi").select("match_id")))
-    matches_del = materialize(direct_matches.unionByName(via_team).distinct())
-
-    def dels(name: str, df: DataFrame) -> DataFrame:
-        return df.select(F.lit(name).alias("table_name"),
-                         F.col(FIRST_COLUMN[name]).alias("row_key"),
-                         F.lit("delete").alias("action"))
-
-    lu, ev = t["match_lineups"], t["match_event"]
-    lineups_del = (lu.join(matches_del, "match_id", "left_semi")
-                   .unionByName(lu.join(teams_del, "team_id", "left_semi"))
-                   .unionByName(lu.join(players_del, "player_id", "left_semi"))
-                   .select("lineup_id").distinct())
-    events_del = (ev.join(matches_del, "match_id", "left_semi")
-                  .unionByName(ev.join(teams_del, "team_id", "left_semi"))
-                  .select("event_id").distinct())
-    out = [dels("teams", teams_del.withColumnRenamed("team_id", "team_id")),
-           dels("players", players_del),
-           dels("team_seasons", t["team_seasons"].join(teams_del, "team_id", "left_semi")),
-           dels("matches", matches_del),
-           dels("match_lineups", lineups_del),
-           dels("match_event", events_del)]
-
-    def nulls(name: str, df: DataFrame, column: str) -> DataFrame:
-        return df.select(F.lit(name).alias("table_name"),
-                         F.col(FIRST_COLUMN[name]).alias("row_key"),
-                         F.lit(f"set_null:{column}").alias("action"))
-
-    p = t["players"].join(players_del, "player_id", "left_anti")
-    out.append(nulls("players", p.join(teams_del, "team_id", "left_semi"), "team_id"))
-    ev_kept = ev.join(events_del, "event_id", "left_anti")
-    out.append(nulls("match_event", ev_kept.join(players_del, "player_id", "left_semi"),
-                     "player_id"))
-    up = t["user_predictions"]
-    out.append(nulls("user_predictions",
-                     up.join(teams_del.withColumnRenamed("team_id", "predicted_team_id"),
-                             "predicted_team_id", "left_semi"), "predicted_team_id"))
-    out.append(nulls("user_predictions",
-                     up.join(players_del.withColumnRenamed("player_id", "predicted_player_id"),
-                             "predicted_player_id", "left_semi"), "predicted_player_id"))
-    res = out[0]
-    for df in out[1:]:
-        res = res.unionByName(df)
-    return res.distinct()
+    gone = {table: targets.where(F.col("target") == entity).select(F.col("id").alias("row_key"))
+            for entity, table in TARGET_TABLE.items()}
+
+    def referring(table: str, column: str, parent: str) -> DataFrame:
+        hit = gone[parent].select(F.col("row_key").alias(column))
+        return t[table].join(hit, column, "left_semi").select(F.col(FIRST_COLUMN[table]).alias("row_key"))
+
+    for table in FIRST_COLUMN:
+        rows = [referring(table, column, parent) for child, column, parent, action in FOREIGN_KEYS
+                if child == table and action == "delete"]
+        if rows:
+            gone[table] = materialize(reduce(DataFrame.unionByName, rows, gone.get(table, rows[0])).distinct())
+    out = [rows.select(F.lit(table).alias("table_name"), "row_key", F.lit("delete").alias("action"))
+           for table, rows in gone.items()]
+    for table, column, parent, action in FOREIGN_KEYS:
+        if action == "set_null":
+            rows = referring(table, column, parent)
+            if table in gone:
+                rows = rows.join(gone[table], "row_key", "left_anti")
+            out.append(rows.select(F.lit(table).alias("table_name"), "row_key", F.lit(f"set_null:{column}").alias("action")))
+    return reduce(DataFrame.unionByName, out).distinct()
 
 
 def apply_cascade(t: dict[str, DataFrame], actions: DataFrame) -> dict[str, DataFrame]:
-    """Next snapshots of the affected tables after the actions."""
+    """Next snapshots of all tables after the actions: rows deleted, and columns set to NULL."""
     nxt = {}
     for name, key in FIRST_COLUMN.items():
-        df = t[name]
-        mine = actions.where(F.col("table_name") == name)
-        gone = mine.where(F.col("action") == "delete").select(F.col("row_key").alias(key))
-        df = df.join(gone, key, "left_anti")
-        for col in [c for c in df.columns]:
-            cleared = (mine.where(F.col("action") == f"set_null:{col}")
-                       .select(F.col("row_key").alias(key), F.lit(True).alias(f"__clear_{col}")))
-            if name in ("players", "match_event", "user_predictions") and col in (
-                    "team_id", "player_id", "predicted_team_id", "predicted_player_id"):
-                df = df.join(cleared, key, "left").withColumn(
-                    col, F.when(F.col(f"__clear_{col}"), F.lit(None).cast(df.schema[col].dataType))
-                    .otherwise(F.col(col))).drop(f"__clear_{col}")
-        nxt[name] = df.select(*t[name].columns)
+        mine = (actions.where(F.col("table_name") == name).groupBy(F.col("row_key").alias(key))
+                .agg(F.collect_set("action").alias("__actions")))
+        df = t[name].join(mine, key, "left")
+        has = lambda action: F.coalesce(F.array_contains("__actions", action), F.lit(False))
+        cleared = {column for child, column, _, action in FOREIGN_KEYS if child == name and action == "set_null"}
+        nxt[name] = df.where(~has("delete")).select(*[
+            F.when(~has(f"set_null:{c}"), F.col(c)).alias(c) if c in cleared else F.col(c) for c in t[name].columns])
     return nxt
 
 
+def dangling(tables: dict[str, DataFrame], actions: DataFrame) -> Iterator[str]:
+    """What still refers to a deleted row, by foreign key."""
+    for child, column, parent, _ in FOREIGN_KEYS:
+        gone = actions.where((F.col("table_name") == parent) & (F.col("action") == "delete")).select(F.col("row_key").alias(column))
+        if left := tables[child].join(gone, column, "left_semi").count():
+            yield f"{left} rows of {child} refer by {column} to deleted {parent}"
+
+
 # ---------------------------------------------------------------- patches
 
 PATCH_FIELDS = {
@@ -186,91 +176,23 @@ def _value_text(field: Column) -> Column:
     return F.element_at(m, field)
 
 
+def patched_fields(patches: DataFrame) -> DataFrame:
+    """The last value (as text) of every field that accepted patches touch; ``n`` is their order."""
+    fields = patches.select("n", "entity", "entity_id", "admin", F.explode("admin.set_fields").alias("field"))
+    fields = fields.where(F.col("field").isin(*VALUE_FIELDS)).select(
+        "n", "entity", "entity_id", "field", _value_text(F.col("field")).alias("value"))
+    return fields.groupBy("entity", "entity_id", "field").agg(F.max_by("value", "n").alias("value"))
+
+
 def patch_rows(requests: DataFrame, teams: DataFrame, players: DataFrame,
                matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply admin patches in order: (final field values, rejected patches).
 
-    Only a team patch that sets a name can be rejected (when another team
-    holds that name at that moment), and whether it is depends on earlier
-    such patches. Rounds decide every name patch none of whose earlier
-    undecided name patches could change who holds its name; the earliest
-    undecided one always qualifies. All other patches always apply; each
-    touched field ends with the value of its last applied patch.
+    Creates and deletes are left out. A team patch is rejected whole if another team holds its name then.
     """
-    valid = rq.valid_requests(requests, ("admin_patch",))
-    ok = rq.referenced_ok(valid, teams, players, matches)
-    patches = ok.where(F.col("admin.entity").isin(*PATCH_FIELDS)).select(
-        "request_id", F.struct("received_at", "request_id").alias("pos"),
-        F.col("admin.entity").alias("entity"), F.col("admin.entity_id").alias("entity_id"),
-        F.col("admin.set_fields").alias("set_fields"), F.col("admin").alias("admin"))
-    is_name = (F.col("entity") == "team") & F.array_contains("set_fields", "name")
-    naming = materialize(patches.where(is_name).select(
-        "request_id", "pos", F.col("entity_id").alias("team"),
-        F.col("admin.values.name").alias("name")))
-    stored = teams.select(F.col("team_id").alias("holder"), F.col("name").alias("stored_name"))
-    applied = None
-    rejected = None
-    undecided = naming
-    while True:
-        undecided = materialize(undecided)
-        if undecided.limit(1).count() == 0:
-            break
-        # Teams that could hold each undecided patch's name: stored holders and
-        # teams some name patch renames to it.
-        could = (undecided.select("request_id", "pos", "team", "name")
-                 .join(stored, F.col("name") == F.col("stored_name"))
-                 .select("request_id", "pos", "team", "name", "holder")
-                 .unionByName(undecided.alias("u").join(
-                     naming.alias("n"), F.col("u.name") == F.col("n.name"))
-                     .select("u.request_id", "u.pos", "u.team", "u.name",
-                             F.col("n.team").alias("holder"))))
-        und = undecided.select(F.col("request_id").alias("q_id"), F.col("pos").alias("q_pos"),
-                               F.col("team").alias("q_team"), F.col("name").alias("q_name"))
-        blocked_by_team = (could.join(und, (F.col("q_team") == F.col("holder"))
-                                      & (F.col("q_pos") < F.col("pos")))
-                           .select("request_id"))
-        blocked_by_name = (undecided.join(und, (F.col("q_name") == F.col("name"))
-                                          & (F.col("q_pos") < F.col("pos")))
-                           .select("request_id"))
-        ready = undecided.join(blocked_by_team.unionByName(blocked_by_name).distinct(),
-                               "request_id", "left_anti")
-        # Name of each could-be holder just before the patch: its last applied
-        # rename before then, else its stored name.
-        cands = (could.join(ready.select("request_id"), "request_id", "left_semi")
-                 .where(F.col("holder") != F.col("team")).distinct())
-        if applied is not None:
-            renames = applied.select(F.col("team").alias("r_team"), F.col("pos").alias("r_pos"),
-                                     F.col("name").alias("r_name"))
-            last = (cands.join(renames, (F.col("r_team") == F.col("holder"))
-                               & (F.col("r_pos") < F.col("pos")), "left")
-                    .groupBy("request_id", "holder", "name")
-                    .agg(F.max_by("r_name", "r_pos").alias("renamed"),
-                         F.max("r_pos").alias("last_pos")))
-        else:
-            last = cands.select("request_id", "holder", "name",
-                                F.lit(None).cast("string").alias("renamed"),
-                                F.lit(None).alias("last_pos"))
-        last = last.join(stored, "holder", "left")
-        name_then = F.when(F.col("last_pos").isNotNull(), F.col("renamed")) \
-            .otherwise(F.col("stored_name"))
-        clash = last.where(name_then == F.col("name")).select("request_id").distinct()
-        round_rej = materialize(ready.join(clash, "request_id", "left_semi"))
-        round_ok = materialize(ready.join(clash, "request_id", "left_anti"))
-        applied = round_ok if applied is None else materialize(applied.unionByName(round_ok))
-        rejected = round_rej if rejected is None else rejected.unionByName(round_rej)
-        undecided = undecided.join(ready.select("request_id"), "request_id", "left_anti")
-    rejected_ids = (rejected.select("request_id") if rejected is not None
-                    else patches.limit(0).select("request_id"))
-    kept = patches.join(rejected_ids, "request_id", "left_anti")
-    fields = kept.select("pos", "entity", "entity_id", "admin",
-                         F.explode("set_fields").alias("field"))
-    fields = fields.where(F.col("field").isin(*VALUE_FIELDS))
-    fields = fields.select("pos", "entity", "entity_id", "field",
-                           _value_text(F.col("field")).alias("value"))
-    final = fields.groupBy("entity", "entity_id", "field").agg(
-        F.max_by("value", "pos").alias("value"))
-    rej = rejected_ids.select("request_id", F.lit("name_taken").alias("reason"))
-    return final, rej
+    decided = admin_log.decide(admin_log.admin_actions(requests, ("admin_patch",)), teams, players, matches, keep_names=False)
+    return (patched_fields(decided.where(F.col("reason").isNull())),
+            decided.where(F.col("reason").isNotNull()).select("request_id", "reason"))
 
 
 def apply_patches(table: DataFrame, entity: str, key: str, final: DataFrame) -> DataFrame:
@@ -288,3 +210,40 @@ def apply_patches(table: DataFrame, entity: str, key: str, final: DataFrame) ->
         else:
             cols.append(F.col(f.name))
     return out.select(*cols)
+
+
+def apply_admin_log(requests: DataFrame, t: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """All tables after every admin create, patch and delete in order, the deletes' actions, and the rejected requests.
+
+    Once it is known which requests are accepted, their order matters little: the last value of a field
+    stays, ids are never used twice, and a reference to a row that is deleted later is cleared in the end.
+    """
+    decided = admin_log.decide(admin_log.admin_actions(requests), t["teams"], t["players"], t["matches"])
+    accepted = decided.where(F.col("reason").isNull())
+    made = admin_log.new_ids(accepted, t["teams"], t["players"]).select("n", "new_id")
+    created = accepted.join(made, "n").select("entity", "new_id", F.coalesce("admin.values.name", "admin.values.full_name").alias("name"),
+                                              F.when(F.array_contains("admin.set_fields", "team_id"), F.col("team_ref")).alias("team_id"),
+                                              F.col("admin.values").alias("values"), F.col("admin.set_fields").alias("set_fields"))
+    new_teams, new_players = submissions.created_rows(created)
+    fields = materialize(patched_fields(accepted.where(F.col("kind") == "admin_patch")))
+    full = {"teams": t["teams"].unionByName(new_teams), "players": t["players"].unionByName(new_players), "matches": t["matches"]}
+    changed = {table: materialize(apply_patches(full[table], entity, FIRST_COLUMN[table], fields))
+               for entity, table in TARGET_TABLE.items()}
+    targets = accepted.where(F.col("kind") == "admin_delete").select(F.col("entity").alias("target"), F.col("entity_id").alias("id"))
+    actions = materialize(cascade_actions(targets, {**t, **changed}))
+    return apply_cascade({**t, **changed}, actions), actions, decided.where(F.col("reason").isNotNull()).select("request_id", "reason")
+
+
+def admin_view(t: dict[str, DataFrame]) -> DataFrame:
+    """One row for each team, player and match, with the fields that admins can set."""
+    out = []
+    for entity, table in TARGET_TABLE.items():
+        schema = t[table].schema
+        known = {**{f.name: F.col(f.name) for f in schema}, **({"name": F.col("full_name")} if entity == "player" else {})}
+        fields = [f for f in VALUE_FIELDS if f != "full_name"]
+        types = {"name": "string", "stadium_name": "string", "city": "string", "position": "string", "venue": "string", "team_id": "bigint"}
+        out.append(t[table].select(
+            F.lit(entity).alias("entity"), F.col(FIRST_COLUMN[table]).alias("entity_id"),
+            *[known[f].alias(f) if f in known and f in [*PATCH_FIELDS[entity], "name"] else F.lit(None).cast(types.get(f, "int")).alias(f)
+              for f in fields]))
+    return reduce(DataFrame.unionByName, out)

@@ -107,6 +107,15 @@ def pick_outcome(probs: DataFrame) -> DataFrame:
     return probs.withColumn("outcome", pick_outcome_column(h, d, a))
 
 
+def season_guess_is_right(points: Column, position: Column, model_points: Column, model_position: Column) -> Column:
+    """Whether a guess lies within 5 % of the model's points and one place of its position.
+
+    Without positive model points no guess is right.
+    """
+    near = (F.abs(points - model_points) / model_points <= 0.05) & (F.abs(position - model_position) <= 1)
+    return F.coalesce(F.when(model_points > 0, near), F.lit(False))
+
+
 def override_mismatch(scored: DataFrame, margin: int = 10) -> DataFrame:
     """Force H or A when one side leads on points by more than margin, else pick.
 

@@ -16,6 +16,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -152,6 +153,17 @@ def save_bundle(bundle: Bundle, path: str) -> None:
         .write.mode("errorifexists").text(os.path.join(path, "bundle"))
 
 
+def stored_bundle(spark: SparkSession, store: str) -> str | None:
+    """The path of a complete bundle in a folder of bundles, or None."""
+    try:
+        found = spark.read.text(os.path.join(store, "*", "bundle")).select(F.min(F.input_file_name())).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return found and found.rsplit("/", 2)[0]
+
+
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Read a bundle written by save_bundle; a path without one is an error."""
     try:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.operators import maintenance, requests
 from matchday.plans.modeling import REQUESTS_ONCE_SQL
+from matchday.session import materialize, scratch_dir
+from matchday.sources.publish import publish, repeated_keys
 from matchday.sources.tables import Catalog
 
 CASCADE_TABLES = ["teams", "players", "team_seasons", "matches", "match_lineups", "match_event",
@@ -37,15 +42,51 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions
 
 
-def cascade_delete_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the next snapshot of every affected table under out_dir; returns the paths."""
-    tables, actions = _cascade(Catalog(spark, data_dir))
-    nxt = maintenance.apply_cascade(tables, actions)
-    paths = {}
-    for name, df in nxt.items():
-        paths[name] = f"{out_dir}/{name}.parquet"
-        df.write.mode("errorifexists").parquet(paths[name])
-    return paths
+def publish_cascade(c: Catalog, out_dir: str) -> dict[str, DataFrame]:
+    """Publish all tables after the admin deletes, unless a row still refers to a deleted one."""
+    tables, actions = _cascade(c)
+    actions = materialize(actions)
+    return publish(c.spark, out_dir, maintenance.apply_cascade(tables, actions),
+                   lambda stored: maintenance.dangling(stored, actions))
+
+
+# The column of each table that tells its row's team, player and match.
+REFERENCES = {
+    "players": {"team_id": "team_id"}, "team_seasons": {"team_id": "team_id"},
+    "matches": {"team_id": "home_team_id", "away_team_id": "away_team_id"},
+    "match_lineups": {"team_id": "team_id", "player_id": "player_id", "match_id": "match_id"},
+    "match_event": {"team_id": "team_id", "player_id": "player_id", "match_id": "match_id"},
+    "user_predictions": {"team_id": "predicted_team_id", "player_id": "predicted_player_id"},
+}
+
+
+def cascade_delete_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row left in the tables after the admin deletes, with what it refers to."""
+    stored = publish_cascade(Catalog(spark, data_dir), scratch_dir(spark, "after-deletes"))
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), F.col(maintenance.FIRST_COLUMN[name]).alias("row_key"),
+                  *[F.col(REFERENCES[name][c]).alias(c) if c in REFERENCES.get(name, {}) else F.lit(None).cast("bigint").alias(c)
+                    for c in ("team_id", "away_team_id", "player_id", "match_id")])
+        for name, df in stored.items()])
+
+
+def publish_admin_log(c: Catalog, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Publish all tables after the whole admin log; also returns the rejected requests with reasons."""
+    nxt, actions, rejected = maintenance.apply_admin_log(c.requests(), {n: c.table(n) for n in CASCADE_TABLES})
+
+    def faults(stored: dict[str, DataFrame]) -> Iterator[str]:
+        yield from maintenance.dangling(stored, actions)
+        for name in ("teams", "players", "matches"):
+            if repeated := repeated_keys(stored[name], maintenance.FIRST_COLUMN[name]):
+                yield f"{repeated} ids of {name} are repeated"
+
+    return publish(c.spark, out_dir, nxt, faults), rejected
+
+
+def apply_admin_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams, players and matches after all admin creates, patches and deletes in order."""
+    stored, _ = publish_admin_log(Catalog(spark, data_dir), scratch_dir(spark, "after-admin-log"))
+    return maintenance.admin_view(stored)
 
 
 CASCADE_DELETE_SQL = f"""
@@ -91,7 +132,6 @@ def patch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the request log into a dated table (valid and quarantined), then count per
     received date and kind: distinct requests, valid and invalid."""
-    from matchday.session import scratch_dir
     from matchday.streaming.game_streams import ingest_request_log
 
     loaded = ingest_request_log(spark, data_dir, scratch_dir(spark, "request-log"))

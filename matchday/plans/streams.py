@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday.plans import training
 from matchday.session import scratch_dir
+from matchday.sources.tables import Catalog
 from matchday.streaming import game_streams
 
 
@@ -27,6 +28,7 @@ def stream_follow_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_grade_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions graded as they stream in, with the trained models held fixed."""
+    tables = Catalog(spark, data_dir)
     return game_streams.stream_grade_submissions(
         spark, data_dir, scratch_dir(spark, "stream-grading"),
-        training.match_bundle(spark, data_dir), training.season_bundle(spark, data_dir))
+        training.match_bundle(tables), training.season_bundle(tables))

@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.functions.ordering import global_row_number
-from matchday.operators import datasets, features, game, metrics, models, submissions
+from matchday.operators import datasets, features, game, metrics, models, sequential, submissions
 from matchday.operators.features import MATCH_FEATURES, SEASON_FEATURES
 from matchday.plans.modeling import valid_match_requests, valid_season_requests
-from matchday.session import scratch_dir
+from matchday.session import materialize, model_store, scratch_dir
+from matchday.sources.publish import lost_rows, publish, repeated_keys
 from matchday.sources.tables import Catalog
 
-# Fitted bundles are kept per Spark application and snapshot folder, so the
-# jobs that score with "the trained model" reuse one fit.
-_FITTED: dict[tuple, models.Bundle] = {}
-
-
-def _key(spark: SparkSession, data_dir: str, kind: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)
+# Bundles already loaded by this process, by application and path.
+_LOADED: dict[tuple[str, str], models.Bundle] = {}
 
 
 def match_training_rows(c: Catalog) -> DataFrame:
@@ -40,25 +37,39 @@ def season_training_rows(c: Catalog) -> DataFrame:
     return feats.join(split, "team_season_id")
 
 
-def match_bundle(spark: SparkSession, data_dir: str) -> models.Bundle:
-    k = _key(spark, data_dir, "match")
-    if k not in _FITTED:
-        rows = match_training_rows(Catalog(spark, data_dir))
-        _FITTED[k] = models.train_match_model(rows.where(~F.col("is_test")), MATCH_FEATURES)
-    return _FITTED[k]
+def _trained(rows: DataFrame, kind: str, fit: Callable[[DataFrame], models.Bundle]) -> models.Bundle:
+    """The stored bundle that was trained on exactly these rows; without one, train and store it first.
+
+    Scores always come from the bundle as reloaded. Its name is a fingerprint of the rows, so changed
+    data trains a new model, and every job over the same data shares one.
+    """
+    spark = rows.sparkSession
+    h = F.xxhash64(*sorted(rows.columns))
+    mark = rows.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(1 << 31)))).first()
+    store = os.path.join(model_store(spark), f"{kind}-" + "-".join(f"{m or 0:x}" for m in mark))
+    key = (spark.sparkContext.applicationId, store)
+    if key not in _LOADED:
+        path = models.stored_bundle(spark, store)
+        if path is None:
+            path = os.path.join(store, uuid.uuid4().hex)
+            models.save_bundle(fit(rows.where(~F.col("is_test"))), path)
+        _LOADED[key] = models.load_bundle(spark, path)
+    return _LOADED[key]
+
+
+def match_bundle(c: Catalog) -> models.Bundle:
+    """The match model of the stored matches."""
+    return _trained(match_training_rows(c), "match", lambda rows: models.train_match_model(rows, MATCH_FEATURES))
 
 
-def season_bundle(spark: SparkSession, data_dir: str) -> models.Bundle:
-    k = _key(spark, data_dir, "season")
-    if k not in _FITTED:
-        rows = season_training_rows(Catalog(spark, data_dir))
-        _FITTED[k] = models.train_season_models(rows.where(~F.col("is_test")), SEASON_FEATURES)
-    return _FITTED[k]
+def season_bundle(c: Catalog) -> models.Bundle:
+    """The points and position models of the stored standings."""
+    return _trained(season_training_rows(c), "season", lambda rows: models.train_season_models(rows, SEASON_FEATURES))
 
 
 def train_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three-class match model and score the held-out fifth."""
-    bundle = match_bundle(spark, data_dir)
+    bundle = match_bundle(Catalog(spark, data_dir))
     test = match_training_rows(Catalog(spark, data_dir)).where(F.col("is_test"))
     probs = models.predict_match_probs(bundle, test, "match_id")
     out = test.select("match_id", "result").join(probs, "match_id")
@@ -75,7 +86,7 @@ def match_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_season_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the points and position models and score the held-out fifth."""
-    bundle = season_bundle(spark, data_dir)
+    bundle = season_bundle(Catalog(spark, data_dir))
     test = season_training_rows(Catalog(spark, data_dir)).where(F.col("is_test"))
     pred = models.predict_season_values(bundle, test, "team_season_id")
     return test.select("team_season_id", "points", "position").join(pred, "team_season_id")
@@ -89,26 +100,26 @@ def season_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top fifteen match-model features and top ten of each season model."""
-    m = models.feature_importance(match_bundle(spark, data_dir), spark, 15, "match")
-    s = models.feature_importance(season_bundle(spark, data_dir), spark, 10)
+    m = models.feature_importance(match_bundle(Catalog(spark, data_dir)), spark, 15, "match")
+    s = models.feature_importance(season_bundle(Catalog(spark, data_dir)), spark, 10)
     return m.unionByName(s)
 
 
 def predict_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home, draw and away probabilities of every valid match prediction request."""
     feats = features.request_match_features(valid_match_requests(Catalog(spark, data_dir)))
-    return models.predict_match_probs(match_bundle(spark, data_dir), feats, "request_id")
+    return models.predict_match_probs(match_bundle(Catalog(spark, data_dir)), feats, "request_id")
 
 
 def predict_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted points and position of every valid season prediction request."""
     feats = features.request_season_features(valid_season_requests(Catalog(spark, data_dir)))
-    return models.predict_season_values(season_bundle(spark, data_dir), feats, "request_id")
+    return models.predict_season_values(season_bundle(Catalog(spark, data_dir)), feats, "request_id")
 
 
 def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the match model in memory next to those of its saved and reloaded bundle."""
-    bundle = match_bundle(spark, data_dir)
+    bundle = match_bundle(Catalog(spark, data_dir))
     path = scratch_dir(spark, "match-model")
     models.save_bundle(bundle, path)
     loaded = models.load_bundle(spark, path)
@@ -123,22 +134,20 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- grading
 
 
-def _accepted(c: Catalog, kind: str) -> DataFrame:
+def accepted_attempts(c: Catalog) -> DataFrame:
+    """Prediction requests that are valid, name known teams and pass the cooldown, of both kinds."""
     attempts = submissions.prediction_attempts(c.requests(), c.teams, c.players, c.matches)
-    attempts = attempts.where(F.col("kind") == kind)
     decided = submissions.apply_cooldown(attempts, c.user_predictions)
-    return attempts.join(decided.where(F.col("accepted")).select("request_id"), "request_id",
-                         "left_semi")
+    return materialize(attempts.join(decided.where(F.col("accepted")).select("request_id"), "request_id", "left_semi"))
 
 
-def graded_match_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Catalog(spark, data_dir)
-    acc = _accepted(c, "match_prediction")
+def graded_match_submissions(c: Catalog, accepted: DataFrame) -> DataFrame:
+    """Accepted match predictions with the model's outcome, and what they earned."""
+    acc = accepted.where(F.col("kind") == "match_prediction")
     flat = features.match_request_frame(acc)
     feats = flat.select("request_id", *features.match_feature_columns("both"))
-    probs = models.predict_match_probs(match_bundle(spark, data_dir), feats, "request_id")
-    scored = flat.join(probs, "request_id")
-    decided = metrics.override_mismatch(scored)
+    probs = models.predict_match_probs(match_bundle(c), feats, "request_id")
+    decided = metrics.override_mismatch(flat.join(probs, "request_id"))
     years = game.assign_season(acc, c.seasons).select("request_id", "year")
     correct = F.col("predicted_outcome") == F.col("outcome")
     return decided.join(years, "request_id").select(
@@ -149,77 +158,88 @@ def graded_match_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted match submissions graded against the model's (overridden) outcome."""
-    return graded_match_submissions(spark, data_dir).select(
+    c = Catalog(spark, data_dir)
+    return graded_match_submissions(c, accepted_attempts(c)).select(
         "request_id", "user_id", "season_year", "model_outcome", "is_correct", "points_earned")
 
 
-def graded_season_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Catalog(spark, data_dir)
-    acc = _accepted(c, "season_prediction")
+def graded_season_submissions(c: Catalog, accepted: DataFrame) -> DataFrame:
+    """Accepted season predictions with the models' points and position, and what they earned."""
+    acc = accepted.where(F.col("kind") == "season_prediction")
     flat = features.season_request_frame(acc)
     feats = flat.select("request_id", *features.season_feature_columns())
-    pred = models.predict_season_values(season_bundle(spark, data_dir), feats, "request_id")
-    pred = pred.select("request_id", F.col("predicted_points").alias("model_points"),
-                       F.col("predicted_position").alias("model_position"))
-    s = flat.join(pred, "request_id").withColumnRenamed("predicted_points", "guess_points") \
-        .withColumnRenamed("predicted_position", "guess_position")
-    mp, mpos = F.col("model_points"), F.col("model_position")
-    correct = ((mp > 0) & (F.abs(F.col("guess_points") - mp) / mp <= 0.05)
-               & (F.abs(F.col("guess_position") - mpos) <= 1))
-    correct = F.coalesce(correct, F.lit(False))
+    pred = models.predict_season_values(season_bundle(c), feats, "request_id").select(
+        "request_id", F.col("predicted_points").alias("model_points"),
+        F.col("predicted_position").alias("model_position"))
+    correct = metrics.season_guess_is_right(*map(F.col, ("predicted_points", "predicted_position",
+                                                         "model_points", "model_position")))
     years = game.assign_season(acc, c.seasons).select("request_id", "year")
-    return s.join(years, "request_id").select(
+    return flat.join(pred, "request_id").join(years, "request_id").select(
         "request_id", "user_id", F.col("year").alias("season_year"),
         "model_points", "model_position", correct.alias("is_correct"),
-        correct.cast("int").alias("points_earned"), F.col("team_id"), "guess_points",
-        "received_at")
+        correct.cast("int").alias("points_earned"), F.col("team_id"),
+        F.col("predicted_points").alias("guess_points"), "received_at")
 
 
 def grade_season_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted season submissions graded against the models' points and position."""
-    return graded_season_submissions(spark, data_dir).select(
+    c = Catalog(spark, data_dir)
+    return graded_season_submissions(c, accepted_attempts(c)).select(
         "request_id", "user_id", "season_year", "model_points", "model_position", "is_correct",
         "points_earned")
 
 
-def stored_prediction_rows(graded: DataFrame, seasons: DataFrame, new_seasons: DataFrame,
-                           predictions: DataFrame, kind: str) -> DataFrame:
-    """user_predictions rows for graded submissions, ids above the current maximum."""
-    all_seasons = seasons.unionByName(new_seasons).groupBy("year").agg(
-        F.min("season_id").alias("season_id"))
+def stored_prediction_rows(matches: DataFrame, season_guesses: DataFrame, seasons: DataFrame,
+                           predictions: DataFrame) -> DataFrame:
+    """user_predictions rows for graded submissions of both kinds, numbered together by time."""
+    none = F.lit(None)
+    shared = ["request_id", "user_id", "season_year", "received_at", "is_correct", "points_earned"]
+    rows = matches.select(
+        *shared, F.lit("match_outcome").alias("prediction_type"),
+        F.col("home_team_id").alias("predicted_team_id"), none.cast("int").alias("predicted_value"))
+    rows = rows.unionByName(season_guesses.select(
+        *shared, F.lit("season_performance").alias("prediction_type"),
+        F.col("team_id").alias("predicted_team_id"), F.col("guess_points").cast("int").alias("predicted_value")))
+    by_label = seasons.groupBy(F.col("year").alias("season_year")).agg(F.min("season_id").alias("season_id"))
     top = predictions.agg(F.max("prediction_id")).first()[0] or 0
-    rows = graded.join(all_seasons, graded["season_year"] == all_seasons["year"], "left")
-    numbered = global_row_number(rows, [("received_at", True), ("request_id", True)],
-                                 [(F.to_date("received_at"), True)], name="__i")
-    team = "home_team_id" if kind == "match" else "team_id"
-    value = F.lit(None).cast("int") if kind == "match" else F.col("guess_points").cast("int")
-    return numbered.select(
-        (F.lit(top) + F.col("__i")).cast("bigint").alias("prediction_id"), "user_id",
-        "season_id",
-        F.lit("match_outcome" if kind == "match" else "season_performance")
-        .alias("prediction_type"), F.col(team).alias("predicted_team_id"),
-        F.lit(None).cast("bigint").alias("predicted_player_id"), value.alias("predicted_value"),
-        F.col("received_at").alias("created_at"), "is_correct", "points_earned")
-
-
-def grade_and_store(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Grade both kinds of accepted submissions, append them to user_predictions in a
-    new snapshot at out_dir (with any missing calendar seasons) and return the
-    refreshed leaderboard."""
-    c = Catalog(spark, data_dir)
-    m = graded_match_submissions(spark, data_dir)
-    s = graded_season_submissions(spark, data_dir)
-    assigned = game.assign_season(c.requests(), c.seasons)
-    new_seasons = game.missing_calendar_seasons(assigned, c.seasons, c.leagues)
-    rows_m = stored_prediction_rows(m, c.seasons, new_seasons, c.user_predictions, "match")
-    top_m = rows_m.agg(F.max("prediction_id")).first()[0]
-    base = c.user_predictions if top_m is None else c.user_predictions.unionByName(rows_m)
-    rows_s = stored_prediction_rows(s, c.seasons, new_seasons, base, "season")
-    nxt = c.user_predictions.unionByName(rows_m).unionByName(rows_s)
-    nxt.write.mode("errorifexists").parquet(os.path.join(out_dir, "user_predictions.parquet"))
-    c.seasons.unionByName(new_seasons).write.mode("errorifexists").parquet(
-        os.path.join(out_dir, "seasons.parquet"))
-    stored = spark.read.schema(c.user_predictions.schema).parquet(
-        os.path.join(out_dir, "user_predictions.parquet"))
-    stats = game.leaderboard(c.users, stored)
-    return game.rank_leaderboard(stats)
+    numbered = sequential.number_in_order(rows, ["received_at", "request_id"], top, "prediction_id")
+    return numbered.join(by_label, "season_year").withColumn("created_at", F.col("received_at")).withColumn(
+        "predicted_player_id", none.cast("bigint")).select(predictions.columns)
+
+
+def _snapshot_faults(before: DataFrame, new: int) -> Callable[[dict[str, DataFrame]], Iterator[str]]:
+    """Checks of the stored predictions against those before, and of the leaderboard against them."""
+    def faults(tables: dict[str, DataFrame]) -> Iterator[str]:
+        after, board = tables["user_predictions"], tables["user_leaderboard"]
+        if lost := lost_rows(before, after):
+            yield f"{lost} stored predictions are lost or changed"
+        if (grown := after.count() - before.count()) != new:
+            yield f"{grown} predictions were added instead of {new}"
+        if repeated := repeated_keys(after, "prediction_id"):
+            yield f"{repeated} prediction ids are repeated"
+        totals = game.prediction_totals(after).join(board.select("user_id"), "user_id", "left_semi")
+        if wrong := lost_rows(totals, board) or board.count() - totals.count():
+            yield f"{wrong} leaderboard rows disagree with the predictions"
+    return faults
+
+
+def store_grades(c: Catalog, out_dir: str) -> dict[str, DataFrame]:
+    """Publish the predictions with all newly accepted ones graded, the seasons they need and the leaderboard.
+
+    What is accepted depends on the stored predictions, so a second run over its own result and the
+    same log adds nothing.
+    """
+    accepted = accepted_attempts(c)
+    missing = game.missing_calendar_seasons(game.assign_season(accepted, c.seasons), c.seasons, c.leagues)
+    seasons = materialize(c.seasons.unionByName(missing))
+    new = materialize(stored_prediction_rows(graded_match_submissions(c, accepted), graded_season_submissions(c, accepted),
+                                             seasons, c.user_predictions))
+    after = c.user_predictions.unionByName(new)
+    board = game.rank_leaderboard(game.leaderboard(c.users, after)).drop("tie_rank").withColumnRenamed("row_rank", "rank")
+    return publish(c.spark, out_dir, {"user_predictions": after, "seasons": seasons, "user_leaderboard": board},
+                   _snapshot_faults(c.user_predictions, accepted.count()))
+
+
+def grade_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next user_predictions: all stored ones, and every accepted submission graded."""
+    return store_grades(Catalog(spark, data_dir), scratch_dir(spark, "graded-predictions"))["user_predictions"]

@@ -90,6 +90,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
+_LOCAL_STORE: list[str] = []
+
+
+def model_store(spark: SparkSession) -> str:
+    """The folder that trained models are kept in, so that later jobs over the same data reuse them."""
+    if checkpoint_dir(spark):
+        return os.path.join(checkpoint_dir(spark), "matchday-models")
+    if not _LOCAL_STORE:
+        _LOCAL_STORE.append(scratch_dir(spark, "models"))
+    return _LOCAL_STORE[0]
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder for files a job writes and reads back (exports, model bundles).
 

@@ -51,12 +51,15 @@ def check_schema(spark: SparkSession, root: str, name: str) -> None:
 
 
 class Catalog:
-    """Lazy, typed access to the tables of one snapshot folder."""
+    """Lazy, typed access to the tables of one snapshot folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables given as ``newer`` take the place of the folder's, such as those published since.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, newer: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(newer or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_DDL:

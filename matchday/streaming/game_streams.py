@@ -248,10 +248,7 @@ def stream_grade_submissions(spark: SparkSession, data_dir: str, work_dir: str,
             "request_id", F.col("predicted_points").alias("mp"),
             F.col("predicted_position").alias("mpos"))
         s = s.join(pred, "request_id")
-        s_ok = F.coalesce((F.col("mp") > 0)
-                          & (F.abs(F.col("predicted_points") - F.col("mp")) / F.col("mp") <= 0.05)
-                          & (F.abs(F.col("predicted_position") - F.col("mpos")) <= 1),
-                          F.lit(False))
+        s_ok = metrics.season_guess_is_right(*map(F.col, ("predicted_points", "predicted_position", "mp", "mpos")))
         s = s.select("request_id", F.lit("season_prediction").alias("kind"), "user_id",
                      s_ok.alias("is_correct"), s_ok.cast("int").alias("points_earned"))
         m.unionByName(s).write.mode("overwrite").parquet(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root
-from matchday.operators import models
+from matchday.operators import metrics, models
 from matchday.plans import training as T
 
 
@@ -79,7 +79,7 @@ def test_season_grading_rule(spark):
     # Model (80, 3): guesses (84, 4), (85, 3), (80, 5) earn 1, 0, 0 points.
     df = spark.createDataFrame([(1, 84, 4), (2, 85, 3), (3, 80, 5), (4, 0, 3)],
                                "id int, gp int, gpos int")
-    mp, mpos = F.lit(80.0), F.lit(3.0)
-    ok = ((mp > 0) & (F.abs(F.col("gp") - mp) / mp <= 0.05) & (F.abs(F.col("gpos") - mpos) <= 1))
-    got = {r.id: r.ok for r in df.select("id", ok.alias("ok")).collect()}
+    right = lambda points: metrics.season_guess_is_right(F.col("gp"), F.col("gpos"), F.lit(points), F.lit(3.0))
+    got = {r.id: r.ok for r in df.select("id", right(80.0).alias("ok")).collect()}
     assert got == {1: True, 2: False, 3: False, 4: False}
+    assert not any(r.ok for r in df.select(right(0.0).alias("ok")).collect())
