@@ -186,8 +186,18 @@ def _links_named(name: Column, kind: str, require_id: bool) -> Column:
     return matches
 
 
+def table_rows_with_links(pages: DataFrame, pattern: str, fallback: str) -> DataFrame:
+    """Rows of each page's chosen table: their cells by column name and their own links."""
+    return _rows_with_cells(page_tables(pages, pattern, fallback))
+
+
 def extract_standings(pages: DataFrame) -> DataFrame:
     """League-table rows of standings pages with each team's link, as raw text."""
+    return standings_rows(pages).drop("ranks")
+
+
+def standings_rows(pages: DataFrame) -> DataFrame:
+    """The rows of ``extract_standings``, with the texts of all columns that may hold the position."""
     t = page_tables(pages, "standings", "contains:Squad")
     t = t.withColumn("team_col", F.try_element_at(
         F.filter("headers", lambda h: h.contains("Squad") | h.contains("Team")), F.lit(1)))
@@ -203,7 +213,7 @@ def extract_standings(pages: DataFrame) -> DataFrame:
           .when(F.array_contains("headers", "Position"), _cell("Position")))
     return rows.select(
         "page_id", "row_index", "team_name", link_url.alias("team_url"),
-        sid.alias("team_source_id"), rk.alias("rk"),
+        sid.alias("team_source_id"), rk.alias("rk"), F.array(*map(_column_if_present, ("Rk", "Pos", "Position"))).alias("ranks"),
         *[_column_if_present(c).alias(c.lower()) for c in ("W", "D", "L", "GF", "GA", "GD")],
         _column_if_present("Pts").alias("pts"))
 

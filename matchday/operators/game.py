@@ -58,6 +58,30 @@ def rank_leaderboard(board: DataFrame) -> DataFrame:
             .withColumn("tie_rank", F.col("tie_rank").cast("int")))
 
 
+def board_snapshot(users: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The stored form of the leaderboard: every user's statistics, with a rank for those who have predicted."""
+    ranks = leaderboard_rank(users, predictions).select("user_id", F.col("row_rank").alias("rank"))
+    return (user_stats(users, predictions).join(users.select("user_id", "username"), "user_id").join(ranks, "user_id", "left")
+            .select("user_id", "username", *STAT_COLUMNS, "rank", F.now().cast("timestamp_ntz").alias("updated_at")))
+
+
+def refreshed_leaderboard(users: DataFrame, opened: DataFrame, predictions: DataFrame, board: DataFrame) -> DataFrame:
+    """The next leaderboard, with each user's ``previous_rank`` and the points gained since it was stored.
+
+    It has the users with a stored row or prediction, and those just ``opened``. Statistics are counted
+    anew from the predictions. All rows are ranked by points, then by user_id.
+    """
+    old = board.select("user_id", F.col("username").alias("shown"), F.col("rank").alias("previous_rank"),
+                       F.col("total_points").alias("old_points"), F.lit(True).alias("listed"))
+    everyone = users.select("user_id", "username", F.lit(False).alias("new")).unionByName(
+        opened.select("user_id", "username", F.lit(True).alias("new")))
+    rows = user_stats(everyone, predictions).join(everyone, "user_id").join(old, "user_id", "left").where(
+        F.col("new") | F.col("listed") | (F.col("total_predictions") > 0))
+    ranked = global_row_number(rows, [("total_points", False), ("user_id", True)], "rank")
+    return ranked.select("user_id", F.coalesce("shown", "username").alias("username"), *STAT_COLUMNS, F.col("rank").cast("int").alias("rank"),
+                         "previous_rank", (F.col("total_points") - F.coalesce("old_points", F.lit(0))).alias("points_gained"))
+
+
 def leaderboard_rank(users: DataFrame, predictions: DataFrame) -> DataFrame:
     ranked = rank_leaderboard(leaderboard(users, predictions))
     return ranked.select("user_id", "total_points", "row_rank", "tie_rank")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import game, requests, standings
+from matchday.operators import game, requests, standings, submissions
 from matchday.plans.modeling import REQUESTS_ONCE_SQL
+from matchday.session import materialize, scratch_dir
+from matchday.sources.publish import lost_rows, publish, repeated_keys
 from matchday.sources.tables import Catalog
 
 # ---------------------------------------------------------------- user statistics
@@ -89,6 +92,31 @@ FROM user_leaderboard
 """
 
 
+def publish_leaderboard(c: Catalog, out_dir: str) -> dict[str, DataFrame]:
+    """Publish the users with all accepted sign-ups, and the leaderboard brought up to date."""
+    new, _ = submissions.register_users(c.requests(), c.users)
+    opened, _ = submissions.new_user_rows(new)
+    opened = materialize(opened)
+
+    def faults(stored: dict[str, DataFrame]) -> Iterator[str]:
+        if lost := lost_rows(c.users, stored["users"]):
+            yield f"{lost} users are lost or changed"
+        if repeated := repeated_keys(stored["users"], "user_id"):
+            yield f"{repeated} user ids are repeated"
+        ranks = stored["user_leaderboard"].agg(F.count("*"), F.count_distinct("rank"), F.max("rank")).first()
+        if len({ranks[0], ranks[1], ranks[2] or 0}) > 1:
+            yield "leaderboard ranks have gaps or repeats"
+
+    return publish(c.spark, out_dir, {
+        "users": c.users.unionByName(opened),
+        "user_leaderboard": game.refreshed_leaderboard(c.users, opened, c.user_predictions, c.user_leaderboard)}, faults)
+
+
+def refresh_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard with new sign-ups and current points, and how far each user moved."""
+    return publish_leaderboard(Catalog(spark, data_dir), scratch_dir(spark, "leaderboard"))["user_leaderboard"]
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's profile with counts, accuracy and leaderboard rank."""
     c = Catalog(spark, data_dir)

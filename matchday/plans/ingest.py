@@ -33,7 +33,7 @@ def extract_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed standings rows with position and a team key."""
-    return clean.clean_standings(extract_standings(spark, data_dir))
+    return clean.clean_standings(extract.standings_rows(Catalog(spark, data_dir).web_pages))
 
 
 def extract_squads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
     labels = seasons.join(refreshed, "season_id", "left_semi").select("season_id", "year")
 
     # Teams: merge standings teams by site id (name refreshed), new ones get ids.
-    standings = clean.clean_standings(extract.extract_standings(pages)).join(comps, "page_id")
+    standings = clean.clean_standings(extract.standings_rows(pages)).join(comps, "page_id")
     standings = standings.join(pages.select("page_id", "fetched_at"), "page_id")
     order = F.struct("fetched_at", "page_id", "row_index")
     seen = standings.groupBy(F.col("team_key").alias("source_id")).agg(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import game, submissions
+from matchday.operators import clean, extract, feed, game, ingest, submissions
+from matchday.session import materialize
 from matchday.sources.tables import Catalog
 
 
@@ -39,6 +40,15 @@ def rejected_follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.rejected_follow_events(c.requests(), c.teams, c.players)
 
 
+def fan_updates_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results and goals of the teams and players each fan follows, since they followed them."""
+    c = Catalog(spark, data_dir)
+    resolved, _ = ingest.resolve_team_names(clean.clean_fixtures(extract.extract_fixtures(c.web_pages)), c.teams)
+    return feed.fan_updates_feed(
+        submissions.apply_follow_events(c.requests(), c.teams, c.players), materialize(feed.played_matches(resolved, c.web_pages)),
+        extract.extract_goals(c.web_pages), c.players)
+
+
 def followed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams and players each user follows, with names."""
     c = Catalog(spark, data_dir)

@@ -40,11 +40,11 @@ def season_training_rows(c: Catalog) -> DataFrame:
 def _trained(rows: DataFrame, kind: str, fit: Callable[[DataFrame], models.Bundle]) -> models.Bundle:
     """The stored bundle that was trained on exactly these rows; without one, train and store it first.
 
-    Scores always come from the bundle as reloaded. Its name is a fingerprint of the rows, so changed
-    data trains a new model, and every job over the same data shares one.
+    Scores always come from the bundle as reloaded. Its name is a fingerprint of the rows and settings, so
+    changed data trains a new model, and every job over the same data shares one.
     """
     spark = rows.sparkSession
-    h = F.xxhash64(*sorted(rows.columns))
+    h = F.xxhash64(F.lit(repr(models.BOOSTING)), *sorted(rows.columns))
     mark = rows.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(1 << 31)))).first()
     store = os.path.join(model_store(spark), f"{kind}-" + "-".join(f"{m or 0:x}" for m in mark))
     key = (spark.sparkContext.applicationId, store)
@@ -217,8 +217,7 @@ def _snapshot_faults(before: DataFrame, new: int) -> Callable[[dict[str, DataFra
             yield f"{grown} predictions were added instead of {new}"
         if repeated := repeated_keys(after, "prediction_id"):
             yield f"{repeated} prediction ids are repeated"
-        totals = game.prediction_totals(after).join(board.select("user_id"), "user_id", "left_semi")
-        if wrong := lost_rows(totals, board) or board.count() - totals.count():
+        if wrong := lost_rows(game.user_stats(board, after), board):
             yield f"{wrong} leaderboard rows disagree with the predictions"
     return faults
 
@@ -235,7 +234,7 @@ def store_grades(c: Catalog, out_dir: str) -> dict[str, DataFrame]:
     new = materialize(stored_prediction_rows(graded_match_submissions(c, accepted), graded_season_submissions(c, accepted),
                                              seasons, c.user_predictions))
     after = c.user_predictions.unionByName(new)
-    board = game.rank_leaderboard(game.leaderboard(c.users, after)).drop("tie_rank").withColumnRenamed("row_rank", "rank")
+    board = game.board_snapshot(c.users, after)
     return publish(c.spark, out_dir, {"user_predictions": after, "seasons": seasons, "user_leaderboard": board},
                    _snapshot_faults(c.user_predictions, accepted.count()))
 
