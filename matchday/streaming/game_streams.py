@@ -1,12 +1,16 @@
 """The prediction game as Structured Streaming queries over the request log.
 
-Requests are read as a file stream, redelivered copies are dropped within a
-watermark on the server's receive time, and the order-dependent rules decide
-each micro-batch with the batch operators, so one key's requests are spread
-over tasks. What earlier batches decided is where the next one starts:
+Requests are read as a file stream, and the order-dependent rules decide each
+micro-batch with the batch operators, so one key's requests are spread over
+tasks. Every request counts once, however late it or a copy of it arrives: a
+batch leaves out what earlier ones decided for the same times. What they
+decided is where the next one starts:
 
 * cooldown: per (user, prediction type) the last accepted time, or that of
-  the latest stored prediction;
+  the latest stored prediction. Only those of the 24 hours before the batch's
+  oldest request can refuse anything, so no older decision is read again. A
+  late request never changes a decision: it is refused if an attempt less than
+  24 hours before it, or any later one, has been accepted;
 * follows: per (user, target) the last accepted action;
 * leaderboard: a streaming aggregate of user totals whose ranks are
   rewritten per micro-batch in ``foreachBatch`` (replay-safe: each batch
@@ -32,20 +36,33 @@ from matchday.sources.schemas import table_schema
 from matchday.sources.tables import stream_path, table_path
 
 COOLDOWN_HOURS = 24
-# Redelivered copies of a request carry the same receive time; copies are
-# dropped while they are within this delay of the newest receive time seen.
-DEDUP_DELAY = "2 hours"
 
 
 def request_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """The request log as a stream with copies of a request_id dropped."""
+    """The request log as a stream, copies of requests included."""
     reader = spark.readStream.schema(table_schema("api_requests"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(stream_path(data_dir, "api_requests"))
-    return (stream.withColumn("event_time", F.col("received_at").cast("timestamp"))
-            .withWatermark("event_time", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+    return reader.parquet(stream_path(data_dir, "api_requests"))
+
+
+def _times(rows: DataFrame, time: str) -> tuple:
+    """The oldest and the newest time of a batch."""
+    return tuple(rows.agg(F.min(time), F.max(time)).first())
+
+
+def undecided(rows: DataFrame, time: str, batch_id: int, log_dir: str, log_schema: str) -> DataFrame:
+    """The batch's requests that no earlier batch has in its log, each once.
+
+    A copy has the time of its original, so only the log's rows of the batch's times are read.
+    """
+    rows = rows.dropDuplicates(["request_id"])
+    first, last = _times(rows, time)
+    if not batch_id or first is None:
+        return rows
+    log = rows.sparkSession.read.schema(log_schema).parquet(log_dir).where(
+        (F.col("batch") < batch_id) & F.col(time).between(first, last))
+    return rows.join(log.select("request_id"), "request_id", "left_anti")
 
 
 # ---------------------------------------------------------------- cooldown
@@ -55,26 +72,29 @@ COOLDOWN_OUT = "request_id long, user_id long, prediction_type string, accepted
 COOLDOWN_LOG = COOLDOWN_OUT + ", received_at timestamp_ntz, batch int"
 
 
-def prediction_attempt_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Valid prediction attempts as they arrive, with their predictions."""
-    reqs = request_stream(spark, data_dir, max_files)
-    teams, players, matches = (spark.read.schema(table_schema(t)).parquet(table_path(data_dir, t))
-                               for t in ("teams", "players", "matches"))
-    return submissions.prediction_attempts(reqs, teams, players, matches).select(
-        "request_id", *COOLDOWN_KEYS, "received_at", "kind", "match", "season")
+def attempts_of(data_dir: str) -> Callable[[DataFrame], DataFrame]:
+    """A function from a batch of requests to its valid prediction attempts."""
+    def attempts(batch: DataFrame) -> DataFrame:
+        teams, players, matches = (batch.sparkSession.read.schema(table_schema(t)).parquet(table_path(data_dir, t))
+                                   for t in ("teams", "players", "matches"))
+        return submissions.prediction_attempts(batch, teams, players, matches).select(
+            "request_id", *COOLDOWN_KEYS, "received_at", "kind", "match", "season")
+    return attempts
 
 
 def decide_cooldown(attempts: DataFrame, batch_id: int, predictions: DataFrame, log_dir: str) -> DataFrame:
     """Judge a batch of attempts and write the decisions to a folder of its own under ``log_dir``.
 
-    The clocks start at the stored predictions and at what earlier batches
-    accepted. A batch that runs again replaces its folder. Returns the decisions.
+    A batch that runs again replaces its folder. Returns the decisions.
     """
     spark = attempts.sparkSession
-    seeds = submissions.cooldown_seeds(predictions)
+    attempts = materialize(undecided(attempts, "received_at", batch_id, log_dir, COOLDOWN_LOG))
+    oldest, _ = _times(attempts, "received_at")
+    since = F.lit(oldest) - F.expr(f"INTERVAL {COOLDOWN_HOURS} HOURS")
+    seeds = submissions.cooldown_seeds(predictions.where(F.col("created_at") > since))
     if batch_id:
         earlier = spark.read.schema(COOLDOWN_LOG).parquet(log_dir).where(
-            (F.col("batch") < batch_id) & F.col("accepted"))
+            (F.col("received_at") > since) & (F.col("batch") < batch_id) & F.col("accepted"))
         seeds = seeds.unionByName(earlier.select(*COOLDOWN_KEYS, F.col("received_at").alias("clock")))
         seeds = seeds.groupBy(*COOLDOWN_KEYS).agg(F.max("clock").alias("clock"))
     decided = cooldown.cooldown_chain(
@@ -86,15 +106,16 @@ def decide_cooldown(attempts: DataFrame, batch_id: int, predictions: DataFrame,
     return spark.read.schema(COOLDOWN_LOG).parquet(out).drop("batch")
 
 
-def run_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Hand all available input to ``handle``, each micro-batch computed once."""
+def run_batches(requests: DataFrame, events: Callable[[DataFrame], DataFrame],
+                handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand the ``events`` of all available requests to ``handle``, each micro-batch computed once."""
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
+        rows = materialize(events(batch))
         handle(rows, batch_id)
         rows.unpersist()
 
-    q = (df.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
+    q = (requests.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -105,7 +126,8 @@ def stream_cooldown(spark: SparkSession, data_dir: str, work_dir: str,
     out = os.path.join(work_dir, "cooldown")
     preds = spark.read.schema(table_schema("user_predictions")).parquet(
         table_path(data_dir, "user_predictions"))
-    run_batches(prediction_attempt_stream(spark, data_dir, max_files).drop("kind", "match", "season"),
+    run_batches(request_stream(spark, data_dir, max_files),
+                lambda batch: attempts_of(data_dir)(batch).drop("kind", "match", "season"),
                 lambda batch, batch_id: decide_cooldown(batch, batch_id, preds, out),
                 os.path.join(work_dir, "_checkpoints", "cooldown"))
     return spark.read.schema(COOLDOWN_LOG).parquet(out).drop("received_at", "batch")
@@ -133,6 +155,7 @@ def stream_follow_state(spark: SparkSession, data_dir: str, work_dir: str,
                       for t in ("teams", "players"))
 
     def decide(batch: DataFrame, batch_id: int) -> None:
+        batch = undecided(batch, "at", batch_id, out, FOLLOW_LOG)
         before = None
         if batch_id:
             log = batch.sparkSession.read.schema(FOLLOW_LOG).parquet(out)
@@ -140,7 +163,7 @@ def stream_follow_state(spark: SparkSession, data_dir: str, work_dir: str,
         sequential.follow_replay(batch, before).write.mode("overwrite").parquet(
             os.path.join(out, f"batch={batch_id}"))
 
-    run_batches(submissions.follow_events(request_stream(spark, data_dir, max_files), teams, players),
+    run_batches(request_stream(spark, data_dir, max_files), lambda batch: submissions.follow_events(batch, teams, players),
                 decide, os.path.join(work_dir, "_checkpoints", "follows"))
     last = _last_follow_actions(spark.read.schema(FOLLOW_LOG).parquet(out))
     return last.where(F.col("last") == "follow").drop("last")
@@ -259,7 +282,7 @@ def stream_grade_submissions(spark: SparkSession, data_dir: str, work_dir: str,
         board = game.rank_leaderboard(game.leaderboard(users, preds))
         board.write.mode("overwrite").parquet(os.path.join(board_root, f"batch={batch_id}"))
 
-    run_batches(prediction_attempt_stream(spark, data_dir, max_files), grade,
+    run_batches(request_stream(spark, data_dir, max_files), attempts_of(data_dir), grade,
                 os.path.join(work_dir, "_checkpoints", "grading"))
     return spark.read.schema(GRADED_OUT + ", batch int").parquet(graded_root).drop("batch")
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import data_root
+from matchday.operators import submissions
 from matchday.plans import game as G
 from matchday.plans import submissions as P
 from matchday.sources.tables import Catalog
@@ -34,7 +36,7 @@ def test_stream_follows_equal_batch(spark, scratch_dir):
 
 
 def test_stream_decisions_continue_over_batches(spark, scratch_dir):
-    """A log in two files, one for each batch. Only the removal of copies keeps state, so no task folds a key."""
+    """A log in two files, one for each batch."""
     folder, split = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, "split")
     log = os.path.join(split, "api_requests.parquet")
     os.makedirs(log)
@@ -53,9 +55,19 @@ def test_stream_decisions_continue_over_batches(spark, scratch_dir):
     stream = S.stream_cooldown(spark, split, work, max_files=1)
     assert _rows(stream) == _rows(P.apply_cooldown(spark, folder).select(*stream.columns))
     assert _rows(S.stream_follow_state(spark, split, work, max_files=1)) == _rows(P.apply_follow_events(spark, folder))
-    for query, readers in (("cooldown", 2), ("follows", 1)):  # the cooldown reads match and season requests apart
-        states = os.listdir(os.path.join(work, "_checkpoints", query, "state"))
-        assert sum(n.isdigit() for n in states) == readers
+    # The newer half first: late requests are decided too, and no two accepted ones lie within 24 hours.
+    for k in range(2):
+        os.utime(os.path.join(log, f"half{k}.parquet"), (1_000_000 - k, 1_000_000 - k))
+    late = S.stream_cooldown(spark, split, os.path.join(scratch_dir, "late-work"), max_files=1)
+    assert {r.request_id for r in late.collect()} == {r.request_id for r in stream.collect()}
+    times = late.where("accepted").join(source.select("request_id", "received_at").distinct(), "request_id")
+    before = F.lag("received_at").over(Window.partitionBy("user_id", "prediction_type").orderBy("received_at"))
+    assert times.select((F.col("received_at") - before).alias("gap")).where("gap < INTERVAL 24 HOURS").count() == 0
+    follows = os.path.join(scratch_dir, "late-follows")
+    S.stream_follow_state(spark, split, follows, max_files=1)
+    decided = spark.read.parquet(os.path.join(follows, "follows"))
+    c = Catalog(spark, folder)
+    assert decided.count() == submissions.follow_events(c.requests(), c.teams, c.players).count()
 
 
 def test_stream_leaderboard_equals_batch(spark, scratch_dir):
