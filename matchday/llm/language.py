@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from matchday.llm.sampling import sample_texts
 from matchday.llm.words import LETTERS, sliced, split_words
 
+#: Bytes of text whose words are labelled together; their tables and states take many times as much.
+SLICE_BYTES = 2 << 20
 UNKNOWN = "und"
 PIECE = 24
 GATES = 3
@@ -96,7 +98,7 @@ class LanguageModel:
         score = np.exp(score - score.max(axis=2, keepdims=True))
         return score / score.sum(axis=2, keepdims=True), state
 
-    def pooled(self, table: np.ndarray, block: int = 8192) -> np.ndarray:
+    def pooled(self, table: np.ndarray, block: int = 2048) -> np.ndarray:
         """For each word, the sum of its positions' probabilities."""
         size = np.count_nonzero(table, axis=1)
         out = np.zeros((len(table), len(self.languages)))
@@ -169,7 +171,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in sliced(batches, text):
+        for batch in sliced(batches, text, SLICE_BYTES):
             docs, words, keys, tables, count = [], [], [np.zeros(0, np.uint64)], [np.zeros((0, PIECE), np.uint8)], 0
             for doc, word, key, table in word_table(batch.column(batch.schema.get_field_index(text))):
                 docs.append(doc)
