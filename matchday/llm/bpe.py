@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from matchday.llm.words import chunks, sliced, text_bytes
 
 NEVER = np.iinfo(np.int64).max
-CACHED_WORDS = 150_000
+CACHED_WORDS = 60_000
 LOCKSTEP_CELLS = 1 << 20
 WORD_FILE = "word_bpe_49k.json"
 

@@ -21,7 +21,7 @@ from matchday.llm.sampling import sample_texts
 from matchday.llm.words import LETTERS, sliced, split_words
 
 #: Bytes of text whose words are labelled together; their tables and states take many times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 UNKNOWN = "und"
 PIECE = 24
 GATES = 3

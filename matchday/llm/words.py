@@ -84,11 +84,15 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
 
 
 def sliced(batches: Iterator[pa.RecordBatch], name: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `size` bytes of the text or binary column `name`."""
+    """The same rows in batches of about `size` bytes of the text or binary column `name`.
+
+    After the last one, Arrow gives back memory that it holds in reserve, as the next task may run elsewhere.
+    """
     for batch in batches:
         length = pc.binary_length(batch.column(batch.schema.get_field_index(name))).fill_null(0)
         for first, last in chunks(np.concatenate([[0], np.cumsum(length.to_numpy(zero_copy_only=False), dtype=np.int64)]), size):
             yield batch.slice(first, last - first)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(column: pa.Array, kind: np.ndarray = ALNUM, longest: int | None = None) -> Iterator[Words]:
