@@ -56,14 +56,17 @@ def new_ids(accepted: DataFrame, teams: DataFrame, players: DataFrame) -> DataFr
 
 
 def _lifetimes(accepted: DataFrame, made: DataFrame, teams: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
-    """When each team, player and match appears and vanishes, as numbers of requests; stored rows appear at 0."""
+    """When each team, player and match appears and vanishes, as numbers of requests; stored rows appear at 0.
+
+    A match vanishes with either of its teams, if ``matches`` tells them.
+    """
     gone = (accepted.where(F.col("kind") == "admin_delete").groupBy(F.col("entity").alias("target"), F.col("entity_id").alias("id"))
             .agg(F.min("n").alias("death")))
     team_gone = gone.where(F.col("target") == "team").select(F.col("id").alias("team_id"), "death")
-    with_team = reduce(DataFrame.unionByName, [
-        matches.select(F.lit("match").alias("target"), F.col("match_id").alias("id"), F.col(side).alias("team_id"))
-        .join(team_gone, "team_id").drop("team_id") for side in ("home_team_id", "away_team_id")])
-    death = gone.unionByName(with_team).groupBy("target", "id").agg(F.min("death").alias("death"))
+    with_team = [matches.select(F.lit("match").alias("target"), F.col("match_id").alias("id"), F.col(side).alias("team_id"))
+                 .join(team_gone, "team_id").drop("team_id")
+                 for side in ("home_team_id", "away_team_id") if side in matches.columns]
+    death = reduce(DataFrame.unionByName, with_team, gone).groupBy("target", "id").agg(F.min("death").alias("death"))
     born = rq.existing_keys(teams, players, matches).withColumn("birth", F.lit(0).cast("bigint")).unionByName(
         made.select(F.col("entity").alias("target"), F.col("new_id").alias("id"), F.col("n").alias("birth")))
     return born.join(death, ["target", "id"], "left")

@@ -27,9 +27,8 @@ def test_dedupe_is_idempotent(spark, folder):
 def test_cascade_leaves_no_orphans(spark, folder, scratch_dir):
     root = os.path.join(data_root(), folder)
     out = os.path.join(scratch_dir, f"cascade-{folder}")
-    paths = MP.cascade_delete_snapshot(spark, root, out)
-    nxt = {n: spark.read.parquet(p) for n, p in paths.items()}
     c = Catalog(spark, root)
+    nxt = MP.publish_cascade(c, out)
     targets = maintenance.delete_targets(c.requests(), c.teams, c.players, c.matches).collect()
     assert targets, "the log holds admin deletes"
     teams, players, matches = (nxt["teams"].select("team_id"), nxt["players"].select("player_id"),
