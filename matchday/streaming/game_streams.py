@@ -253,7 +253,7 @@ def stream_grade_submissions(spark: SparkSession, data_dir: str, work_dir: str,
 
     def grade(batch: DataFrame, batch_id: int) -> None:
         decided = decide_cooldown(batch, batch_id, stored, os.path.join(work_dir, "graded_cooldown"))
-        acc = batch.join(decided.where(F.col("accepted")).select("request_id"), "request_id", "left_semi").select(
+        acc = batch.dropDuplicates(["request_id"]).join(decided.where(F.col("accepted")).select("request_id"), "request_id", "left_semi").select(
             "request_id", "user_id", F.col("received_at").cast("timestamp").alias("received_at"),
             "kind", "match", "season")
         m = features.match_request_frame(acc.where(F.col("kind") == "match_prediction")

@@ -17,6 +17,7 @@ from matchday.plans import training
 from matchday.sources.publish import CheckFailed, publish, published
 from matchday.sources.schemas import table_schema
 from matchday.sources.tables import Catalog, check_schema
+from matchday.streaming import game_streams
 
 DAY = dt.datetime(2026, 9, 1)
 
@@ -70,6 +71,15 @@ def test_grades_are_stored_once(spark, folder, quick_models):
     assert again["user_predictions"].count() == len(after)
 
 
+def test_streamed_grades_equal_the_batch(spark, folder, quick_models):
+    c = Catalog(spark, os.path.join(data_root(), "sf0.001"))
+    graded = game_streams.stream_grade_submissions(spark, c.root, folder, training.match_bundle(c), training.season_bundle(c))
+    batch = training.grade_match_predictions(spark, c.root).unionByName(
+        training.grade_season_predictions(spark, c.root), allowMissingColumns=True)
+    rows = lambda df: sorted(tuple(r) for r in df.select("request_id", "user_id", "points_earned").collect())
+    assert rows(graded) == rows(batch)
+
+
 def test_changed_data_trains_another_model(spark, quick_models):
     c = Catalog(spark, os.path.join(data_root(), "sf0.001"))
     first = training.season_bundle(c)
