@@ -1,17 +1,16 @@
 """The main text of web pages, found by composite text density.
 
-A node's density is its characters outside links for each tag inside it. The node whose children have
-the largest sum of densities holds the main text. The thinnest node on its path from the body sets a
-threshold, and every part beside the path that is as dense belongs to the text too, as do paragraphs,
-headlines and bare text there, which may be short. An article element sets no border. Page furniture that
-its tag or its class names is taken out before, as it may be as dense as a short article. A name marks
-furniture only on pages where all that it names is a small share of the text.
+Page furniture that its tag or its class names is taken out first, however long it is. It stays only where
+it holds the article itself: a form around the whole page, or a page that is nothing but widgets. A node's
+density is its characters outside links for each tag inside it. The node whose children have the largest sum
+of densities holds the main text. Everything beside it in the same article belongs to the text too. Further
+out on its path from the body, a part must be as dense as the thinnest node of the path, or be a paragraph,
+a headline or bare text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
@@ -38,9 +37,14 @@ COMMENTS = frozenset("comment comments disqus".split())
 #: Words that turn a name into a statement about the element: `has-sidebar` is no sidebar.
 STATES = frozenset("has with without no is open closed enabled disabled".split())
 HEADINGS = frozenset("h1 h2 h3".split())
-#: Furniture of one name holds at most this share of a page's text or, beside an article with a headline, so few characters.
-SMALL = 1 / 3
-FEW = 300
+#: Elements that mark an article.
+ARTICLES = frozenset("article main".split())
+#: Names of headers: with a headline inside an article, they belong to it.
+HEADERS = frozenset("banner header masthead".split())
+#: Names of link lists: mostly unlinked text inside an article, such as a list of dishes, belongs to it.
+LINK_LISTS = frozenset("breadcrumb breadcrumbs menu nav navbar navigation toolbar".split())
+#: A form that holds one of these is wrapped around the page.
+PAGE_PARTS = frozenset("article aside footer h1 header main nav".split())
 #: An element of the key ends open elements of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -50,12 +54,12 @@ _LISTS = frozenset("ul ol dl table select article section div body".split())
 class Node:
     """An element with its parts in page order: texts and further nodes."""
 
-    __slots__ = ("tag", "names", "parts", "up", "chars", "tags", "total", "headed", "thin")
+    __slots__ = ("tag", "names", "parts", "up", "chars", "linked", "tags", "total", "headed", "thin")
 
     def __init__(self, tag: str, names: frozenset[str], up: Node | None):
         self.tag, self.names, self.up = tag, names, up
         self.parts: list[str | Node] = []
-        self.chars, self.tags, self.total, self.headed = 0, 1, 0.0, False
+        self.chars, self.linked, self.tags, self.total, self.headed = 0, 0, 1, 0.0, False
         self.thin = 0.0
 
     @property
@@ -119,18 +123,22 @@ def _in_order(root: Node) -> list[Node]:
 
 
 def _measure(root: Node) -> list[Node]:
-    """Count tags, characters outside links and densities below every node; returns the nodes, parents first."""
-    nodes, linked = _in_order(root), set()
+    """Count tags, characters in and outside links and densities below every node; returns the nodes, parents first."""
+    nodes, links = _in_order(root), set()
     for node in nodes:
-        node.chars, node.tags, node.total, node.headed = 0, 1, 0.0, False
-        if node.tag == "a" or id(node.up) in linked:
-            linked.add(id(node))
+        node.chars, node.linked, node.tags, node.total, node.headed = 0, 0, 1, 0.0, False
+        if node.tag == "a" or id(node.up) in links:
+            links.add(id(node))
     for node in reversed(nodes):
-        if id(node) not in linked:
-            node.chars += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
-        node.headed |= node.tag in HEADINGS and node.chars > 0
+        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        if id(node) in links:
+            node.linked += own
+        else:
+            node.chars += own
+        node.headed |= node.tag in HEADINGS and node.chars + node.linked > 0
         if node.up:
             node.up.chars += node.chars
+            node.up.linked += node.linked
             node.up.tags += node.tags
             node.up.total += node.density
             node.up.headed |= node.headed
@@ -142,30 +150,53 @@ def _keep(nodes: list[Node], wanted: Callable[[Node], bool]) -> None:
         node.parts = [p for p in node.parts if isinstance(p, str) or wanted(p)]
 
 
+def _unwrap_forms(nodes: list[Node]) -> None:
+    """Forms around a whole page are no furniture."""
+    around = set()
+    for node in reversed(nodes):
+        if node.up and (node.tag in PAGE_PARTS or id(node) in around):
+            around.add(id(node.up))
+        if node.tag == "form" and id(node) in around:
+            node.names -= {"form"}
+
+
 def _strip_furniture(root: Node) -> None:
-    """Take out unread elements, comments and page furniture, but neither headlines nor the bulk of the text."""
-    _keep(_in_order(root), lambda p: p.tag not in UNREAD)
+    """Take out unread elements, comments and page furniture, but not what holds the article itself."""
+    nodes = _in_order(root)
+    _unwrap_forms(nodes)
+    _keep(nodes, lambda p: p.tag not in UNREAD)
     nodes = _measure(root)
-    _keep(nodes, lambda p: COMMENTS.isdisjoint(p.names) or p.tag == "body" or _is_all(p, root))
-    nodes, held = _measure(root), Counter()
-    most = SMALL * root.chars
-    if any(n.headed and n.tag in ("article", "main") for n in nodes):
-        most = max(most, FEW)
-    inside: dict[int, frozenset[str]] = {}
+    _keep(nodes, lambda p: COMMENTS.isdisjoint(p.names) or p.tag == "body" or p.chars == root.chars)
+    nodes = _measure(root)
+    marked = any(n.tag in ARTICLES and n.chars for n in nodes)
+    inside, depth = set(), {}
     for node in nodes:
-        above = inside.get(id(node.up), frozenset())
-        if node.chars > most or node.headed:
+        # Without an article element, all that lies deeper than the body's own parts may be the article.
+        if node.up and (id(node.up) in inside or (node.up.tag in ARTICLES if marked else
+                                                  node.up.up and node.up.tag != "body")):
+            inside.add(id(node))
+            if node.headed:
+                node.names -= HEADERS
+            if node.chars > node.linked:
+                node.names -= LINK_LISTS
+        if node.tag == "body":
             node.names = frozenset()
-        for name in node.names - above:
-            held[name] += node.chars
-        inside[id(node)] = above | node.names
-    small = {name for name, chars in held.items() if chars <= most}
-    _keep(nodes, lambda p: small.isdisjoint(p.names))
+        depth[id(node)] = depth.get(id(node.up), 0) + bool(node.names)
+    # The article stands where the fewest names enclose an article element or, without one, any text.
+    holders = [n for n in nodes if (n.tag in ARTICLES and n.chars if marked else
+                                    any(isinstance(p, str) and p.strip() for p in n.parts) and n.chars)]
+    least = min((depth[id(n)] for n in holders), default=0)
+    freed = set()
+    for node in holders if least else ():
+        while depth[id(node)] and depth[id(node)] <= least and id(node) not in freed:
+            freed.add(id(node))
+            node = node.up
+    _keep(nodes, lambda p: not p.names or id(p) in freed)
 
 
-def _is_all(node: Node, root: Node) -> bool:
-    """Whether no text that is worth reading stands outside `node`."""
-    return node.chars >= 0.95 * root.chars
+def densest(root: Node) -> Node:
+    """The node whose children have the largest sum of densities; the first one of equals."""
+    return max(_measure(root), key=lambda n: n.total if n.total else n.density)
 
 
 def main_parts(root: Node) -> list[str | Node]:
@@ -174,19 +205,20 @@ def main_parts(root: Node) -> list[str | Node]:
     for node in _measure(root):
         node.thin = node.density
     _strip_furniture(root)
-    nodes = _measure(root)
-    best = max(nodes, key=lambda n: n.total if n.total else n.density)
+    best = densest(root)
     path = [best]
     while path[-1].up:
         path.append(path[-1].up)
     least = min(n.thin for n in path)
+    # All parts up to the article's border, or beside the densest node if nothing marks the article.
+    border = max((k for k, n in enumerate(path) if n.tag in ARTICLES), default=0 if best.up is None or best.up.tag == "body" else 1)
     found: list[str | Node] = [best]
-    for inner, outer in zip(path, path[1:]):
+    for level, (inner, outer) in enumerate(zip(path, path[1:]), 1):
         at = next(k for k, p in enumerate(outer.parts) if p is inner)
-        dense = [isinstance(p, str) or p.chars > 0 and (p.density >= least or p.tag == "p" or p.tag in HEADINGS)
-                 for p in outer.parts]
-        found = ([p for p, d in zip(outer.parts[:at], dense) if d] + found
-                 + [p for p, d in zip(outer.parts[at + 1:], dense[at + 1:]) if d])
+        wanted = [isinstance(p, str) or level <= border and p.chars >= p.linked
+                  or p.chars > 0 and (p.density >= least or p.tag == "p" or p.tag in HEADINGS) for p in outer.parts]
+        found = ([p for p, w in zip(outer.parts[:at], wanted) if w] + found
+                 + [p for p, w in zip(outer.parts[at + 1:], wanted[at + 1:]) if w])
     return found
 
 
