@@ -25,8 +25,30 @@ from matchday.llm.words import chunks, sliced, text_bytes
 NEVER = np.iinfo(np.int64).max
 CACHED_WORDS = 150_000
 LOCKSTEP_CELLS = 1 << 20
+LONG_WORD = 1 << 12
 WORD_FILE = "word_bpe_49k.json"
 
+#: Letters and digits that Unicode 16 has and 15.1 has not, as code points.
+NEWER_LETTERS_AND_DIGITS = """
+1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D40-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B 1138E 11390-113B5
+113B7 113D1 113D3 116D0-116E3 11BC0-11BE0 11BF0-11BF9 13460-143FA 16100-1611D 16130-16139 16D40-16D6C 16D70-16D79
+18CFF 1CCF0-1CCF9 1E5D0-1E5ED 1E5F0-1E5FA
+"""
+#: Capitals newer than Unicode 15.1, each range with the small letter of its first one.
+NEWER_CAPITALS = """
+1C89=1C8A A7CB=264 A7CC=A7CD A7CE=A7CF A7D2=A7D3 A7D4=A7D5 A7DA=A7DB A7DC=19B 10D50-10D65=10D70 16EA0-16EB8=16EBB
+"""
+
+
+def _span(text: str) -> range:
+    first, _, last = text.partition("-")
+    return range(int(first, 16), int(last or first, 16) + 1)
+
+
+NEWER = frozenset(chr(c) for part in NEWER_LETTERS_AND_DIGITS.split() for c in _span(part))
+SMALL_LETTERS = {c: int(small, 16) + i for part in NEWER_CAPITALS.split() for capitals, small in [part.split("=")]
+                 for i, c in enumerate(_span(capitals))}
+
 
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -55,6 +77,7 @@ class Vocabulary:
         order = np.argsort(keys)
         self.pairs, self.ranks = keys[order], order.astype(np.int64)
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
+        self.rank_of = dict(zip(self.pairs.tolist(), self.ranks.tolist()))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of tokens; NEVER where the pair has none."""
@@ -68,8 +91,10 @@ def merge_words(words: list[bytes], vocab: Vocabulary) -> list[np.ndarray]:
     out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
     sizes = np.array([len(w) for w in words])
     levels = np.ceil(np.log2(np.maximum(sizes, 2))).astype(int)
-    for level in np.unique(levels):
-        chosen = np.flatnonzero(levels == level)
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        out[i] = _merge_alone(words[i], vocab)
+    for level in np.unique(levels[sizes <= LONG_WORD]):
+        chosen = np.flatnonzero((levels == level) & (sizes <= LONG_WORD))
         step = max(1, LOCKSTEP_CELLS >> int(level))
         for k in range(0, len(chosen), step):
             some = chosen[k:k + step]
@@ -133,6 +158,50 @@ def _merge_side_by_side(words: list[bytes], width: int, vocab: Vocabulary) -> li
     return np.split(flat, cuts)
 
 
+def _merge_alone(word: bytes, vocab: Vocabulary) -> np.ndarray:
+    """Merge one long word over the same kind of tree; an update ends where it changes no minimum."""
+    size = len(word)
+    width = 1 << (size - 1).bit_length()
+    start = vocab.inner[np.frombuffer(word, np.uint8)]
+    start[-1] = vocab.last[word[-1]]
+    rank = vocab.rank(start[:-1], start[1:])
+    levels = [np.full(width, NEVER)]
+    levels[0][:size - 1] = np.where(rank == NEVER, NEVER, rank * width + np.arange(size - 1))
+    while len(levels[-1]) > 1:
+        levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+    tree = [NEVER, *np.concatenate(levels[::-1]).tolist()]
+    token, after, before = start.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
+    merged, rank_of = vocab.merged.tolist(), vocab.rank_of
+
+    def put(leaf: int, value: int) -> None:
+        node = leaf + width
+        tree[node] = value
+        while node > 1:
+            other = tree[node ^ 1]
+            node >>= 1
+            least = value if value < other else other
+            if tree[node] == least:
+                return
+            tree[node] = value = least
+
+    def pair(left: int, right: int) -> int:
+        found = rank_of.get(token[left] << 32 | token[right])
+        return NEVER if found is None else found * width + left
+
+    while tree[1] != NEVER:
+        best, at = divmod(tree[1], width)
+        gone = after[at]
+        token[at], token[gone] = merged[best], -1
+        after[at] = follow = after[gone]
+        put(gone, NEVER)
+        if follow < size:
+            before[follow] = at
+        put(at, pair(at, follow) if follow < size else NEVER)
+        if before[at] >= 0:
+            put(before[at], pair(before[at], at))
+    return np.array([t for t in token if t >= 0], dtype=np.int64)
+
+
 class Encoder:
     """Encodes texts; remembers the tokens of words it has met, up to a bounded number of words."""
 
@@ -157,10 +226,12 @@ class Encoder:
         if text.isascii():
             return self.find(text.lower())
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        unassigned = [c for c in set(text) if unicodedata.category(c) == "Cn"]
-        if not unassigned:
+        newer = [c for c in set(text) if unicodedata.category(c) == "Cn"]
+        if not newer:
             return self.find(text)
-        # Newer Unicode versions may call these letters or digits; private characters never are.
+        text = text.translate(SMALL_LETTERS)
+        unassigned = [c for c in set(text) if unicodedata.category(c) == "Cn" and c not in NEWER]
+        # The regex module may know these as letters or digits of later versions; private characters never are.
         private = [chr(0xF0000 + i) for i in range(len(unassigned))]
         hide, show = str.maketrans(dict(zip(unassigned, private))), str.maketrans(dict(zip(private, unassigned)))
         return [w.translate(show) for w in self.find(text.translate(hide))]
