@@ -8,6 +8,8 @@ Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,28 @@ LOOSE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a
          r"[A-Za-z0-9+/_-]{24,}", 0, 24)
 BASE = tuple(PATTERNS)
 _SPAN = "array<struct<start:int,nth:int,kind:string,end:int,key:long>>"
+_BLOCK = 128
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, although `use` needs it several times."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _places(sizes: Column) -> Column:
+    """Where each part starts, given the parts' sizes. Arrays grow by copying, so they grow in blocks."""
+    def sums(of: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(of, start, lambda done, size: F.struct(
+            (done["at"] + size).alias("at"), F.concat(done["before"], F.array(done["at"])).alias("before")))
+
+    def joined(blocks: Column) -> Column:
+        firsts = sums(F.transform(blocks, lambda b: b["at"]))["before"]
+        return F.flatten(F.zip_with(blocks, firsts, lambda b, first: F.transform(b["before"], lambda at: at + first)))
+
+    blocks = lambda all_: F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(_BLOCK)),
+                                      lambda k: sums(F.slice(all_, k, F.lit(_BLOCK))))
+    return _with(sizes, lambda all_: _with(blocks(all_), joined))
 
 
 def _spans(text: Column, kind: str, nth: int, pattern: str, group: int, least: int) -> Column:
@@ -31,18 +55,18 @@ def _spans(text: Column, kind: str, nth: int, pattern: str, group: int, least: i
     whole, value = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
     parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
                          F.transform(whole, F.length).alias("size"), value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
-
-    def step(done: Column, part: Column) -> Column:
-        first = done["at"] + part["gap"]
-        last = first + part["size"]
-        span = F.struct(first.alias("start"), F.lit(nth).alias("nth"), F.lit(kind).alias("kind"), last.alias("end"),
-                        F.xxhash64(part["value"]).alias("key"))
-        return F.struct(F.coalesce(last, first).alias("at"), F.when(
-            F.length(part["value"]) >= least, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
-
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda x: x["found"])
-                  ).otherwise(F.array().cast(_SPAN))
+
+    def span(part: Column, at: Column) -> Column:
+        first = at + part["gap"]
+        return F.struct(first.alias("start"), F.lit(nth).alias("nth"), F.lit(kind).alias("kind"),
+                        (first + part["size"]).alias("end"), F.xxhash64(part["value"]).alias("key"))
+
+    def spans(parts: Column) -> Column:
+        places = _places(F.transform(parts, lambda p: p["gap"] + F.coalesce(p["size"], F.lit(0))))
+        found = F.zip_with(parts, places, lambda p, at: F.when(F.length(p["value"]) >= least, span(p, at)))
+        return F.filter(found, lambda s: s.isNotNull())
+
+    return F.when(text.rlike(pattern), _with(parts, spans).cast(_SPAN)).otherwise(F.array().cast(_SPAN))
 
 
 def find_secrets(df: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source",
