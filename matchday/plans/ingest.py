@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from matchday.functions.ordering import global_row_number
 from matchday.operators import clean, extract, ingest
 from matchday.session import materialize, scratch_dir
-from matchday.sources.tables import Catalog, read_table, table_path
+from matchday.sources.schemas import SEASON_FACTS
+from matchday.sources.tables import Catalog, read_table, table_path, write_by_season
 
 # ---------------------------------------------------------------- extraction
 
@@ -145,11 +147,12 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
     Reads pages and the current snapshot, keeps only each URL's latest fetch,
     skips empty, rate-limited and cut-short pages, and replaces the standings and
     matches of each season, and the lineups and goals of each match, that a
-    readable page covers; what no page covers stays as stored. Merges teams and players by site id and keeps existing ids
-    (new ones above the current maximum). Other seasons and the user tables
-    are untouched. Writes every football table to ``out_dir`` (matches
-    partitioned by season) plus the skipped pages and rejected fixtures, and
-    returns per refreshed table and season label the row count.
+    readable page covers; what no page covers stays as stored. Merges teams and
+    players by site id and keeps existing ids (new ones above the current
+    maximum). Other seasons and the user tables are untouched. Writes every
+    football table to ``out_dir``, the facts by season, and returns per refreshed
+    table and season label the row count. ``_skipped_pages`` and
+    ``_rejected_rows`` there tell why pages and rows were left out.
     """
     cur = {n: read_table(spark, snapshot_dir, n) for n in FOOTBALL_TABLES}
     pages, skipped = ingest.usable_pages(
@@ -162,7 +165,8 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
     labels = seasons.join(refreshed, "season_id", "left_semi").select("season_id", "year")
 
     # Teams: merge standings teams by site id (name refreshed), new ones get ids.
-    standings = clean.clean_standings(extract.standings_rows(pages)).join(comps, "page_id")
+    all_standings = clean.clean_standings(extract.standings_rows(pages))
+    standings = all_standings.join(comps, "page_id")
     standings = standings.join(pages.select("page_id", "fetched_at"), "page_id")
     order = F.struct("fetched_at", "page_id", "row_index")
     seen = standings.groupBy(F.col("team_key").alias("source_id")).agg(
@@ -201,7 +205,8 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
                                                 cur["players"]))
 
     # Matches of refreshed seasons from schedule pages.
-    fixtures = clean.clean_fixtures(extract.extract_fixtures(pages)).join(comps, "page_id")
+    all_fixtures = clean.clean_fixtures(extract.extract_fixtures(pages))
+    fixtures = all_fixtures.join(comps, "page_id")
     resolved, rejected = ingest.resolve_team_names(fixtures, teams)
     resolved = resolved.join(pages.select("page_id", "fetched_at"), "page_id")
     fx = resolved.groupBy("match_key").agg(F.max_by(F.struct(
@@ -223,7 +228,9 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
         "match_id", F.col("source_id").alias("match_source_id"), "home_team_id", "away_team_id")
 
     # Lineups and goals of those matches from the reports.
-    lu = ingest.resolve_players(extract.extract_lineups(pages), players).join(
+    named = materialize(extract.extract_lineups(pages))
+    scored = materialize(extract.extract_goals(pages))
+    lu = ingest.resolve_players(named, players).join(
         fresh_matches, "match_source_id")
     lu = lu.select("match_id", "player_id", "is_starter", "minutes_played",
                    F.when(F.col("side") == "home", F.col("home_team_id"))
@@ -237,8 +244,7 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
     lineups = (cur["match_lineups"].join(matches.select("match_id"), "match_id", "left_semi")
                .join(lu.select("match_id").distinct(), "match_id", "left_anti")
                .unionByName(lu.select(*cur["match_lineups"].columns)))
-    goals = ingest.attribute_goals(extract.extract_goals(pages), players,
-                                   matches.join(refreshed, "season_id", "left_semi"))
+    goals = ingest.attribute_goals(scored, players, matches.join(refreshed, "season_id", "left_semi"))
     # Repeated goals of a player in one minute keep their ids in order.
     one_of = ["match_id", "player_id", "minute"]
     nth = F.row_number().over(Window.partitionBy(*one_of).orderBy("event_id"))
@@ -260,13 +266,22 @@ def ingest_seasons_to(spark: SparkSession, pages_dir: str, snapshot_dir: str,
     out = {"leagues": cur["leagues"], "seasons": seasons, "teams": teams, "players": players,
            "team_seasons": team_seasons, "matches": matches, "match_lineups": lineups,
            "match_event": events}
+    seasons_of = matches.select("match_id", "season_id")
     for name, df in out.items():
-        writer = df.write.mode("errorifexists")
-        if name == "matches":
-            writer = writer.partitionBy("season_id")
-        writer.parquet(table_path(out_dir, name))
-    skipped.write.mode("errorifexists").parquet(os.path.join(out_dir, "_skipped_pages"))
-    rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "_rejected_fixtures"))
+        if name in SEASON_FACTS:
+            write_by_season(df if "season_id" in df.columns else df.join(seasons_of, "match_id"), table_path(out_dir, name))
+        else:
+            df.write.parquet(table_path(out_dir, name))
+    skipped.write.parquet(os.path.join(out_dir, "_skipped_pages"))
+    covered = matches.join(refreshed, "season_id", "left_semi")
+    no_season = [(kind, rows.join(comps, "page_id", "left_anti").select(
+        "page_id", F.col(key).alias("row_key"), F.lit("unknown_season").alias("reason")))
+        for kind, rows, key in (("standings", all_standings, "team_key"), ("fixtures", all_fixtures, "match_key"))]
+    rejects = [*no_season, ("fixtures", rejected.select("page_id", F.col("match_key").alias("row_key"), "reason")),
+               ("lineups", ingest.rejected_report_rows(named, players, covered)),
+               ("goals", ingest.rejected_report_rows(scored, players, covered, scorers=True))]
+    reduce(DataFrame.unionByName, [df.select(F.lit(kind).alias("kind"), "*") for kind, df in rejects]).write.parquet(
+        os.path.join(out_dir, "_rejected_rows"))
     return ingest_counts(spark, out_dir, labels)
 
 

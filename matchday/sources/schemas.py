@@ -112,6 +112,9 @@ def table_schema(name: str) -> StructType:
 # Stored tables and raw inputs. The leaderboard is worked out from them, so it isn't among them.
 TABLES = tuple(name for name in TABLE_DDL if name != "user_leaderboard")
 
+# Tables that a season ingest stores by season.
+SEASON_FACTS = ("team_seasons", "matches", "match_lineups", "match_event")
+
 # Statistics a match prediction request must carry (xG and match_id may be NULL).
 MATCH_STAT_FIELDS = [
     f"{side}_{stat}" for side in ("home", "away")

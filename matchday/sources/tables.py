@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.sources.schemas import TABLE_DDL, TABLES, table_schema
+from matchday.sources.schemas import SEASON_FACTS, TABLE_DDL, TABLES, table_schema
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,8 +27,15 @@ def stream_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored table with its declared schema."""
-    return spark.read.schema(table_schema(name)).parquet(table_path(root, name))
+    """Scan one stored table with its declared schema, whether or not it is stored by season."""
+    schema = table_schema(name)
+    df = spark.read.schema(schema).parquet(table_path(root, name))
+    return df if df.columns == schema.names else df.select(*schema.names)
+
+
+def write_by_season(df: DataFrame, path: str) -> None:
+    """Write a table with one folder for each ``season_id``; large seasons are spread over several files."""
+    df.hint("rebalance", "season_id").write.partitionBy("season_id").parquet(path)
 
 
 def check_schema(spark: SparkSession, root: str, name: str) -> None:
@@ -40,6 +47,9 @@ def check_schema(spark: SparkSession, root: str, name: str) -> None:
     declared = table_schema(name)
     got = {f.name: f.dataType.simpleString() for f in stored.fields}
     want = {f.name: f.dataType.simpleString() for f in declared.fields}
+    if name in SEASON_FACTS and got.get("season_id") == "int":  # read from the names of the season folders
+        del got["season_id"]
+        want.pop("season_id", None)
     missing = sorted(set(want) - set(got))
     extra = sorted(set(got) - set(want))
     wrong = sorted(c for c in want if c in got and got[c] != want[c])
