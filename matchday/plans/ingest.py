@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from matchday.functions.ordering import global_row_number
 from matchday.operators import clean, extract, ingest
 from matchday.session import materialize, scratch_dir
+from matchday.sources.publish import lost_rows, publish, repeated_keys
 from matchday.sources.schemas import SEASON_FACTS
 from matchday.sources.tables import Catalog, read_table, table_path, write_by_season
 
@@ -78,6 +80,27 @@ def resolve_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok.select("page_id", "row_index", "match_key", "home_team_id", "away_team_id")
 
 
+def publish_team_links(c: Catalog, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Publish the teams with newly found site ids; also returns what came of each team without one."""
+    links = materialize(ingest.link_teams(c.teams, extract.extract_standings(c.web_pages)))
+    found = links.where(F.col("status") == "linked").select("team_id", F.col("source_id").alias("found"))
+    after = c.teams.join(found, "team_id", "left").withColumn("source_id", F.coalesce("source_id", "found"))
+
+    def faults(stored: dict[str, DataFrame]) -> Iterator[str]:
+        teams = stored["teams"]
+        if lost := lost_rows(c.teams.drop("source_id"), teams):
+            yield f"{lost} teams are lost or changed"
+        if repeated := repeated_keys(teams.join(found.select(F.col("found").alias("source_id")), "source_id"), "source_id"):
+            yield f"{repeated} new site ids have several teams"
+
+    return publish(c.spark, out_dir, {"teams": after.select(c.teams.columns)}, faults), links
+
+
+def link_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site ids found on standings pages for stored teams that have none."""
+    return publish_team_links(Catalog(spark, data_dir), scratch_dir(spark, "linked-teams"))[1]
+
+
 def resolve_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted lineup rows mapped to stored players by site id."""
     return ingest.resolve_players(extract_lineups(spark, data_dir),

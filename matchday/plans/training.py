@@ -207,7 +207,7 @@ def stored_prediction_rows(matches: DataFrame, season_guesses: DataFrame, season
         "predicted_player_id", none.cast("bigint")).select(predictions.columns)
 
 
-def _snapshot_faults(before: DataFrame, new: int) -> Callable[[dict[str, DataFrame]], Iterator[str]]:
+def snapshot_faults(before: DataFrame, new: int) -> Callable[[dict[str, DataFrame]], Iterator[str]]:
     """Checks of the stored predictions against those before, and of the leaderboard against them."""
     def faults(tables: dict[str, DataFrame]) -> Iterator[str]:
         after, board = tables["user_predictions"], tables["user_leaderboard"]
@@ -236,7 +236,7 @@ def store_grades(c: Catalog, out_dir: str) -> dict[str, DataFrame]:
     after = c.user_predictions.unionByName(new)
     board = game.board_snapshot(c.users, after)
     return publish(c.spark, out_dir, {"user_predictions": after, "seasons": seasons, "user_leaderboard": board},
-                   _snapshot_faults(c.user_predictions, accepted.count()))
+                   snapshot_faults(c.user_predictions, accepted.count()))
 
 
 def grade_and_store(spark: SparkSession, data_dir: str) -> DataFrame:

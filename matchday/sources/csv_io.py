@@ -1,4 +1,4 @@
-"""Training sets as headed CSV folders, read back with fixed schemas."""
+"""Training sets and statistics as headed CSV folders, read back with fixed schemas."""
 
 from __future__ import annotations
 
@@ -17,8 +17,22 @@ TEAM_SEASON_PERFORMANCE_CSV = (
     "points int, wins int, draws int, losses int, goals_for int, goals_against int, "
     "goal_diff int, position int, league string, country string")
 
+PLAYER_GOAL_STATS_CSV = (
+    "player_id bigint, full_name string, position string, nationality string, shirt_number int, "
+    "team string, matches_played bigint, goals_scored bigint, avg_minutes double, starts bigint")
+
+MATCH_EVENTS_CSV = (
+    "event_id bigint, match_id bigint, match_date date, home_team string, away_team string, minute int, "
+    "event_type string, xg double, player_name string, position string, player_team string")
+
+MATCH_LINEUPS_CSV = (
+    "lineup_id bigint, match_id bigint, match_date date, home_team string, away_team string, "
+    "player_name string, position string, player_team string, is_starter boolean, minutes_played int")
+
 CSV_SCHEMAS = {"match_outcomes": MATCH_OUTCOMES_CSV,
-               "team_season_performance": TEAM_SEASON_PERFORMANCE_CSV}
+               "team_season_performance": TEAM_SEASON_PERFORMANCE_CSV,
+               "player_goal_stats": PLAYER_GOAL_STATS_CSV, "match_events": MATCH_EVENTS_CSV,
+               "match_lineups": MATCH_LINEUPS_CSV}
 
 
 def write_training_csv(df: DataFrame, path: str) -> None:
