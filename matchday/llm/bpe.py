@@ -13,6 +13,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,11 @@ class Vocabulary:
         order = np.argsort(keys)
         self.pairs, self.ranks = keys[order], order.astype(np.int64)
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
-        self.rank_of = dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """Merge ranks by pair, for words that are merged alone."""
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of tokens; NEVER where the pair has none."""
@@ -285,10 +290,11 @@ def encode(df: DataFrame, spec: str, text: str = "text", out: str = "ids") -> Da
     Null and empty texts get an empty value. Special tokens written out in a text count as such.
     A column already called `out` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(spec)
+    # Tasks get finished tables: parsing the file takes more memory than it leaves in use.
+    shared = df.sparkSession.sparkContext.broadcast(Vocabulary(spec))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(shared.value))
+        encoder = Encoder(shared.value)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
             for first, last in chunks(text_bytes(column)[1]):
@@ -308,10 +314,10 @@ def decode(df: DataFrame, spec: str, ids: str = "ids", out: str = "decoded") ->
     Tokens are joined as the vocabulary file says, which names no decoder: by one space each.
     Null and empty ids give an empty text. A column already called `out` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(spec)
+    shared = df.sparkSession.sparkContext.broadcast(Vocabulary(spec).tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = Vocabulary(shared.value).tokens.__getitem__
+        token = shared.value.__getitem__
         for batch in sliced(batches, ids):
             column = batch.column(batch.schema.get_field_index(ids)).to_pylist()
             texts = [" ".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in column]
