@@ -69,6 +69,16 @@ def test_planted_signal_beats_majority(spark):
     assert acc > majority
 
 
+def test_training_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    rows = spark.range(0, 1000, 1, 8).select(F.col("id").cast("double").alias("x"), F.lit("H").alias("result"))
+    stats = metrics.fit_scaler(rows, ["x"])
+    for size, tasks in ((models.ROWS_PER_TASK, 1), (300, 4)):
+        monkeypatch.setattr(models, "ROWS_PER_TASK", size)
+        frame = models.training_frame(rows, ["x"], stats, "result")
+        assert frame.rdd.getNumPartitions() == tasks and frame.count() == 1000
+        frame.unpersist()
+
+
 def test_season_predictions_are_doubles_per_request(spark, folder):
     preds = T.predict_seasons(spark, folder)
     assert dict(preds.dtypes)["predicted_points"] == "double"
