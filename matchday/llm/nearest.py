@@ -21,6 +21,8 @@ from matchday.llm.storage import stored
 
 CENTROIDS = 16
 PART_VECTORS = 40_000
+# A task compares queries with a cell's vectors in pieces of so many numbers, however many queries visit the cell.
+HELD_NUMBERS = 1_000_000
 
 
 def centroids(points: np.ndarray, k: int, rounds: int = 15, seed: int = 3) -> np.ndarray:
@@ -90,26 +92,32 @@ def _best(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
     ask, size = np.stack(queries["vector"]).astype(float), len(queries)
     score, entry = np.full((size, k), -np.inf), np.full((size, k), -1)
     table = np.stack(vectors["vector"]).astype(float)
-    first = vectors["ids"].str[0].to_numpy()
+    first = np.append(vectors["ids"].str[0].to_numpy(np.int64), np.iinfo(np.int64).max)  # last: no entry yet
     visits = queries["cells"].to_numpy()
     row = np.repeat(np.arange(size), [len(v) for v in visits])
     asked = pd.Series(row).groupby(np.concatenate(visits)).indices
     for cell, entries in vectors.groupby("cell").indices.items():
         if cell not in asked:
             continue
-        rows = row[asked[cell]]
-        entries = entries[np.argsort(first[entries], kind="stable")]
-        every = np.concatenate([score[rows], ask[rows] @ table[entries].T], axis=1)
-        names = np.concatenate([entry[rows], np.broadcast_to(entries, (len(rows), len(entries)))], axis=1)
-        order = np.lexsort((np.where(names < 0, np.iinfo(np.int64).max, first[names]), -every), axis=1)[:, :k]
-        score[rows], entry[rows] = np.take_along_axis(every, order, 1), np.take_along_axis(names, order, 1)
-    keep = entry >= 0
-    found = pd.DataFrame({"query_id": np.repeat(queries["id"].to_numpy(), keep.sum(axis=1)),
-                          "vec_id": vectors["ids"].to_numpy()[entry[keep]]})
-    left, right = (np.stack(x.to_numpy()) for x in (queries["vector"].iloc[np.nonzero(keep)[0]],
-                                                   vectors["vector"].iloc[entry[keep]])) if keep.any() else (table[:0],) * 2
-    found["score"] = np.einsum("ij,ij->i", left.astype(float), right.astype(float))
-    return found
+        inside = table[entries].T
+        for rows in _pieces(row[asked[cell]], len(entries)):
+            every = np.concatenate([score[rows], ask[rows] @ inside], axis=1)
+            at, col = np.nonzero(every >= np.partition(every, -k, axis=1)[:, -k, None])
+            name = np.where(col < k, entry[rows[at], np.minimum(col, k - 1)], entries[np.maximum(col - k, 0)])
+            value = every[at, col]
+            order = np.lexsort((first[name], -value, at))
+            order = order[np.searchsorted(at, np.arange(len(rows)))[:, None] + np.arange(k)]
+            score[rows], entry[rows] = value[order], name[order]
+    query, nth = np.nonzero(entry >= 0)
+    found = entry[query, nth]
+    exact = [np.einsum("ij,ij->i", ask[query[i]], table[found[i]]) for i in _pieces(np.arange(len(found)), table.shape[1])]
+    return pd.DataFrame({"query_id": queries["id"].to_numpy()[query], "vec_id": vectors["ids"].to_numpy()[found],
+                         "score": np.concatenate(exact)})
+
+
+def _pieces(rows: np.ndarray, width: int) -> list[np.ndarray]:
+    """`rows` in pieces of which a table `width` wide has at most about `HELD_NUMBERS` numbers."""
+    return np.array_split(rows, max(1, -(-len(rows) * width // HELD_NUMBERS)))
 
 
 def search(df: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", embedding: str = "embedding",
