@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 
+from matchday.operators import extract
 from matchday.plans.ingest import FOOTBALL_TABLES, ingest_seasons_to
 from matchday.sources.schemas import table_schema
 from matchday.sources.tables import check_schema, read_table, table_path
@@ -81,3 +82,14 @@ def test_a_second_ingest_changes_nothing(spark, folder):
     for name in FOOTBALL_TABLES:
         one, two = read_table(spark, first, name), read_table(spark, second, name)
         assert one.exceptAll(two).count() == two.exceptAll(one).count() == 0, name
+
+
+def test_jobs_read_parsed_pages_without_parsing_again(spark, folder):
+    pages = read_table(spark, folder, "web_pages")
+    path = os.path.join(folder, "parsed")
+    extract.parsed_pages(pages).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    for job in (extract.standings_rows, extract.extract_squads, extract.extract_fixtures, extract.extract_lineups, extract.extract_goals):
+        found = job(parsed)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, job(pages).collect())), job.__name__
+        assert "MapInPandas" not in found._jdf.queryExecution().optimizedPlan().toString()
