@@ -6,6 +6,9 @@ import os
 import random
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from compare import data_root
@@ -79,6 +82,44 @@ def test_training_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch):
         frame.unpersist()
 
 
+def test_trees_agree_with_those_of_spark_ml(spark):
+    # Made-up rows: two features decide the class and the value, a third one is noise.
+    rnd = random.Random(3)
+    rows = [(i, *(rnd.choice(range(20)) / 4 for _ in range(3))) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double").withColumn(
+        "result", F.when(F.col("a") > F.col("b") + 0.6, "H").when(F.col("a") * F.col("b") > 3, "A").otherwise("D"))
+    df = df.withColumn("points", F.col("a") * 3 - F.col("b") * F.col("b") + F.col("c") / 10).repartition(3).persist()
+    size, names = {"maxIter": 8, "maxDepth": 3, "stepSize": 0.1}, ["a", "b", "c"]
+    ours = models.train_match_model(df, names, params=size)
+    table = ours.scaled(df).withColumn("y", (F.col("result") == "H").cast("double"))
+    theirs = GBTClassifier(labelCol="y", **size).fit(table)
+    chance = 1 / (1 + F.exp(-2 * F.col("scores")[ours.labels.index("H")]))
+    both = models.scored(ours, df, "id").withColumn("ours", chance).join(
+        theirs.transform(table).select("id", vector_to_array("probability")[1].alias("theirs")), "id")
+    assert both.where(F.abs(F.col("ours") - F.col("theirs")) < 1e-6).count() == 600
+    assert max(abs(x - y) for x, y in zip(ours.models["H"].importances(3), theirs.featureImportances.toArray())) < 1e-6
+    values = models.train_season_models(df, names, ("points",), size)
+    expected = GBTRegressor(labelCol="points", **size).fit(table).transform(table).select("id", "prediction")
+    both = models.predict_season_values(values, df, "id").join(expected, "id")
+    assert both.where(F.abs(F.col("predicted_points") - F.col("prediction")) < 1e-6).count() == 600
+
+
+def test_more_rounds_need_no_more_jobs_while_one_task_holds_the_rows(spark, monkeypatch):
+    rows = spark.range(0, 200, 1, 2).select(F.col("id").cast("double").alias("x"), F.col("id"),
+                                            F.when(F.col("id") % 70 < 30, "H").otherwise("A").alias("result"))
+    jobs = []
+    for rounds in (2, 6):
+        spark.sparkContext.setJobGroup(f"training-{rounds}", "training")
+        whole = models.train_match_model(rows, ["x"], params={"maxIter": rounds, "maxDepth": 3})
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"training-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 90)
+    parts = models.train_match_model(rows, ["x"], params={"maxIter": 6, "maxDepth": 3})
+    one, other = (sorted(models.predict_match_probs(m, rows, "id").collect()) for m in (whole, parts))
+    assert all(abs(x - y) < 1e-9 for r, s in zip(one, other) for x, y in zip(r, s))
+
+
 def test_season_predictions_are_doubles_per_request(spark, folder):
     preds = T.predict_seasons(spark, folder)
     assert dict(preds.dtypes)["predicted_points"] == "double"
