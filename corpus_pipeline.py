@@ -40,8 +40,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, as little-endian unsigned 32-bit integers, and the text they decode to."""
     spec = bpe.read_vocabulary()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), spec).drop("text"), spec)
-    return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    # Encoding is finished before decoding begins, so a task never needs two Python workers at a time.
+    ids = stored(bpe.encode(docs.select("doc_id", "lang", "source", "text"), spec).drop("text"), "corpus-ids")
+    return bpe.decode(ids, spec).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from matchday.llm.words import chunks, sliced, text_bytes
+from matchday.llm.words import CHUNK_BYTES, chunks, sliced, text_bytes
 
 NEVER = np.iinfo(np.int64).max
 CACHED_WORDS = 150_000
@@ -318,7 +318,7 @@ def decode(df: DataFrame, spec: str, ids: str = "ids", out: str = "decoded") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in sliced(batches, ids):
+        for batch in sliced(batches, ids, CHUNK_BYTES):
             column = batch.column(batch.schema.get_field_index(ids)).to_pylist()
             texts = [" ".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in column]
             yield _replaced(batch, out, pa.array(texts, pa.string()))
