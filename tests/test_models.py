@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from compare import data_root
 from matchday.operators import metrics, models
 from matchday.plans import training as T
+from matchday.sources.tables import Catalog
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +121,16 @@ def test_more_rounds_need_no_more_jobs_while_one_task_holds_the_rows(spark, monk
     assert all(abs(x - y) < 1e-9 for r, s in zip(one, other) for x, y in zip(r, s))
 
 
+def test_training_rows_are_computed_once(spark, folder):
+    for name, rows in (("match", T.match_training_rows(Catalog(spark, folder))),
+                       ("season", T.season_training_rows(Catalog(spark, folder)))):
+        spark.sparkContext.setJobGroup(f"{name}-rows", "rows")
+        assert rows.where(F.col("is_test")).count() == -(-rows.count() // 5)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"{name}-rows")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(jobs) <= 4  # a scan and a sum for each count, and no join
+
+
 def test_season_predictions_are_doubles_per_request(spark, folder):
     preds = T.predict_seasons(spark, folder)
     assert dict(preds.dtypes)["predicted_points"] == "double"
