@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from compare import data_root
-from matchday.operators import metrics, models
+from matchday.operators import boosting, metrics, models
 from matchday.plans import training as T
 from matchday.sources.tables import Catalog
 
@@ -131,6 +132,19 @@ def test_training_rows_are_computed_once(spark, folder):
         assert len(jobs) <= 4  # a scan and a sum for each count, and no join
 
 
+def test_trees_score_rows_as_if_each_row_went_down_each_tree():
+    # Made-up trees; an infinite cut sends every row to the left.
+    rnd = np.random.default_rng(5)
+    feature, cut = rnd.integers(0, 4, (30, 7)), rnd.choice([-1.0, 0.0, 0.5, np.inf], (30, 7))
+    trees = boosting.Trees(feature, cut, np.zeros((30, 7)), rnd.normal(size=(30, 8)))
+    for size in (0, 1, 8, 77):
+        x = rnd.choice([-2.0, -1.0, 0.0, 0.25, 0.5, 3.0], (size, 4))
+        walked = np.zeros(size)
+        for f, c, value in zip(feature, cut, trees.value):
+            walked += value[boosting.nodes(x, f, c, 3)]
+        assert (trees.score(x) == walked).all()
+
+
 def test_season_predictions_are_doubles_per_request(spark, folder):
     preds = T.predict_seasons(spark, folder)
     assert dict(preds.dtypes)["predicted_points"] == "double"
