@@ -63,15 +63,29 @@ class Index:
 
     def __init__(self, keys: np.ndarray):
         self.keys, self.worth, self.matrix = keys, np.ones(len(keys)), None
+        # Keys are hashes, so their first bits nearly name their place; about four starts for each key.
+        bits = max(len(keys), 1).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        self.ended = np.append(keys, np.uint64(2 ** 64 - 1))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of `keys` are terms of the index, and the terms of these."""
+        at = self.starts[keys >> self.shift]
+        behind = np.flatnonzero(self.ended[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.ended[at[behind]] < keys[behind]]
+        hit = (self.ended[at] == keys) & (at < len(self.keys))
+        return hit, at[hit].astype(np.int64)
 
     def counts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Document number, term and how often it stands there, for all terms of the index, a chunk of texts at a time."""
         for docs, keys in terms(column):
             if not len(self.keys) or not len(keys):
                 continue
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            hit = self.keys[at] == keys
-            pairs, count = np.unique(docs[hit] * len(self.keys) + at[hit], return_counts=True)
+            hit, term = self.find(keys)
+            pairs, count = np.unique(docs[hit] * len(self.keys) + term, return_counts=True)
             yield pairs // len(self.keys), pairs % len(self.keys), count
 
     def vectors(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -132,8 +146,14 @@ class Index:
             still = np.flatnonzero((bound[:, block] > 0) & (bound[:, block] >= score[:, -1]))
             near = np.concatenate([score[still], given[still] @ self.matrix[block] + rest[still, block]], axis=1)
             name = np.concatenate([best[still], np.tile(np.arange(BLOCK) + block * BLOCK, (len(still), 1))], axis=1)
-            order = np.lexsort((name, -near), axis=1)[:, :k]
-            best[still], score[still] = np.take_along_axis(name, order, 1), np.take_along_axis(near, order, 1)
+            # Only examples that reach a document's k-th cosine have to be sorted.
+            least = np.partition(near, -k, axis=1)[:, -k:][:, :1]
+            row, at = np.nonzero((near >= least) & (near > 0))
+            name, near = name[row, at], near[row, at]
+            order = np.lexsort((name, -near, row))
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            order, row, place = order[place < k], row[place < k], place[place < k]
+            best[still[row], place], score[still[row], place] = name[order], near[order]
         for own, near in zip(best, score):
             yield own[near > 0], near[near > 0]
 
